@@ -112,7 +112,8 @@ def first_per_key(
     key: Sequence[str],
     order_by: Sequence[tuple[str, str]],
 ) -> DataFrame:
-    """Keep one row per key: the first in ``order_by``; remaining columns break ties.
+    """Keep one row per key: the first in ``order_by``; remaining columns break ties
+    (non-NULL before NULL, then ascending).
 
     Directions are ``asc`` (NULL first), ``asc_nulls_last``, ``desc`` (NULL
     last) and ``desc_nulls_first``; descending works on numbers, dates and
@@ -125,11 +126,11 @@ def first_per_key(
         nulls_last = how in ("asc_nulls_last", "desc")
         flag = F.col(c).isNull() if nulls_last else F.col(c).isNotNull()
         parts += [flag.alias(f"_f{i}"), _ascending_key(df, c, how).alias(f"_k{i}")]
-    payload = [
-        F.col(f.name).alias(f"_v_{f.name}")
-        for f in df.schema.fields
-        if f.name not in used and _orderable(f.dataType)
-    ]
+    payload = []
+    for f in df.schema.fields:
+        if f.name not in used and _orderable(f.dataType):
+            # Ties go to the row with values present, then the smallest values.
+            payload += [F.col(f.name).isNull().alias(f"_n_{f.name}"), F.col(f.name).alias(f"_v_{f.name}")]
     best = df.groupBy(*key).agg(F.min(F.struct(*parts, *payload)).alias("_best"))
     return best.select(
         *[F.col(c) if c in used else F.col(f"_best._v_{c}").alias(c) for c in df.columns]
