@@ -26,3 +26,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+def rows(df_or_rows):
+    """Rows as tuples sorted with NULLs last, for order-free comparison."""
+    data = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
+    return sorted((tuple(r) for r in data), key=lambda r: tuple((x is None, "" if x is None else x) for x in r))
