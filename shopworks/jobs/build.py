@@ -10,7 +10,7 @@ from shopworks.operators.metrics import time_bounds, time_spine
 from shopworks.plans.customer_loads import KEY, SIGNUP
 from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers
 from shopworks.plans.models import RetailModels
-from shopworks.plans.quality_suite import declared_tests, quality_report
+from shopworks.plans.quality_suite import quality_report
 from shopworks.session import new_run_dir
 from shopworks.sources.sinks import write_partitioned
 
@@ -31,10 +31,8 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
         models[name].createOrReplaceTempView(name)
 
     run = new_run_dir(spark, "build")
-    customers_path = f"{run}/int_customers"
-    write_partitioned(models["int_customers"], customers_path, SIGNUP, [KEY])
-    int_customers = spark.read.parquet(customers_path)
-    models["int_customers"] = int_customers
+    int_customers = models["int_customers"]
+    write_partitioned(int_customers, f"{run}/int_customers", SIGNUP, [KEY])
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     marts = {
@@ -51,5 +49,5 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
     stored = {name: spark.table(f"{database}.{name}") for name in marts}
     models.update({k: stored[k] for k in ("order_items", "orders", "customers")})
 
-    quality_report(declared_tests(models)).write.mode("overwrite").saveAsTable(f"{database}.data_test_results")
+    quality_report(models).write.mode("overwrite").saveAsTable(f"{database}.data_test_results")
     return stored["customers"].select(*CUSTOMER_MART_COLUMNS)

@@ -37,14 +37,14 @@ def merge_customer_loads(spark: SparkSession, root: str) -> DataFrame:
     """Run the customer merge once per weekly extract and return the final table.
 
     Every run is committed to the change log; the final table is then written
-    partitioned by sign-up day and sorted by key, and read back.
+    partitioned by sign-up day and sorted by key.  The returned DataFrame is
+    the same table resolved from the committed change log.
     """
     state = new_run_dir(spark, "customer_loads")
     changes = _load_all(spark, root, state)
     final = C.table_from_changes(changes)
-    path = f"{state}/customers"
-    write_partitioned(final, path, C.SIGNUP, [C.KEY])
-    return spark.read.parquet(path).select(*C.CUSTOMER_COLUMNS)
+    write_partitioned(final, f"{state}/customers", C.SIGNUP, [C.KEY])
+    return final
 
 
 def int_customers(spark: SparkSession, root: str) -> DataFrame:

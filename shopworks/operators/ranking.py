@@ -4,12 +4,11 @@
 holding a third of the data would be sorted by a single task.  The operators
 here avoid that:
 
-* ``sequence_number`` numbers rows within a group in a given order.  It
-  range-partitions the data on (group, order), which splits a hot group across
-  many tasks, numbers rows locally, and adds the counts of the same group in
-  earlier partitions.  The per-(partition, group) count table has at most one
-  row per group plus one per partition boundary, and Spark broadcasts it at
-  runtime when it is small.
+* ``sequence_number`` numbers rows within a group in a given order.  It cuts
+  each group into ordered cells along the leading order keys (for orders: the
+  day and a prefix of the order id), numbers rows within each cell, and adds
+  the row count of the group's earlier cells.  The cell count table has one
+  row per cell, and its running sum is ordered per group over cells only.
 * ``first_per_key`` keeps one row per key with an aggregate (``min`` over a
   struct), which Spark computes partially before the shuffle, so a hot key
   sends one row per task instead of all its rows.
@@ -23,9 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
-
 def _orderable(dt: T.DataType) -> bool:
     return not isinstance(dt, T.MapType)
 
@@ -45,12 +41,18 @@ def _sort_spec(order_by: Sequence[tuple[str, str]]) -> list[Column]:
     return specs
 
 
+def _null_safe(col: Column, name: str, dt: T.DataType) -> list[Column]:
+    """A NULL flag and a non-NULL stand-in, so plain equality on both is NULL-safe equality."""
+    default = F.lit("") if isinstance(dt, T.StringType) else F.lit(0).cast(dt)
+    return [col.isNull().alias(f"{name}_n"), F.coalesce(col, default).alias(f"{name}_v")]
+
+
 def sequence_number(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[tuple[str, str]],
     name: str = "row_number",
-    num_partitions: int | None = None,
+    buckets: Sequence[tuple[str, int | None]] | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 in the given order (NULL keys form one group).
 
@@ -59,37 +61,49 @@ def sequence_number(
     ``desc_nulls_first``.  The remaining columns break ties, so equal numbers
     are only ever swapped between identical rows and a recomputed partition
     gives the same answer.
+
+    ``buckets`` cuts each group into ordered cells along the leading order
+    keys: ``(column, None)`` uses the value, ``(column, k)`` the first ``k``
+    characters of a text key, which keeps the order.  Rows are numbered
+    within their cell (a shuffle on group and cell, so a huge group is spread
+    over many tasks), and each cell adds the row count of the group's earlier
+    cells, taken from a count table with one row per cell.  The default cell
+    is the first order key.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = list(buckets or [(order_by[0][0], None)])
+    directions = dict(order_by)
+    for (col, _), (ocol, _) in zip(buckets, order_by):
+        if col != ocol:
+            raise ValueError("buckets must follow the leading order keys")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    group_cols, cell_cols, cell_order = [], [], []
+    for i, c in enumerate(partition_by):
+        group_cols += _null_safe(F.col(c), f"_sg{i}", types[c])
+    for i, (c, width) in enumerate(buckets):
+        value = F.substring(F.col(c), 1, width) if width else F.col(c)
+        cell_cols += _null_safe(value, f"_sb{i}", T.StringType() if width else types[c])
+        cell_order.append((value, f"_sb{i}", directions[c]))
+    g_names = [f"_sg{i}_{s}" for i in range(len(partition_by)) for s in ("n", "v")]
+    c_names = [f"_sb{i}_{s}" for i in range(len(buckets)) for s in ("n", "v")]
+    keyed = df.select("*", *group_cols, *cell_cols, *[v.alias(n) for v, n, _ in cell_order])
+
     used = set(partition_by) | {c for c, _ in order_by}
     ties = [(f.name, "asc") for f in df.schema.fields if f.name not in used and _orderable(f.dataType)]
-    keys = [(c, "asc") for c in partition_by] + list(order_by) + ties
-    spec = _sort_spec(keys)
-    ranged = (
-        df.repartitionByRange(n, *spec)
-        .sortWithinPartitions(*spec)
-        .withColumn("_seq_id", F.monotonically_increasing_id())
-        .withColumn("_seq_part", F.shiftright("_seq_id", _LOCAL_BITS))
-        .withColumn("_seq_local", F.col("_seq_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    )
-    counts = ranged.groupBy("_seq_part", *partition_by).agg(
-        F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_local").alias("_seq_first")
+    local = Window.partitionBy(*g_names, *c_names).orderBy(*_sort_spec(list(order_by) + ties))
+    numbered = keyed.withColumn("_seq_local", F.row_number().over(local))
+
+    cells = keyed.groupBy(*g_names, *c_names, *[n for _, n, _ in cell_order]).agg(F.count(F.lit(1)).alias("_seq_n"))
+    earlier = (
+        Window.partitionBy(*g_names)
+        .orderBy(*_sort_spec([(n, how) for _, n, how in cell_order]))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = Window.partitionBy(*partition_by).orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {c: f"_seq_g{i}" for i, c in enumerate(partition_by)}
-    offsets = counts.select(
-        F.col("_seq_part").alias("_seq_opart"),
-        *[F.col(c).alias(renamed[c]) for c in partition_by],
-        "_seq_first",
-        F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_offset"),
+    offsets = cells.select(
+        *g_names, *c_names, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_offset")
     )
-    cond = [F.col("_seq_part") == F.col("_seq_opart")] + [
-        F.col(c).eqNullSafe(F.col(renamed[c])) for c in partition_by
-    ]
-    joined = ranged.join(offsets, cond, "inner")
-    number = F.col("_seq_local") - F.col("_seq_first") + F.col("_seq_offset") + F.lit(1)
-    return joined.select(*df.columns, number.cast("bigint").alias(name))
+    joined = numbered.join(offsets, [*g_names, *c_names], "inner")
+    number = (F.col("_seq_local") + F.col("_seq_offset")).cast("bigint")
+    return joined.select(*df.columns, number.alias(name))
 
 
 def _ascending_key(df: DataFrame, name: str, how: str) -> Column:

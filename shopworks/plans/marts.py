@@ -49,6 +49,10 @@ CUSTOMER_MART_COLUMNS = [
 ]
 
 
+# Order ids are uuid-like; two leading characters split a customer's day into up to 256 cells.
+ORDER_ID_PREFIX = 2
+
+
 def supply_cost_per_product(stg_supplies: DataFrame) -> DataFrame:
     """Total supply cost of each product; every supply row counts."""
     return stg_supplies.groupBy("product_id").agg(F.sum("supply_cost").alias("supply_cost"))
@@ -117,6 +121,7 @@ def mart_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
         ["customer_id"],
         [("ordered_at", "asc_nulls_last"), ("order_id", "asc"), ("order_total_cents", "asc")],
         name="customer_order_number",
+        buckets=[("ordered_at", None), ("order_id", ORDER_ID_PREFIX)],
     )
 
 

@@ -1,15 +1,20 @@
 """The declared data tests of the staging models and marts, and their report.
 
-Each test is (name, model, kind, violating rows).  ``quality_report`` counts
-the violations of all tests in one Spark job and marks each test 'pass' or
-'fail'.
+A test is a ``DataTest`` (name, model, kind and arguments).  ``violations``
+returns a test's failing rows for inspection.  ``quality_report`` counts the
+failures of every test with as few passes as possible: all row-level tests of
+a model (not NULL, expression, accepted values) are one aggregate over that
+model; each uniqueness test is one grouped count; each relationship test is
+one anti join against the distinct parent keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopworks.operators import quality as Q
@@ -17,80 +22,115 @@ from shopworks.operators import quality as Q
 CUSTOMER_TYPES = ["new", "returning"]
 
 
-def declared_tests(models: Mapping[str, DataFrame]) -> list[tuple[str, str, str, DataFrame]]:
-    """The 28 declared tests over the models, as (test name, model, kind, violations)."""
-    m = models
-    tests: list[tuple[str, str, str, DataFrame]] = []
-
-    def not_null(model: str, col: str) -> None:
-        tests.append((f"not_null_{model}_{col}", model, "not_null", Q.check_not_null(m[model], col)))
-
-    def unique(model: str, col: str) -> None:
-        tests.append((f"unique_{model}_{col}", model, "unique", Q.check_unique(m[model], col)))
-
-    def related(model: str, col: str, parent: str, field: str) -> None:
-        tests.append(
-            (
-                f"relationships_{model}_{col}__{field}__{parent}",
-                model,
-                "relationships",
-                Q.check_relationship(m[model], col, m[parent], field),
-            )
-        )
-
-    def expression(model: str, name: str, predicate) -> None:
-        tests.append((f"expression_is_true_{model}_{name}", model, "expression_is_true", Q.check_expression(m[model], predicate)))
-
-    for model, col in [
-        ("stg_customers", "customer_id"),
-        ("stg_locations", "location_id"),
-        ("stg_orders", "order_id"),
-    ]:
-        not_null(model, col)
-        unique(model, col)
-    expression("stg_orders", "order_total_minus_tax_paid_equals_subtotal",
-               F.col("order_total") - F.col("tax_paid") == F.col("subtotal"))
-    not_null("stg_order_items", "order_item_id")
-    not_null("stg_order_items", "order_id")
-    unique("stg_order_items", "order_item_id")
-    related("stg_order_items", "order_id", "stg_orders", "order_id")
-    for model, col in [
-        ("stg_products", "product_id"),
-        ("stg_supplies", "supply_uuid"),
-        ("int_customers", "customer_surrogate_key"),
-        ("order_items", "order_item_id"),
-    ]:
-        not_null(model, col)
-        unique(model, col)
-    related("order_items", "order_id", "orders", "order_id")
-    not_null("orders", "order_id")
-    unique("orders", "order_id")
-    related("orders", "customer_id", "stg_customers", "customer_id")
-    expression("orders", "order_items_subtotal_equals_subtotal", F.col("order_items_subtotal") == F.col("subtotal"))
-    expression("orders", "order_total_equals_subtotal_plus_tax_paid",
-               F.col("order_total") == F.col("subtotal") + F.col("tax_paid"))
-    not_null("customers", "customer_id")
-    unique("customers", "customer_id")
-    tests.append(
-        (
-            "accepted_values_customers_customer_type",
-            "customers",
-            "accepted_values",
-            Q.check_accepted_values(m["customers"], "customer_type", CUSTOMER_TYPES),
-        )
-    )
-    return tests
+@dataclass(frozen=True)
+class DataTest:
+    name: str
+    model: str
+    kind: str  # not_null | unique | accepted_values | relationships | expression_is_true
+    column: str | None = None
+    args: dict = field(default_factory=dict, hash=False, compare=False)
+
+
+def _not_null(model: str, col: str) -> DataTest:
+    return DataTest(f"not_null_{model}_{col}", model, "not_null", col)
+
+
+def _unique(model: str, col: str) -> DataTest:
+    return DataTest(f"unique_{model}_{col}", model, "unique", col)
 
 
-def quality_report(tests: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
-    """Failures per test: one row per test with its count and 'pass' or 'fail'."""
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("test_name"), F.lit(model).alias("model"), F.lit(kind).alias("kind"), "failures"
-        )
-        for name, model, kind, df in tests
+def _related(model: str, col: str, parent: str, field_: str) -> DataTest:
+    return DataTest(f"relationships_{model}_{col}__{field_}__{parent}", model, "relationships", col,
+                    {"parent": parent, "field": field_})
+
+
+def _expression(model: str, name: str, predicate) -> DataTest:
+    return DataTest(f"expression_is_true_{model}_{name}", model, "expression_is_true", None, {"predicate": predicate})
+
+
+def declared_tests() -> list[DataTest]:
+    """The 28 declared tests."""
+    tests: list[DataTest] = []
+    for model, col in [("stg_customers", "customer_id"), ("stg_locations", "location_id"), ("stg_orders", "order_id")]:
+        tests += [_not_null(model, col), _unique(model, col)]
+    tests.append(_expression("stg_orders", "order_total_minus_tax_paid_equals_subtotal",
+                             lambda: F.col("order_total") - F.col("tax_paid") == F.col("subtotal")))
+    tests += [
+        _not_null("stg_order_items", "order_item_id"),
+        _not_null("stg_order_items", "order_id"),
+        _unique("stg_order_items", "order_item_id"),
+        _related("stg_order_items", "order_id", "stg_orders", "order_id"),
+    ]
+    for model, col in [("stg_products", "product_id"), ("stg_supplies", "supply_uuid"),
+                       ("int_customers", "customer_surrogate_key"), ("order_items", "order_item_id")]:
+        tests += [_not_null(model, col), _unique(model, col)]
+    tests += [
+        _related("order_items", "order_id", "orders", "order_id"),
+        _not_null("orders", "order_id"),
+        _unique("orders", "order_id"),
+        _related("orders", "customer_id", "stg_customers", "customer_id"),
+        _expression("orders", "order_items_subtotal_equals_subtotal",
+                    lambda: F.col("order_items_subtotal") == F.col("subtotal")),
+        _expression("orders", "order_total_equals_subtotal_plus_tax_paid",
+                    lambda: F.col("order_total") == F.col("subtotal") + F.col("tax_paid")),
+        _not_null("customers", "customer_id"),
+        _unique("customers", "customer_id"),
+        DataTest("accepted_values_customers_customer_type", "customers", "accepted_values", "customer_type",
+                 {"values": CUSTOMER_TYPES}),
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return tests
+
+
+def violations(test: DataTest, models: Mapping[str, DataFrame]) -> DataFrame:
+    """The failing rows (or values) of one test."""
+    df = models[test.model]
+    if test.kind == "not_null":
+        return Q.check_not_null(df, test.column)
+    if test.kind == "unique":
+        return Q.check_unique(df, test.column)
+    if test.kind == "accepted_values":
+        return Q.check_accepted_values(df, test.column, test.args["values"])
+    if test.kind == "relationships":
+        return Q.check_relationship(df, test.column, models[test.args["parent"]], test.args["field"])
+    if test.kind == "expression_is_true":
+        return Q.check_expression(df, test.args["predicate"]())
+    raise ValueError(test.kind)
+
+
+def _row_failure(test: DataTest) -> Column:
+    """Per-row failure count of a row-level test, as an aggregate over its model."""
+    if test.kind == "not_null":
+        return F.count_if(F.col(test.column).isNull())
+    if test.kind == "expression_is_true":
+        return F.count_if(~test.args["predicate"]())
+    if test.kind == "accepted_values":
+        c = F.col(test.column)
+        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(test.args["values"]), c))
+    raise ValueError(test.kind)
+
+
+ROW_KINDS = ("not_null", "expression_is_true", "accepted_values")
+
+
+def quality_report(models: Mapping[str, DataFrame], tests: list[DataTest] | None = None) -> DataFrame:
+    """One row per test: test_name, model, kind, failures and 'pass' or 'fail'."""
+    tests = tests or declared_tests()
+    counts: list[DataFrame] = []
+    by_model: dict[str, list[DataTest]] = {}
+    for t in tests:
+        if t.kind in ROW_KINDS:
+            by_model.setdefault(t.model, []).append(t)
+        else:
+            counts.append(violations(t, models).agg(F.count(F.lit(1)).alias("failures"))
+                          .select(F.lit(t.name).alias("test_name"), "failures"))
+    for model, row_tests in by_model.items():
+        wide = models[model].agg(*[_row_failure(t).cast("bigint").alias(t.name) for t in row_tests])
+        counts.append(wide.unpivot([], [t.name for t in row_tests], "test_name", "failures"))
+    meta = models[tests[0].model].sparkSession.createDataFrame(
+        [(t.name, t.model, t.kind) for t in tests], "test_name string, model string, kind string"
+    )
+    found = reduce(DataFrame.unionByName, counts)
+    return meta.join(found, "test_name", "left").select(
+        "test_name", "model", "kind", "failures",
+        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shopworks.jobs.quality import model_frames
 from shopworks.operators import quality as Q
 from shopworks.plans.models import RetailModels
-from shopworks.plans.quality_suite import declared_tests, quality_report
+from shopworks.plans.quality_suite import declared_tests, quality_report, violations
 from shopworks.sources.read import Sources
 from tests.conftest import data_dir, rows
 
@@ -48,7 +48,7 @@ def test_table_diff_counts_duplicates(spark):
 def test_quality_report_catches_planted_faults(spark):
     m = RetailModels(Sources(spark, data_dir("sf0.001")))
     models = model_frames(m)
-    clean = {r.test_name: r.failures for r in quality_report(declared_tests(models)).collect()}
+    clean = {r.test_name: r.failures for r in quality_report(models).collect()}
     assert len(clean) == 28
     # Plant one fault of each kind and check the matching tests notice it.
     dup = models["stg_customers"].limit(1)
@@ -56,9 +56,16 @@ def test_quality_report_catches_planted_faults(spark):
         dup.withColumn("customer_id", F.lit(None).cast("string")))
     models["customers"] = models["customers"].withColumn("customer_type", F.lit("vip"))
     models["stg_orders"] = models["stg_orders"].withColumn("subtotal", F.col("subtotal") + 1)
-    faulty = {r.test_name: r.failures for r in quality_report(declared_tests(models)).collect()}
+    faulty = {r.test_name: r.failures for r in quality_report(models).collect()}
     assert faulty["unique_stg_customers_customer_id"] == clean["unique_stg_customers_customer_id"] + 1
     assert faulty["not_null_stg_customers_customer_id"] == clean["not_null_stg_customers_customer_id"] + 1
     assert faulty["accepted_values_customers_customer_type"] == 1
     assert faulty["expression_is_true_stg_orders_order_total_minus_tax_paid_equals_subtotal"] > clean[
         "expression_is_true_stg_orders_order_total_minus_tax_paid_equals_subtotal"]
+
+
+def test_report_counts_equal_violations(spark):
+    models = model_frames(RetailModels(Sources(spark, data_dir("odd"))))
+    report = {r.test_name: r.failures for r in quality_report(models).collect()}
+    for test in declared_tests():
+        assert report[test.name] == violations(test, models).count(), test.name

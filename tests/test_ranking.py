@@ -20,7 +20,8 @@ def _skewed(spark, n=3000):
 
 def test_sequence_number_equals_window_row_number(spark):
     df = _skewed(spark)
-    got = sequence_number(df, ["cust"], [("day", "asc_nulls_last"), ("oid", "asc")], name="n", num_partitions=16)
+    got = sequence_number(df, ["cust"], [("day", "asc_nulls_last"), ("oid", "asc")], name="n",
+                          buckets=[("day", None), ("oid", 2)])
     w = Window.partitionBy("cust").orderBy(F.col("day").asc_nulls_last(), "oid", "v")
     want = df.withColumn("n", F.row_number().over(w))
     assert rows(got) == rows(want)
@@ -44,3 +45,10 @@ def test_first_per_key_descending_time(spark):
     )
     got = {r.k: (r.t, r.v) for r in first_per_key(df, ["k"], [("t", "desc")]).collect()}
     assert got == {"a": (3, "y"), "b": (2, "w")}
+
+
+def test_sequence_number_default_cells_and_descending(spark):
+    df = _skewed(spark)
+    got = sequence_number(df, ["cust"], [("day", "desc"), ("oid", "asc")], name="n")
+    w = Window.partitionBy("cust").orderBy(F.col("day").desc_nulls_last(), "oid", "v")
+    assert rows(got) == rows(df.withColumn("n", F.row_number().over(w)))
