@@ -11,7 +11,7 @@ from shopworks.plans.customer_loads import KEY, SIGNUP
 from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers
 from shopworks.plans.models import RetailModels
 from shopworks.plans.quality_suite import quality_report
-from shopworks.session import new_run_dir
+from shopworks.session import new_run_dir, run_concurrently
 from shopworks.sources.sinks import write_partitioned
 
 STAGING_MODELS = ["stg_customers", "stg_locations", "stg_orders", "stg_order_items", "stg_products", "stg_supplies"]
@@ -32,8 +32,6 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
 
     run = new_run_dir(spark, "build")
     int_customers = models["int_customers"]
-    write_partitioned(int_customers, f"{run}/int_customers", SIGNUP, [KEY])
-
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     marts = {
         "order_items": m.order_items,
@@ -44,8 +42,13 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
         "supplies": m.supplies,
         "metricflow_time_spine": time_spine(spark, time_bounds(m.stg_orders, "ordered_at")),
     }
-    for name, df in marts.items():
-        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    # The writes are independent: submit them together so their fixed costs overlap.
+    writes = {
+        name: (lambda n=name, df=df: df.write.mode("overwrite").saveAsTable(f"{database}.{n}"))
+        for name, df in marts.items()
+    }
+    writes["int_customers"] = lambda: write_partitioned(int_customers, f"{run}/int_customers", SIGNUP, [KEY])
+    run_concurrently(writes)
     stored = {name: spark.table(f"{database}.{name}") for name in marts}
     models.update({k: stored[k] for k in ("order_items", "orders", "customers")})
 

@@ -12,7 +12,7 @@ from shopworks.operators.incremental import high_water_marks as _marks
 from shopworks.operators.incremental import incremental_filter as _newer
 from shopworks.operators.incremental import merge_upsert as _upsert
 from shopworks.plans import staging
-from shopworks.session import new_run_dir
+from shopworks.session import new_run_dir, run_concurrently
 from shopworks.sources import feed as feed_io
 from shopworks.sources.conform import conform_columns, normalize_product_type, REASON
 from shopworks.sources.read import source_path
@@ -129,19 +129,21 @@ def land_sources(spark: SparkSession, root: str) -> DataFrame:
     """Land the seven raw sources: enforce schemas, write typed and quarantine tables, report counts."""
     src = sources(spark, root)
     out = new_run_dir(spark, "landing")
-    frames = []
-    for name, schema in SOURCE_SCHEMAS.items():
-        checked = conform_columns(getattr(src, name), schema)
+
+    def land(name: str) -> DataFrame:
+        checked = conform_columns(getattr(src, name), SOURCE_SCHEMAS[name])
         if name == "products":
             checked = checked.withColumn("type", normalize_product_type("type"))
         loaded, rejected = f"{out}/landing/{name}", f"{out}/quarantine/{name}"
         checked.where(F.col(REASON).isNull()).drop(REASON).write.parquet(loaded)
         checked.where(F.col(REASON).isNotNull()).write.parquet(rejected)
-        frames.append(
-            spark.read.parquet(loaded).select(F.lit(name).alias("source"), F.lit(True).alias("ok"))
-            .unionByName(spark.read.parquet(rejected).select(F.lit(name).alias("source"), F.lit(False).alias("ok")))
+        return spark.read.parquet(loaded).select(F.lit(name).alias("source"), F.lit(True).alias("ok")).unionByName(
+            spark.read.parquet(rejected).select(F.lit(name).alias("source"), F.lit(False).alias("ok"))
         )
-    return reduce(DataFrame.unionByName, frames).groupBy("source").agg(
+
+    # The seven sources land independently; submit them together.
+    frames = run_concurrently({name: (lambda n=name: land(n)) for name in SOURCE_SCHEMAS})
+    return reduce(DataFrame.unionByName, frames.values()).groupBy("source").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("ok")).alias("rows_loaded"),
         F.count_if(~F.col("ok")).alias("rows_rejected"),

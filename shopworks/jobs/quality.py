@@ -9,6 +9,7 @@ from shopworks.jobs._common import sources
 from shopworks.operators import quality as Q
 from shopworks.plans import landing
 from shopworks.plans.models import RetailModels
+from shopworks.session import materialize, run_concurrently
 from shopworks.plans.quality_suite import quality_report as _report
 
 ACCEPTED_PRODUCT_TYPES = ["jaffle", "beverage"]
@@ -77,10 +78,10 @@ def model_frames(m: RetailModels) -> dict[str, DataFrame]:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Failures of all 28 declared tests, one row per test.
 
-    The item and order marts feed several tests each, so they are
-    checkpointed once to the shared folder instead of being rebuilt per test.
+    The item and order marts feed several tests each, so they are written
+    once to the shared folder instead of being rebuilt per test.
     """
     models = model_frames(_m(spark, root))
-    for name in ("order_items", "orders"):
-        models[name] = models[name].checkpoint(eager=True)
+    done = run_concurrently({name: (lambda n=name: materialize(models[n], n)) for name in ("order_items", "orders")})
+    models.update(done)
     return _report(models)

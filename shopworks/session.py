@@ -8,8 +8,10 @@ broadcast join once the runtime size of a side is known.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Time zone: all source times are UTC.
 SESSION_SETTINGS = {
@@ -48,3 +50,31 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame once to a fresh folder under the shared folder and read it back.
+
+    Used where one intermediate result feeds several later steps: the plan is
+    computed a single time (``checkpoint()`` would compute it twice unless
+    cached) and the lineage is cut, so a lost executor only re-reads files.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from several driver threads and return their results.
+
+    Small writes are dominated by fixed per-job costs; submitting them
+    together lets the scheduler overlap them.  Errors are raised after all
+    tasks have finished.
+    """
+    results: dict[str, object] = {}
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            results[name] = future.result()
+    return results
