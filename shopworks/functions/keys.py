@@ -18,3 +18,12 @@ def surrogate_key(*cols: Column | str) -> Column:
         for c in cols
     ]
     return F.md5(F.concat_ws("-", *parts))
+
+
+def row_id(*key_cols: Column | str) -> Column:
+    """A stable id for rows that lack one, hashed from the columns that identify them.
+
+    Unlike a random uuid, the same row gets the same id on every run and a
+    recomputed partition after a lost executor gives the same ids.
+    """
+    return surrogate_key(*key_cols)

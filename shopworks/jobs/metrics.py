@@ -172,3 +172,18 @@ def store_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 def filtered_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
     return B.filtered_daily_metrics(m.stg_orders, m.order_items_with_location, m.stg_locations, FILTER_LOCATION)
+
+
+def orders_by_customer_country(spark: SparkSession, root: str) -> DataFrame:
+    """Daily orders by the customer's country as it was when the order was placed."""
+    from shopworks.plans.customer_views import orders_by_customer_country as report
+
+    src = sources(spark, root)
+    return report(src.orders, src.profiles())
+
+
+def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Items sold and revenue per product and month."""
+    from shopworks.plans.customer_views import product_monthly_revenue as report
+
+    return report(_m(spark, root).order_items)

@@ -87,3 +87,22 @@ def snapshot_as_of(history: DataFrame, ts) -> DataFrame:
     """Versions valid at ``ts``: valid_from <= ts and (valid_to is NULL or > ts)."""
     t = F.lit(ts).cast("timestamp")
     return history.where((F.col(VALID_FROM) <= t) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)))
+
+
+def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str] | str, time_col: str) -> DataFrame:
+    """Attach to each fact the history version of its key valid at the fact's time.
+
+    An equi-join on the key plus the interval predicate
+    ``valid_from <= time < valid_to`` (open-ended when ``valid_to`` is NULL).
+    A key has one version per load at most, so the join never fans out a
+    fact beyond the key's version count before the interval filter.  Facts
+    without a valid version keep NULL history columns.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    h = history.alias("h")
+    f = facts.alias("f")
+    cond = [F.col(f"f.{k}") == F.col(f"h.{k}") for k in keys]
+    t = F.col(f"f.{time_col}")
+    cond += [F.col(f"h.{VALID_FROM}") <= t, F.col(f"h.{VALID_TO}").isNull() | (t < F.col(f"h.{VALID_TO}"))]
+    extra = [F.col(f"h.{c}") for c in history.columns if c not in keys and c not in facts.columns]
+    return f.join(h, cond, "left").select("f.*", *extra)

@@ -139,3 +139,23 @@ def first_in_period(series: DataFrame, time_col: str, value_col: str, grain: str
     return series.groupBy(metric_time(F.col(time_col), grain).alias(period)).agg(
         F.min_by(F.col(value_col), F.col(time_col)).alias(value_col)
     )
+
+
+def join_dimensions(
+    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str, str, Sequence[str]]]
+) -> DataFrame:
+    """Follow foreign keys to dimension tables and add ``entity__dimension`` columns.
+
+    Each entry is ``(dimension, fact key column, dimension key column,
+    entity name, dimension columns)``.  Only the listed dimensions are joined,
+    each as a left join on one key, so a fact row is never duplicated when
+    the dimension has one row per key.  Entries may use columns added by
+    earlier entries, which allows two hops (item -> order -> customer).
+    """
+    out = facts
+    for dim, fact_key, dim_key, entity, columns in dimensions:
+        renamed = dim.select(
+            F.col(dim_key).alias(f"_{entity}_key"), *[F.col(c).alias(f"{entity}__{c}") for c in columns]
+        )
+        out = out.join(renamed, out[fact_key] == renamed[f"_{entity}_key"], "left").drop(f"_{entity}_key")
+    return out

@@ -87,3 +87,23 @@ def append_order_feed(feed: DataFrame, orders_path: str, quarantine_path: str) -
         valid.select(*ORDER_FIELDS).write.mode("append").parquet(orders_path)
     rejected.write.mode("append").parquet(quarantine_path)
     return valid
+
+
+def append_json_records(
+    spark, path: str, schema: T.StructType, target_path: str, quarantine_path: str
+) -> DataFrame:
+    """Append JSON-lines records to a landing folder with the declared schema.
+
+    Values are read as text and cast to the declared types, so a record with
+    an unreadable value is quarantined with its reasons instead of failing the
+    load or being dropped.  Returns the appended rows.
+    """
+    from shopworks.sources.conform import REASON, conform_columns
+
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(text).json(path)
+    checked = conform_columns(raw, schema)
+    valid = checked.where(F.col(REASON).isNull()).drop(REASON)
+    checked.where(F.col(REASON).isNotNull()).write.mode("append").parquet(quarantine_path)
+    valid.write.mode("append").parquet(target_path)
+    return valid
