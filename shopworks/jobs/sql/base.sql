@@ -50,7 +50,9 @@ WITH stg_customers AS (
            s.count_order_items, s.count_food_items > 0 AS is_food_order, s.count_drink_items > 0 AS is_drink_order,
            row_number() OVER (PARTITION BY o.customer_id
                               ORDER BY o.ordered_at ASC NULLS LAST, o.order_id ASC NULLS FIRST,
-                                       o.order_total_cents ASC NULLS FIRST) AS customer_order_number,
+                                       o.order_total_cents ASC NULLS FIRST, o.location_id ASC NULLS FIRST,
+                                       o.subtotal_cents ASC NULLS FIRST, o.tax_paid_cents ASC NULLS FIRST)
+               AS customer_order_number,
            s.subtotal_food_items, s.subtotal_drink_items
     FROM stg_orders o LEFT JOIN item_summary s ON o.order_id = s.order_id
 ), customer_ids AS (
