@@ -27,7 +27,7 @@ def metric_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_order_cost(spark: SparkSession, root: str) -> DataFrame:
-    return B.order_cost(_m(spark, root).orders)
+    return B.order_cost(_m(spark, root).orders_with_items)
 
 
 def metric_median_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def metric_revenue_growth_mom(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_order_gross_profit(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return B.order_gross_profit(m.order_items, m.orders)
+    return B.order_gross_profit(m.order_items, m.orders_with_items)
 
 
 def metric_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +83,7 @@ def metric_large_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_food_orders(spark: SparkSession, root: str) -> DataFrame:
-    return B.food_orders(_m(spark, root).orders)
+    return B.food_orders(_m(spark, root).orders_with_items)
 
 
 def metric_orders_fill_nulls_with_zero(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +153,7 @@ def order_metrics(spark: SparkSession, root: str) -> DataFrame:
     from shopworks.sources.sinks import export_query
 
     m = _m(spark, root)
-    result = B.order_metrics(m.orders, m.customers())
+    result = B.order_metrics(m.orders_with_items, m.customers())
     return export_query(result, "order_data_key_metrics", export_as="table", cache=True)
 
 

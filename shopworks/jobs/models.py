@@ -59,7 +59,8 @@ def mart_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def order_details(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return marts.order_details(m.orders, m.order_items, m.stg_locations)
+    numbered = marts.number_customer_orders(marts.orders_with_items(m.stg_orders, m.order_items, subtotals=True))
+    return marts.order_details(numbered, m.stg_locations)
 
 
 def time_spine(spark: SparkSession, root: str) -> DataFrame:

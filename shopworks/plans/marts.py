@@ -86,27 +86,29 @@ def mart_order_items(
 
 
 def order_item_summary(order_items: DataFrame) -> DataFrame:
-    """Per order: supply cost, item subtotal, food, drink and item counts."""
+    """Per order: supply cost, item subtotal, food, drink and item counts, food and drink subtotals.
+
+    Columns a caller does not select are pruned from the aggregate by Spark.
+    """
     return order_items.groupBy("order_id").agg(
         F.sum("supply_cost").alias("order_cost"),
         F.sum("product_price").alias("order_items_subtotal"),
         F.sum("is_food_item").cast("bigint").alias("count_food_items"),
         F.sum("is_drink_item").cast("bigint").alias("count_drink_items"),
         F.count("order_item_id").alias("count_order_items"),
+        F.sum(F.when(F.col("is_food_item") == 1, F.col("product_price")).otherwise(_zero())).alias("subtotal_food_items"),
+        F.sum(F.when(F.col("is_drink_item") == 1, F.col("product_price")).otherwise(_zero())).alias("subtotal_drink_items"),
     )
 
 
-def mart_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Orders with item rollups, food/drink flags and the customer's order number.
+def orders_with_items(stg_orders: DataFrame, order_items: DataFrame, subtotals: bool = False) -> DataFrame:
+    """Staged orders with item rollups and food/drink flags (NULL for an order without items).
 
-    An order without items has NULL rollups and flags.  The order number
-    counts a customer's orders from 1 by order day (NULL last), then order
-    id, then total; it is computed with the skew-safe ``sequence_number`` so
-    that a house account holding a large share of orders does not land on one
-    task.
+    With ``subtotals`` the food and drink item subtotals are added too.
     """
     summary = order_item_summary(order_items)
-    orders = stg_orders.join(summary, "order_id", "left").select(
+    extra = ["subtotal_food_items", "subtotal_drink_items"] if subtotals else []
+    return stg_orders.join(summary, "order_id", "left").select(
         *stg_orders.columns,
         "order_cost",
         "order_items_subtotal",
@@ -115,7 +117,18 @@ def mart_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
         "count_order_items",
         (F.col("count_food_items") > 0).alias("is_food_order"),
         (F.col("count_drink_items") > 0).alias("is_drink_order"),
+        *extra,
     )
+
+
+def number_customer_orders(orders: DataFrame) -> DataFrame:
+    """Add ``customer_order_number``: a customer's orders counted from 1 by order day
+    (NULL last), then order id, then total (NULL customers form one group).
+
+    It is computed with the skew-safe ``sequence_number``, cut into cells by
+    day and order-id prefix, so that a house account holding a large share of
+    orders does not land on one task.
+    """
     return sequence_number(
         orders,
         ["customer_id"],
@@ -125,6 +138,11 @@ def mart_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
+def mart_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Orders with item rollups, food/drink flags and the customer's order number."""
+    return number_customer_orders(orders_with_items(stg_orders, order_items))
+
+
 def customer_order_summary(stg_orders: DataFrame, cutoff: _dt.datetime | str | None = None) -> DataFrame:
     """Per customer: distinct orders, first and last order day, and spend sums.
 
@@ -189,19 +207,15 @@ def mart_supplies(stg_supplies: DataFrame) -> DataFrame:
     return stg_supplies
 
 
-def order_details(orders_mart: DataFrame, order_items: DataFrame, stg_locations: DataFrame) -> DataFrame:
+def order_details(orders_with_subtotals: DataFrame, stg_locations: DataFrame) -> DataFrame:
     """Order columns the order mart leaves out: item count, food and drink
-    subtotals, location name and whether it is the customer's first order."""
-    subtotals = order_items.groupBy("order_id").agg(
-        F.sum(F.when(F.col("is_food_item") == 1, F.col("product_price")).otherwise(_zero())).alias(
-            "subtotal_food_items"
-        ),
-        F.sum(F.when(F.col("is_drink_item") == 1, F.col("product_price")).otherwise(_zero())).alias(
-            "subtotal_drink_items"
-        ),
-    )
+    subtotals, location name and whether it is the customer's first order.
+
+    ``orders_with_subtotals`` is the numbered order mart built with
+    ``orders_with_items(..., subtotals=True)``.
+    """
     names = stg_locations.select("location_id", "location_name")
-    joined = orders_mart.join(subtotals, "order_id", "left").join(names, "location_id", "left")
+    joined = orders_with_subtotals.join(names, "location_id", "left")
     return joined.select(
         "order_id",
         "customer_id",

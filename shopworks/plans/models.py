@@ -59,9 +59,14 @@ class RetailModels:
             self.stg_order_items, self.stg_orders, self.stg_products, self.stg_supplies
         )
 
+    @cached_property
+    def orders_with_items(self) -> DataFrame:
+        """The order mart without the customer order number (enough for order metrics)."""
+        return marts.orders_with_items(self.stg_orders, self.order_items)
+
     @cached_property
     def orders(self) -> DataFrame:
-        return marts.mart_orders(self.stg_orders, self.order_items)
+        return marts.number_customer_orders(self.orders_with_items)
 
     @cached_property
     def customer_ids(self) -> DataFrame:
