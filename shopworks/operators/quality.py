@@ -63,13 +63,23 @@ def table_diff(actual: DataFrame, expected: DataFrame, columns: Sequence[str]) -
 
     A row present ``a`` times in actual and ``e`` times in expected gives
     ``max(e - a, 0)`` rows with side 'missing' and ``max(a - e, 0)`` rows with
-    side 'unexpected'.
+    side 'unexpected'.  Both tables are read once: their rows are tagged,
+    counted per distinct row in one aggregation (partial counts before the
+    shuffle), and only rows whose counts differ are expanded.
     """
-    a = actual.select(*columns)
-    e = expected.select(*columns)
-    missing = e.exceptAll(a).select(F.lit("missing").alias("side"), *columns)
-    unexpected = a.exceptAll(e).select(F.lit("unexpected").alias("side"), *columns)
-    return missing.unionByName(unexpected)
+    cols = list(columns)
+    tagged = actual.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_e")).unionByName(
+        expected.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_e"))
+    )
+    counts = tagged.groupBy(*cols).agg(F.sum("_a").alias("_a"), F.sum("_e").alias("_e")).where(
+        F.col("_a") != F.col("_e")
+    )
+    surplus = F.col("_e") - F.col("_a")
+    return counts.select(
+        F.when(surplus > 0, F.lit("missing")).otherwise(F.lit("unexpected")).alias("side"),
+        *cols,
+        F.explode(F.sequence(F.lit(1), F.abs(surplus))).alias("_copy"),
+    ).drop("_copy")
 
 
 def source_freshness(
