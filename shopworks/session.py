@@ -30,16 +30,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_default_shared_dir: str | None = None
+
+
+def use_default_shared_dir(path: str | None) -> None:
+    """Name a folder to use when a session has no ``spark.checkpoint.dir`` (local runs only)."""
+    global _default_shared_dir
+    _default_shared_dir = path
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the folder set with
-    ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local folder: on a cluster every executor must see the files.
+    ``SparkContext.setCheckpointDir``).  Jobs never pick a machine-local
+    folder on their own: on a cluster every executor must see the files.  For
+    local runs a default can be named with ``use_default_shared_dir``.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = _default_shared_dir
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can read"
