@@ -35,13 +35,11 @@ _TEXT_SCHEMA = T.StructType(
 
 def parse_order_feed(feed: DataFrame) -> DataFrame:
     """Typed order columns plus ``reject_reason`` (NULL for a valid delivery), one row per delivery."""
-    parsed = feed.select(
-        "feed_seq",
-        F.from_json(
-            "payload", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-        ).alias("m"),
-        "payload",
-    )
+    # The parsed message is produced by a generator, so later filters on its
+    # fields stay above it and every payload is parsed exactly once (a filter
+    # pushed below a projection would repeat the parse for each field it uses).
+    message = F.from_json("payload", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = feed.select("feed_seq", "payload", F.inline(F.array(F.struct(message.alias("m")))))
     m = lambda name: F.col(f"m.{name}")
     broken = F.col("m").isNull() | m(CORRUPT).isNotNull()
     ts_text = F.trim(m("ordered_at"))
