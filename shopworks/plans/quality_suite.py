@@ -2,10 +2,10 @@
 
 A test is a ``DataTest`` (name, model, kind and arguments).  ``violations``
 returns a test's failing rows for inspection.  ``quality_report`` counts the
-failures of every test with as few passes as possible: all row-level tests of
-a model (not NULL, expression, accepted values) are one aggregate over that
-model; each uniqueness test is one grouped count; each relationship test is
-one anti join against the distinct parent keys.
+failures of every test with as few passes as possible: a model's uniqueness
+test and all of its row-level tests (not NULL, expression) share one grouped
+aggregate over the model; accepted values are one aggregate; each
+relationship test is one anti join against the distinct parent keys.
 """
 
 from __future__ import annotations
@@ -98,34 +98,61 @@ def violations(test: DataTest, models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _row_failure(test: DataTest) -> Column:
-    """Per-row failure count of a row-level test, as an aggregate over its model."""
+    """Failing-row count of a row-level test, as an aggregate over its model."""
     if test.kind == "not_null":
         return F.count_if(F.col(test.column).isNull())
     if test.kind == "expression_is_true":
         return F.count_if(~test.args["predicate"]())
-    if test.kind == "accepted_values":
-        c = F.col(test.column)
-        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(test.args["values"]), c))
     raise ValueError(test.kind)
 
 
-ROW_KINDS = ("not_null", "expression_is_true", "accepted_values")
+ROW_KINDS = ("not_null", "expression_is_true")
+
+
+def _model_counts(df: DataFrame, unique: DataTest | None, row_tests: list[DataTest]) -> DataFrame:
+    """Failure counts of a model's row-level tests and its uniqueness test, reading the model once.
+
+    With a uniqueness test the rows are first counted per key value (partial
+    aggregation before the shuffle), together with each row-level failure
+    count; a second, tiny aggregation sums the groups and counts the
+    duplicated key values.
+    """
+    names = [t.name for t in row_tests]
+    if unique is None:
+        wide = df.agg(*[_row_failure(t).cast("bigint").alias(t.name) for t in row_tests])
+    else:
+        key = F.col(unique.column)
+        groups = df.groupBy(key.alias("_key")).agg(
+            F.count(F.lit(1)).alias("_n"), *[_row_failure(t).alias(t.name) for t in row_tests]
+        )
+        wide = groups.agg(
+            F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)).cast("bigint").alias(unique.name),
+            *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names],
+        )
+        names = [unique.name, *names]
+    return wide.unpivot([], names, "test_name", "failures")
 
 
 def quality_report(models: Mapping[str, DataFrame], tests: list[DataTest] | None = None) -> DataFrame:
     """One row per test: test_name, model, kind, failures and 'pass' or 'fail'."""
     tests = tests or declared_tests()
     counts: list[DataFrame] = []
-    by_model: dict[str, list[DataTest]] = {}
+    per_model: dict[str, tuple[list[DataTest], list[DataTest]]] = {}
     for t in tests:
-        if t.kind in ROW_KINDS:
-            by_model.setdefault(t.model, []).append(t)
+        if t.kind in ROW_KINDS or t.kind == "unique":
+            rows_, uniques = per_model.setdefault(t.model, ([], []))
+            (uniques if t.kind == "unique" else rows_).append(t)
         else:
-            counts.append(violations(t, models).agg(F.count(F.lit(1)).alias("failures"))
-                          .select(F.lit(t.name).alias("test_name"), "failures"))
-    for model, row_tests in by_model.items():
-        wide = models[model].agg(*[_row_failure(t).cast("bigint").alias(t.name) for t in row_tests])
-        counts.append(wide.unpivot([], [t.name for t in row_tests], "test_name", "failures"))
+            counts.append(
+                violations(t, models).agg(F.count(F.lit(1)).alias("failures")).select(
+                    F.lit(t.name).alias("test_name"), "failures"
+                )
+            )
+    for model, (row_tests, uniques) in per_model.items():
+        first, *others = uniques or [None]
+        counts.append(_model_counts(models[model], first, row_tests))
+        for extra in others:
+            counts.append(_model_counts(models[model], extra, []))
     meta = models[tests[0].model].sparkSession.createDataFrame(
         [(t.name, t.model, t.kind) for t in tests], "test_name string, model string, kind string"
     )

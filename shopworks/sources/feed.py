@@ -80,7 +80,6 @@ def append_order_feed(feed: DataFrame, orders_path: str, quarantine_path: str) -
     Returns the valid deliveries with their feed sequence numbers.
     """
     valid, rejected = split_order_feed(feed)
-    valid = valid.persist()
     if not valid.isEmpty():
         valid.select(*ORDER_FIELDS).write.mode("append").parquet(orders_path)
     rejected.write.mode("append").parquet(quarantine_path)
