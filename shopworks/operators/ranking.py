@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def _orderable(dt: T.DataType) -> bool:
     return not isinstance(dt, T.MapType)
 
@@ -43,7 +44,16 @@ def _sort_spec(order_by: Sequence[tuple[str, str]]) -> list[Column]:
 
 def _null_safe(col: Column, name: str, dt: T.DataType) -> list[Column]:
     """A NULL flag and a non-NULL stand-in, so plain equality on both is NULL-safe equality."""
-    default = F.lit("") if isinstance(dt, T.StringType) else F.lit(0).cast(dt)
+    if isinstance(dt, T.StringType):
+        default = F.lit("")
+    elif isinstance(dt, T.DateType):
+        default = F.lit("1970-01-01").cast(dt)
+    elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        default = F.lit("1970-01-01 00:00:00").cast(dt)
+    elif isinstance(dt, T.BooleanType):
+        default = F.lit(False)
+    else:
+        default = F.lit(0).cast(dt)
     return [col.isNull().alias(f"{name}_n"), F.coalesce(col, default).alias(f"{name}_v")]
 
 

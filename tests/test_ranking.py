@@ -52,3 +52,10 @@ def test_sequence_number_default_cells_and_descending(spark):
     got = sequence_number(df, ["cust"], [("day", "desc"), ("oid", "asc")], name="n")
     w = Window.partitionBy("cust").orderBy(F.col("day").desc_nulls_last(), "oid", "v")
     assert rows(got) == rows(df.withColumn("n", F.row_number().over(w)))
+
+
+def test_sequence_number_on_date_cells(spark):
+    df = _skewed(spark).withColumn("d", F.expr("date_add(DATE'2024-01-01', day)"))
+    got = sequence_number(df, ["cust"], [("d", "asc_nulls_last"), ("oid", "asc")], name="n")
+    w = Window.partitionBy("cust").orderBy(F.col("d").asc_nulls_last(), "oid", "day", "v")
+    assert rows(got) == rows(df.withColumn("n", F.row_number().over(w)))
