@@ -159,3 +159,34 @@ def join_dimensions(
         )
         out = out.join(renamed, out[fact_key] == renamed[f"_{entity}_key"], "left").drop(f"_{entity}_key")
     return out
+
+
+def fill_nulls(df: DataFrame, values: dict) -> DataFrame:
+    """Replace NULL metric values (for example after a spine join); adds no rows."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(values[c])).alias(c) if c in values else F.col(c) for c in df.columns])
+
+
+def derived_metric(metrics: DataFrame, expression: Column, name: str, keys: Sequence[str]) -> DataFrame:
+    """A metric computed from other, already aligned metrics (for example ``2 * orders``)."""
+    return metrics.select(*keys, expression.alias(name))
+
+
+def query_metrics(
+    facts: Sequence[tuple[DataFrame, dict[str, Column]]],
+    group_by: Sequence[Column],
+    where: Column | None = None,
+) -> DataFrame:
+    """Evaluate several metrics over one or more facts with a shared filter and grouping.
+
+    Each entry is a fact table and its metrics ``{name: aggregate}``.  All
+    metrics of one fact are computed in a single aggregation (one scan, one
+    shuffle); facts are then aligned on the grouping keys with NULL-safe
+    full outer joins.  ``where`` applies to every fact and may use a column
+    that is not grouped.
+    """
+    frames = []
+    for df, aggregates in facts:
+        rows = df.where(where) if where is not None else df
+        frames.append(rows.groupBy(*group_by).agg(*[agg.alias(name) for name, agg in aggregates.items()]))
+    keys = [c for c in frames[0].columns if c not in {n for _, a in facts for n in a}]
+    return align_metrics(frames, keys) if len(frames) > 1 else frames[0]

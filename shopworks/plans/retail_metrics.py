@@ -259,10 +259,17 @@ def filtered_daily_metrics(
     orders: DataFrame, items_with_location: DataFrame, locations: DataFrame, location_name: str
 ) -> DataFrame:
     """Orders, order totals and revenue per day for one shop name, which is filtered on but not grouped."""
-    shop_ids = locations.where(F.col("location_name") == location_name).select("location_id").distinct()
-    shop_orders = orders.join(shop_ids, "location_id", "left_semi")
-    order_side = shop_orders.groupBy(_day()).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("order_total")
-    )
-    shop_items = items_with_location.join(shop_ids, "location_id", "left_semi")
-    return K.align_metrics([order_side, revenue(shop_items)], [DAY]).select(DAY, "orders", "order_total", "revenue")
+    names = locations.select("location_id", F.col("location_name").alias("location__location_name")).where(
+        F.col("location__location_name") == location_name
+    ).distinct()
+    shop = F.col("location__location_name") == location_name
+    return K.query_metrics(
+        [
+            (orders.join(names, "location_id", "left"),
+             {"orders": F.count(F.lit(1)), "order_total": F.sum("order_total")}),
+            (items_with_location.join(names, "location_id", "left"),
+             {"revenue": F.coalesce(F.sum("product_price"), _zero())}),
+        ],
+        group_by=[_day()],
+        where=shop,
+    ).select(DAY, "orders", "order_total", "revenue")

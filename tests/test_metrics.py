@@ -74,3 +74,17 @@ def test_align_metrics_matches_null_days(spark):
     b = spark.createDataFrame([(None, 3), (D(2024, 1, 2), 4)], "metric_time__day date, y int")
     got = sorted(K.align_metrics([a, b], ["metric_time__day"]).collect(), key=lambda r: str(r[0]))
     assert [tuple(r) for r in got] == [(D(2024, 1, 1), 1, None), (D(2024, 1, 2), None, 4), (None, 2, 3)]
+
+
+def test_query_metrics_shared_filter_and_alignment(spark):
+    orders = spark.createDataFrame([(D(2024, 1, 1), "a", 1), (D(2024, 1, 1), "b", 2), (D(2024, 1, 2), "a", 3)],
+                                   "metric_time__day date, shop string, n int")
+    items = spark.createDataFrame([(D(2024, 1, 3), "a", 5)], "metric_time__day date, shop string, p int")
+    out = K.query_metrics([(orders, {"orders": F.count("*"), "total": F.sum("n")}), (items, {"rev": F.sum("p")})],
+                          group_by=[F.col("metric_time__day")], where=F.col("shop") == "a")
+    got = sorted(tuple(r) for r in out.select("metric_time__day", "orders", "total", "rev").collect())
+    assert got == [(D(2024, 1, 1), 1, 1, None), (D(2024, 1, 2), 1, 3, None), (D(2024, 1, 3), None, None, 5)]
+    filled = K.fill_nulls(out, {"rev": 0})
+    assert sorted(r.rev for r in filled.collect()) == [0, 0, 5]
+    doubled = K.derived_metric(out, F.col("orders") * 2, "twice", ["metric_time__day"])
+    assert sorted((r.twice or 0) for r in doubled.collect()) == [0, 2, 2]
