@@ -19,7 +19,6 @@ from shopworks.sources.read import source_path
 from shopworks.sources.schemas import PROFILE_SCHEMA, SOURCE_SCHEMAS
 from shopworks.sources.sinks import (
     export_csv,
-    export_query as _export,
     materialize_table as _table,
     materialize_view as _view,
     partition_report,

@@ -40,7 +40,10 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
     # pushed below a projection would repeat the parse for each field it uses).
     message = F.from_json("payload", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     parsed = feed.select("feed_seq", "payload", F.inline(F.array(F.struct(message.alias("m")))))
-    m = lambda name: F.col(f"m.{name}")
+
+    def m(name: str):
+        return F.col(f"m.{name}")
+
     broken = F.col("m").isNull() | m(CORRUPT).isNotNull()
     ts_text = F.trim(m("ordered_at"))
     ts_ok = ts_text.rlike(TIMESTAMP_PATTERN)

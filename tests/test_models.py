@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from shopworks.plans import landing, marts, staging
 from tests.conftest import rows
