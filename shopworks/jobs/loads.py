@@ -58,12 +58,14 @@ def int_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_customer_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of the customer table over all runs, tracking the sign-up date; persisted and read back."""
+    """Type-2 history of the customer table over all runs, tracking the sign-up date.
+
+    The loads are committed to the change log, then the persisted history is
+    brought up to the last committed run and read back.
+    """
     state = new_run_dir(spark, "customer_history")
-    history = C.history_of_changes(_load_all(spark, root, f"{state}/loads"))
-    path = f"{state}/history"
-    history.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    changes = _load_all(spark, root, f"{state}/loads")
+    return C.CustomerHistory(spark, f"{state}/history").update(changes)
 
 
 def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:

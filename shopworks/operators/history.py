@@ -106,3 +106,31 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str] | str, t
     cond += [F.col(f"h.{VALID_FROM}") <= t, F.col(f"h.{VALID_TO}").isNull() | (t < F.col(f"h.{VALID_TO}"))]
     extra = [F.col(f"h.{c}") for c in history.columns if c not in keys and c not in facts.columns]
     return f.join(h, cond, "left").select("f.*", *extra)
+
+
+def update_history(
+    history: DataFrame,
+    new_changes: DataFrame,
+    key: Sequence[str] | str,
+    check_cols: Sequence[str],
+    time_col: str,
+) -> DataFrame:
+    """Extend a type-2 history with changes newer than everything it holds.
+
+    Only keys that appear in ``new_changes`` are touched: their open version
+    is replayed together with the new changes through
+    ``history_from_changes``; closed versions and all other keys are kept as
+    they are.  The result equals rebuilding the history from the full change
+    log.  Changes are reduced to distinct keys before the anti join, so a
+    busy key costs one row.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    data_cols = [c for c in history.columns if c not in (VALID_FROM, VALID_TO)]
+    touched = new_changes.select(*keys).distinct()
+    untouched = history.join(touched, keys, "left_anti").select(*history.columns)
+    affected = history.join(touched, keys, "left_semi")
+    closed = affected.where(F.col(VALID_TO).isNotNull())
+    reopened = affected.where(F.col(VALID_TO).isNull()).select(*data_cols, F.col(VALID_FROM).alias(time_col))
+    replay = reopened.unionByName(new_changes.select(*data_cols, time_col))
+    rebuilt = history_from_changes(replay, keys, check_cols, time_col).select(*history.columns)
+    return untouched.unionByName(closed).unionByName(rebuilt)

@@ -183,3 +183,52 @@ def table_from_changes(changes: DataFrame, as_of=None) -> DataFrame:
 def history_of_changes(changes: DataFrame, check_cols=(SIGNUP,)) -> DataFrame:
     """Type-2 history of the customer table over all runs, tracking the check columns."""
     return history_from_changes(changes.select(*CUSTOMER_COLUMNS, RUN_TIME), [KEY], list(check_cols), RUN_TIME)
+
+
+class CustomerHistory:
+    """The persisted type-2 history of the customer table, kept in step with the change log.
+
+    Each update writes a new version folder named after the last run it
+    covers (``state_dir/v=<run_id>``).  Only runs newer than that are applied,
+    through ``update_history``, so a rerun with nothing new writes nothing
+    and returns the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.base = state_dir.rstrip("/")
+
+    def _versions(self) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.base)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        committed = [
+            n for n in names
+            if n.startswith("v=") and fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{n}/_SUCCESS"))
+        ]
+        return sorted(committed)
+
+    def current(self) -> DataFrame | None:
+        versions = self._versions()
+        return self.spark.read.parquet(f"{self.base}/{versions[-1]}") if versions else None
+
+    def update(self, changes: DataFrame, check_cols=(SIGNUP,)) -> DataFrame:
+        """Apply the committed runs not yet in the history; return the persisted history."""
+        from shopworks.operators.history import update_history
+
+        changes = changes.select(*CUSTOMER_COLUMNS, RUN_TIME, RUN_ID)
+        versions = self._versions()
+        last = versions[-1][2:] if versions else None
+        pending = changes.where(F.col(RUN_ID) > F.lit(last)) if last else changes
+        newest = pending.agg(F.max(RUN_ID)).first()[0]
+        if newest is None:
+            return self.current()
+        pending = pending.drop(RUN_ID)
+        if last is None:
+            history = history_from_changes(pending, [KEY], list(check_cols), RUN_TIME)
+        else:
+            history = update_history(self.current(), pending, KEY, list(check_cols), RUN_TIME)
+        history.write.mode("errorifexists").parquet(f"{self.base}/v={newest}")
+        return self.current()

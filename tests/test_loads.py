@@ -142,3 +142,31 @@ def test_snapshot_check_step(spark):
     ])
     again = snapshot_check(out, current, "id", ["email"], t2)
     assert rows(again) == got
+
+
+def test_history_updated_incrementally_equals_full_rebuild(spark):
+    from shopworks.operators.history import update_history
+
+    profiles = spark.read.parquet(os.path.join(data_dir("sf0.001"), "customer_profiles.parquet"))
+    changes = C.CustomerLoads(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")).run(profiles)
+    changes = changes.select(*C.CUSTOMER_COLUMNS, C.RUN_TIME)
+    runs = sorted(r[0] for r in changes.select(C.RUN_TIME).distinct().collect())
+    split = runs[len(runs) // 2]
+    first = C.history_of_changes(changes.where(F.col(C.RUN_TIME) <= F.lit(split)))
+    later = changes.where(F.col(C.RUN_TIME) > F.lit(split))
+    updated = update_history(first, later, C.KEY, [C.SIGNUP], C.RUN_TIME)
+    assert rows(updated) == rows(C.history_of_changes(changes).select(*updated.columns))
+
+
+def test_persisted_history_follows_the_loads(spark):
+    profiles = spark.read.parquet(os.path.join(data_dir("sf0.001"), "customer_profiles.parquet"))
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    loads = C.CustomerLoads(spark, f"{state}/loads")
+    history = C.CustomerHistory(spark, f"{state}/history")
+    split = F.lit("2024-01-01").cast("timestamp")
+    history.update(loads.run(profiles.where(F.col("extracted_at") < split)))
+    first = rows(history.current())
+    assert rows(history.update(loads.run(profiles.where(F.col("extracted_at") < split)))) == first  # rerun: same
+    final = history.update(loads.run(profiles))
+    full = C.history_of_changes(loads.committed())
+    assert rows(final) == rows(full.select(*final.columns))
