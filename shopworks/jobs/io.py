@@ -14,7 +14,7 @@ from shopworks.operators.incremental import merge_upsert as _upsert
 from shopworks.plans import staging
 from shopworks.session import new_run_dir, run_concurrently
 from shopworks.sources import feed as feed_io
-from shopworks.sources.conform import conform_columns, normalize_product_type, REASON
+from shopworks.sources.landing import land_source
 from shopworks.sources.read import source_path
 from shopworks.sources.schemas import PROFILE_SCHEMA, SOURCE_SCHEMAS
 from shopworks.sources.sinks import (
@@ -124,20 +124,25 @@ def append_order_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed_io.append_order_feed(src.feed(), orders_path, f"{out}/quarantine")
 
 
-def land_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Land the seven raw sources: enforce schemas, write typed and quarantine tables, report counts."""
+# Database of the landed typed tables, and bucket count of the order-keyed tables.
+LANDING_DATABASE = "landing"
+LANDING_BUCKETS = 16
+
+
+def land_sources(spark: SparkSession, root: str, database: str = LANDING_DATABASE,
+                 buckets: int = LANDING_BUCKETS) -> DataFrame:
+    """Land the seven raw sources: enforce schemas, store typed and quarantine tables, report counts.
+
+    Orders and items are stored bucketed by order id, so the marts built from
+    the landed tables join them without a shuffle.
+    """
     src = sources(spark, root)
-    out = new_run_dir(spark, "landing")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     def land(name: str) -> DataFrame:
-        checked = conform_columns(getattr(src, name), SOURCE_SCHEMAS[name])
-        if name == "products":
-            checked = checked.withColumn("type", normalize_product_type("type"))
-        loaded, rejected = f"{out}/landing/{name}", f"{out}/quarantine/{name}"
-        checked.where(F.col(REASON).isNull()).drop(REASON).write.parquet(loaded)
-        checked.where(F.col(REASON).isNotNull()).write.parquet(rejected)
-        return spark.read.parquet(loaded).select(F.lit(name).alias("source"), F.lit(True).alias("ok")).unionByName(
-            spark.read.parquet(rejected).select(F.lit(name).alias("source"), F.lit(False).alias("ok"))
+        typed, rejected = land_source(getattr(src, name), name, database, buckets)
+        return spark.table(typed).select(F.lit(name).alias("source"), F.lit(True).alias("ok")).unionByName(
+            spark.table(rejected).select(F.lit(name).alias("source"), F.lit(False).alias("ok"))
         )
 
     # The seven sources land independently; submit them together.

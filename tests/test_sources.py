@@ -114,3 +114,24 @@ def test_export_query_table_view_alias(spark):
     export_query(spark.table("export_test"), "export_test_view", export_as="view")
     assert rows(out) == rows(spark.table("export_test")) == rows(spark.table("export_test_view")) == [("n", 1)]
     assert spark.catalog.isCached("export_test_alias")
+
+
+def test_landed_tables_join_without_shuffle(spark):
+    from shopworks.jobs.io import land_sources
+    from shopworks.plans.models import RetailModels
+    from shopworks.sources.landing import CatalogSources
+    from shopworks.sources.read import Sources
+
+    root = data_dir("sf0.001")
+    counts = {r.source: (r.rows_read, r.rows_loaded) for r in land_sources(spark, root, "landing_test", 4).collect()}
+    assert counts["orders"][0] == spark.read.parquet(os.path.join(root, "raw_orders.parquet")).count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        landed = RetailModels(CatalogSources(spark, "landing_test"))
+        items = landed.stg_order_items.join(landed.stg_orders, "order_id", "left")
+        plan = items._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    raw = RetailModels(Sources(spark, root))
+    assert rows(landed.order_items) == rows(raw.order_items)
