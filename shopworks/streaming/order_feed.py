@@ -10,7 +10,9 @@ so a restarted stream continues after the last committed batch.
 The orders table is the latest delivery of each id (greatest ``feed_seq``)
 over the change log.  It is resolved with an aggregate, which Spark computes
 partially per task, so an id delivered many times costs one row per task.
-Late orders and orders dated after their arrival are kept as they come.
+``compact`` folds the log into a snapshot so reads stay proportional to the
+table plus recent batches.  Late orders and orders dated after their arrival
+are kept as they come.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ class OrderFeedStream:
         self.log_path = f"{base}/order_changes"
         self.quarantine_path = f"{base}/quarantine"
         self.checkpoint = f"{base}/checkpoint"
+        self.snapshot_path = f"{base}/order_snapshots"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_order_feed(batch).persist()
@@ -61,10 +64,50 @@ class OrderFeedStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
         return writer.start()
 
+    def _log(self) -> DataFrame:
+        return self.spark.read.parquet(self.log_path).select(*ORDER_FIELDS, "feed_seq", "batch_id")
+
+    def _snapshots(self) -> list[int]:
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.snapshot_path)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        found = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.snapshot_path}/{name}/_SUCCESS")):
+                found.append(int(name[len("upto="):]))
+        return sorted(found)
+
     def orders(self) -> DataFrame:
-        """The orders table: one row per id, from its delivery with the greatest feed_seq."""
-        log = self.spark.read.parquet(self.log_path).select(*ORDER_FIELDS, "feed_seq")
+        """The orders table: one row per id, from its delivery with the greatest feed_seq.
+
+        Reads the latest compacted snapshot plus the batches logged after it.
+        """
+        snapshots = self._snapshots()
+        log = self._log()
+        if snapshots:
+            upto = snapshots[-1]
+            snapshot = self.spark.read.parquet(f"{self.snapshot_path}/upto={upto}")
+            log = snapshot.unionByName(log.where(log["batch_id"] > upto).drop("batch_id"))
+        else:
+            log = log.drop("batch_id")
         return first_per_key(log, ["id"], [("feed_seq", "desc")])
 
+    def compact(self) -> int | None:
+        """Fold the logged batches into a snapshot of the orders table; returns the last batch folded.
+
+        The snapshot goes to a new folder named after that batch, so a
+        compaction that fails leaves the previous state readable, and reads
+        afterwards only scan the snapshot and newer batches.
+        """
+        last = self._log().agg({"batch_id": "max"}).first()[0]
+        if last is None or (self._snapshots() and self._snapshots()[-1] >= last):
+            return None
+        current = self.orders()
+        current.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={last}")
+        return last
+
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path)

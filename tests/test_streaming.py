@@ -46,6 +46,8 @@ def test_order_feed_stream_restarts(spark):
     for i, f in enumerate(files):
         os.link(f, os.path.join(source, f"feed{i:03d}.parquet"))
         stream.start(source, max_files_per_trigger=1).awaitTermination()  # stop after each arrival
+        if i == 1:
+            assert stream.compact() is not None  # fold the first batches into a snapshot
     _drop_last_commit(stream.checkpoint)  # the last batch is replayed on restart
     stream.start(source).awaitTermination()
     valid, rejected = split_order_feed(feed)
