@@ -24,10 +24,12 @@ def read_source(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Scan one landing source with its declared schema (never an inferred one)."""
+    from shopworks.sources.sinks import CSV_OPTIONS
+
     schema = SOURCE_SCHEMAS[name]
     reader = spark.read.schema(schema).format(format)
     if format == "csv":
-        reader = reader.options(header="true", multiLine="true", escape='"')
+        reader = reader.options(**CSV_OPTIONS)
     if options:
         reader = reader.options(**options)
     return reader.load(source_path(root, name, format, layout))

@@ -135,3 +135,17 @@ def test_landed_tables_join_without_shuffle(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     raw = RetailModels(Sources(spark, root))
     assert rows(landed.order_items) == rows(raw.order_items)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "orc"])
+def test_read_source_same_rows_in_any_format(spark, fmt):
+    from shopworks.sources.sinks import CSV_OPTIONS
+
+    root = data_dir("odd")
+    orders = read_source(spark, root, "orders")
+    out = scratch()
+    writer = orders.write.format(fmt)
+    if fmt == "csv":
+        writer = writer.options(**CSV_OPTIONS)
+    writer.save(os.path.join(out, f"raw_orders.{fmt}"))
+    assert rows(read_source(spark, out, "orders", format=fmt)) == rows(orders)
