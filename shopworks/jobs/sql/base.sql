@@ -40,7 +40,7 @@ WITH stg_customers AS (
     LEFT JOIN supply_costs s ON i.product_id = s.product_id
 ), item_summary AS (
     SELECT order_id, sum(supply_cost) AS order_cost, sum(product_price) AS order_items_subtotal,
-           sum(is_food_item) AS count_food_items, sum(is_drink_item) AS count_drink_items,
+           CAST(sum(is_food_item) AS BIGINT) AS count_food_items, CAST(sum(is_drink_item) AS BIGINT) AS count_drink_items,
            count(order_item_id) AS count_order_items,
            sum(CASE WHEN is_food_item = 1 THEN product_price ELSE 0 END) AS subtotal_food_items,
            sum(CASE WHEN is_drink_item = 1 THEN product_price ELSE 0 END) AS subtotal_drink_items

@@ -1,5 +1,5 @@
 , t AS (SELECT id, ordered_at, timezone('UTC', ordered_at) AS u FROM raw_orders)
-SELECT id, ordered_at, CAST(isodow(u) - 1 AS INTEGER) AS weekday, isodow(u) >= 6 AS is_weekend,
+SELECT id, u AS ordered_at, CAST(isodow(u) - 1 AS INTEGER) AS weekday, isodow(u) >= 6 AS is_weekend,
        CAST(hour(u) * 60 + minute(u) AS INTEGER) AS minute_of_day,
        CASE WHEN u IS NULL THEN NULL
             WHEN month(u) * 100 + day(u) >= 1221 THEN 'winter'

@@ -1,3 +1,3 @@
-SELECT 'orders' AS table_name, max(ordered_at) AS max_time FROM raw_orders
+SELECT 'orders' AS table_name, timezone('UTC', max(ordered_at)) AS max_time FROM raw_orders
 UNION ALL
-SELECT 'tweets' AS table_name, max(tweeted_at) AS max_time FROM raw_tweets
+SELECT 'tweets' AS table_name, timezone('UTC', max(tweeted_at)) AS max_time FROM raw_tweets

@@ -1,5 +1,5 @@
 , t AS (SELECT id, store_id, ordered_at, timezone('UTC', ordered_at) AS u FROM raw_orders)
-SELECT t.id, t.store_id, t.ordered_at,
+SELECT t.id, t.store_id, t.u AS ordered_at,
        CAST(CAST(t.u AS DATE) - CAST(timezone('UTC', s.opened_at) AS DATE) AS INTEGER) AS days_since_open,
        t.ordered_at >= s.opened_at AS has_opened,
        CASE WHEN t.u IS NULL THEN NULL
