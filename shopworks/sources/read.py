@@ -24,15 +24,16 @@ def read_source(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Scan one landing source with its declared schema (never an inferred one)."""
-    from shopworks.sources.sinks import CSV_OPTIONS
-
     schema = SOURCE_SCHEMAS[name]
+    path = source_path(root, name, format, layout)
+    if format == "csv" and not options:
+        from shopworks.sources.sinks import read_csv_export
+
+        return read_csv_export(spark, path, schema)
     reader = spark.read.schema(schema).format(format)
-    if format == "csv":
-        reader = reader.options(**CSV_OPTIONS)
     if options:
         reader = reader.options(**options)
-    return reader.load(source_path(root, name, format, layout))
+    return reader.load(path)
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:

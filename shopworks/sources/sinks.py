@@ -121,9 +121,26 @@ def export_csv(tables: Mapping[str, DataFrame], directory: str, prefix: str) ->
     return written
 
 
+# In the files, NULL is an empty field and empty text is a quoted empty field ("").
+# Spark's reader turns both into NULL, so quoted empties are read as this
+# marker first and then turned back into empty text.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by ``export_csv`` with the source's schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read back a folder written by ``export_csv`` with the source's schema.
+
+    NULL stays NULL and empty text stays empty text.
+    """
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.typeName() == "string"
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_partitioned(

@@ -51,12 +51,13 @@ def test_feed_validation(spark):
     assert rejected.count() == 5
 
 
-def test_csv_round_trip_keeps_text_and_nulls(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_csv_round_trip_keeps_text_and_nulls(spark, scale):
+    root = data_dir(scale)
     out = scratch()
-    src = {n: read_source(spark, root, n) for n in ("customers", "tweets", "orders")}
+    src = {n: read_source(spark, root, n) for n in SOURCE_SCHEMAS}
     written = export_csv(src, out, "shop")
-    assert sorted(written) == ["shop_customers", "shop_orders", "shop_tweets"]
+    assert sorted(written) == sorted(f"shop_{n}" for n in SOURCE_SCHEMAS)
     for name, df in src.items():
         back = read_csv_export(spark, written[f"shop_{name}"], SOURCE_SCHEMAS[name])
         assert rows(back) == rows(df)
@@ -142,10 +143,11 @@ def test_read_source_same_rows_in_any_format(spark, fmt):
     from shopworks.sources.sinks import CSV_OPTIONS
 
     root = data_dir("odd")
-    orders = read_source(spark, root, "orders")
     out = scratch()
-    writer = orders.write.format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
-    writer.save(os.path.join(out, f"raw_orders.{fmt}"))
-    assert rows(read_source(spark, out, "orders", format=fmt)) == rows(orders)
+    for name in ("orders", "products"):
+        table = read_source(spark, root, name)
+        writer = table.write.format(fmt)
+        if fmt == "csv":
+            writer = writer.options(**CSV_OPTIONS)
+        writer.save(os.path.join(out, f"raw_{name}.{fmt}"))
+        assert rows(read_source(spark, out, name, format=fmt)) == rows(table)
