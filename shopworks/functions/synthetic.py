@@ -23,10 +23,14 @@ def _hash_slice(h: Column, start: int, length: int = 8) -> Column:
     return F.conv(F.substring(h, start, length), 16, 10).cast("bigint")
 
 
-def synthetic_customer_attributes(customer_id: Column | str) -> dict[str, Column]:
-    """Email, two-letter country code and sign-up date derived from the id."""
+def synthetic_customer_attributes(customer_id: Column | str, seed: str = "") -> dict[str, Column]:
+    """Email, two-letter country code and sign-up date derived from the id.
+
+    ``seed`` is mixed into the hash, so another seed gives another, equally
+    stable, set of attributes.
+    """
     cid = F.col(customer_id) if isinstance(customer_id, str) else customer_id
-    h = F.md5(F.coalesce(cid.cast("string"), F.lit("")))
+    h = F.md5(F.concat(F.lit(seed), F.coalesce(cid.cast("string"), F.lit(""))))
     codes = F.array(*[F.lit(c) for c in COUNTRY_CODES])
     return {
         "customer_email": F.concat(F.lit("customer."), F.substring(h, 1, 12), F.lit("@example.com")),

@@ -58,3 +58,10 @@ def test_metric_time_week_starts_monday(spark):
     got = [r[0] for r in df.select(metric_time("d", "week")).collect()]
     assert got == [dt.date(2024, 1, 1), dt.date(2024, 1, 8)]
     assert df.select(metric_time("d", "month")).first()[0] == dt.date(2024, 1, 1)
+
+
+def test_synthetic_attributes_seed_changes_values(spark):
+    ids = spark.range(50).select(F.col("id").cast("string").alias("id"))
+    a = ids.select(synthetic_customer_attributes("id")["customer_email"]).collect()
+    b = ids.select(synthetic_customer_attributes("id", seed="other")["customer_email"]).collect()
+    assert a != b and len({r[0] for r in b}) == 50
