@@ -133,12 +133,16 @@ class CustomerLoads:
         return earliest_per_key(passed, (RUN_TIME, KEY))
 
     def plan_runs(self, hashed: DataFrame, start_mark, start_nonempty: bool, max_rounds: int = 1000):
-        """Find each pending run's threshold (see the module notes)."""
-        runs = [r[RUN_TIME] for r in hashed.select(RUN_TIME).distinct().orderBy(RUN_TIME).collect()]
-        guess_results = {
-            r[RUN_TIME]: r["mx"]
-            for r in hashed.groupBy(RUN_TIME).agg(F.max(SIGNUP).alias("mx")).collect()
-        }
+        """Find each pending run's threshold (see the module notes); an empty list when nothing is pending.
+
+        One row per pending extract reaches the driver: its time and latest
+        sign-up date, the first guess of its result.
+        """
+        per_run = hashed.groupBy(RUN_TIME).agg(F.max(SIGNUP).alias("mx")).collect()
+        runs = sorted(r[RUN_TIME] for r in per_run)
+        if not runs:
+            return []
+        guess_results = {r[RUN_TIME]: r["mx"] for r in per_run}
         plan = self._fold(runs, guess_results, start_mark, start_nonempty)
         for _ in range(max_rounds):
             kept = self._kept(hashed, plan)
@@ -156,8 +160,8 @@ class CustomerLoads:
         hashed = with_customer_key(extracts).select(*CUSTOMER_COLUMNS, RUN_TIME)
         if last_run is not None:
             hashed = hashed.where(F.col(RUN_TIME) > F.lit(last_run))
-        if not hashed.isEmpty():
-            plan = self.plan_runs(hashed, mark, nonempty)
+        plan = self.plan_runs(hashed, mark, nonempty)
+        if plan:
             changes = self._kept(hashed, plan).withColumn(RUN_ID, _run_id())
             # Range-partition on (run, key): the backlog run can be far larger than
             # the weekly ones, and this spreads it over several writers.
