@@ -89,7 +89,15 @@ def snapshot_as_of(history: DataFrame, ts) -> DataFrame:
     return history.where((F.col(VALID_FROM) <= t) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)))
 
 
-def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str] | str, time_col: str) -> DataFrame:
+def join_as_of(
+    facts: DataFrame,
+    history: DataFrame,
+    key: Sequence[str] | str,
+    time_col: str,
+    hot_keys: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+    salts: int = 32,
+) -> DataFrame:
     """Attach to each fact the history version of its key valid at the fact's time.
 
     An equi-join on the key plus the interval predicate
@@ -97,15 +105,36 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str] | str, t
     A key has one version per load at most, so the join never fans out a
     fact beyond the key's version count before the interval filter.  Facts
     without a valid version keep NULL history columns.
+
+    With ``hot_keys`` (a bounded list, single key only) the facts of those
+    keys are spread over ``salts`` tasks by a hash of ``spread_by``, and the
+    versions of those keys are repeated once per salt.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if hot_keys is not None:
+        if len(keys) != 1:
+            raise ValueError("salting needs a single key column")
+        hot = F.broadcast(hot_keys.select(F.col(keys[0]).alias("_hot_key")).distinct().withColumn("_is_hot", F.lit(True)))
+        facts = (
+            facts.join(hot, facts[keys[0]] == hot["_hot_key"], "left")
+            .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0))
+            .drop("_hot_key", "_is_hot")
+        )
+        copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        history = (
+            history.join(hot, history[keys[0]] == hot["_hot_key"], "left")
+            .select("*", F.explode(copies).alias("_salt"))
+            .drop("_hot_key", "_is_hot")
+        )
+        keys = keys + ["_salt"]
     h = history.alias("h")
     f = facts.alias("f")
     cond = [F.col(f"f.{k}") == F.col(f"h.{k}") for k in keys]
     t = F.col(f"f.{time_col}")
     cond += [F.col(f"h.{VALID_FROM}") <= t, F.col(f"h.{VALID_TO}").isNull() | (t < F.col(f"h.{VALID_TO}"))]
     extra = [F.col(f"h.{c}") for c in history.columns if c not in keys and c not in facts.columns]
-    return f.join(h, cond, "left").select("f.*", *extra)
+    out = f.join(h, cond, "left").select("f.*", *extra)
+    return out.drop("_salt") if hot_keys is not None else out
 
 
 def update_history(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopworks.functions.calendar import metric_time
 from shopworks.functions.money import MONEY
 from shopworks.operators import metrics as K
+from shopworks.operators.joins import salted_join, top_keys
 
 DAY = K.DAY
 
@@ -225,15 +226,26 @@ def new_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.groupBy("customer_name", DAY).agg(F.sum("n").cast("bigint").alias("orders"))
 
 
+# Customers with the most orders, whose orders are spread over several tasks when joined.
+HOT_CUSTOMERS = 64
+HOT_CUSTOMER_SALTS = 32
+
+
 def order_metrics(orders_mart: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order total, order count, large orders and food orders per order, day and customer."""
+    """Order total, order count, large orders and food orders per order, day and customer.
+
+    The join of orders to customers is salted for the customers with the most
+    orders (taken from the customer mart's own order counts), so a house
+    account does not put its orders on one task.
+    """
     attrs = customers.select(
         "customer_id",
         "customer_name",
         "customer_type",
         metric_time(F.col("first_ordered_at"), "day").alias("first_ordered_day"),
     )
-    joined = orders_mart.join(attrs, "customer_id", "left")
+    hot = top_keys(customers, "customer_id", "count_lifetime_orders", HOT_CUSTOMERS)
+    joined = salted_join(orders_mart, attrs, "customer_id", hot, ["order_id"], HOT_CUSTOMER_SALTS)
     large = F.col("order_total") >= LARGE_ORDER_DOLLARS
     return joined.groupBy("order_id", _day(), "customer_name", "customer_type", "first_ordered_day").agg(
         F.sum("order_total").alias("order_total"),

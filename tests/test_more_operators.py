@@ -61,3 +61,36 @@ def test_append_json_records_quarantines_bad_values(spark):
     assert [r.id for r in out.collect()] == ["t1"]
     assert spark.read.parquet(f"{work}/tweets").count() == 1
     assert spark.read.parquet(f"{work}/quarantine").count() == 2
+
+
+def test_salted_join_equals_plain_join(spark):
+    from shopworks.operators.joins import salted_join, top_keys
+
+    facts = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 17 == 0, F.lit(None))
+        .otherwise((F.col("id") % 40).cast("string")).alias("k"),
+        F.col("id").alias("fid"),
+    )
+    dim = spark.createDataFrame([("hot", "H", 1000), ("1", "one", 5), ("2", "two", 5), ("missing", "m", 0)],
+                                "k string, name string, n int")
+    hot = top_keys(dim, "k", "n", 2)
+    for how in ("left", "inner"):
+        got = salted_join(facts, dim, "k", hot, ["fid"], salts=8, how=how)
+        assert rows(got.select("k", "fid", "name", "n")) == rows(facts.join(dim, "k", how).select("k", "fid", "name", "n"))
+
+
+def test_salted_as_of_join_equals_plain(spark):
+    from shopworks.operators.joins import top_keys
+
+    t0 = dt.datetime(2024, 1, 1)
+    history = spark.createDataFrame(
+        [("hot", "x", t0, t0 + dt.timedelta(days=10)), ("hot", "y", t0 + dt.timedelta(days=10), None),
+         ("c", "z", t0, None)], "k string, v string, valid_from timestamp, valid_to timestamp")
+    facts = spark.range(500).select(
+        F.when(F.col("id") % 5 == 0, F.lit("c")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.lit("hot")).alias("k"),
+        (F.lit(t0).cast("timestamp") + F.expr("make_interval(0, 0, 0, 0, cast(id % 480 as int), 0, 0)")).alias("t"),
+        F.col("id"),
+    )
+    hot = top_keys(facts.groupBy("k").count(), "k", "count", 1)
+    salted = join_as_of(facts, history, "k", "t", hot_keys=hot, spread_by=["id"], salts=4)
+    assert rows(salted) == rows(join_as_of(facts, history, "k", "t"))
