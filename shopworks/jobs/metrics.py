@@ -187,3 +187,18 @@ def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     from shopworks.plans.customer_views import product_monthly_revenue as report
 
     return report(_m(spark, root).order_items)
+
+
+def customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention of first-order-month cohorts."""
+    from shopworks.plans.customer_views import customer_retention_by_cohort as report
+
+    return report(_m(spark, root).stg_orders)
+
+
+def supply_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly supply cost of items sold, per supply."""
+    from shopworks.plans.customer_views import supply_cost_by_month as report
+
+    m = _m(spark, root)
+    return report(m.order_items, m.stg_supplies)

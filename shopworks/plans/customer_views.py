@@ -59,3 +59,53 @@ def product_monthly_revenue(items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items_sold"),
         F.coalesce(F.sum("product_price"), F.lit(0).cast("decimal(19,2)")).alias("revenue"),
     )
+
+
+def customer_retention_by_cohort(orders: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that orders in each month from its first on.
+
+    Orders are first reduced to distinct (customer, month) pairs, so a busy
+    customer adds one row per month.  A customer's cohort is the month of
+    their first dated order; ``months_since`` counts calendar months from it.
+    """
+    active = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+        .select("customer_id", metric_time(F.col("ordered_at"), "month").alias("active_month"))
+        .distinct()
+    )
+    cohorts = active.groupBy("customer_id").agg(F.min("active_month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    counts = (
+        active.join(cohorts, "customer_id")
+        .groupBy("cohort_month", "active_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "active_month",
+        F.months_between("active_month", "cohort_month").cast("int").alias("months_since"),
+        "active_customers",
+        "cohort_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )
+
+
+def supply_cost_by_month(items: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Supply cost of the items sold per supply and month, through the bill of materials.
+
+    Items are first counted per (product, month); each count is then matched
+    to the supplies its product uses, so the join carries one row per
+    product and month instead of one per item.
+    """
+    sold = items.where(F.col("product_id").isNotNull()).groupBy(
+        "product_id", metric_time(F.col("ordered_at"), "month").alias("metric_time__month")
+    ).agg(F.count(F.lit(1)).alias("items_sold"))
+    bom = supplies.where(F.col("product_id").isNotNull()).select("product_id", "supply_id", "supply_name", "supply_cost")
+    return (
+        sold.join(bom, "product_id")
+        .groupBy("supply_id", "supply_name", "metric_time__month")
+        .agg(
+            F.sum("items_sold").alias("items_using"),
+            F.sum(F.col("supply_cost") * F.col("items_sold")).cast("decimal(29,2)").alias("supply_cost"),
+        )
+    )
