@@ -149,19 +149,22 @@ def write_partitioned(
     partition_col: str,
     cluster_by: Sequence[str],
     num_partitions: int | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write rows partitioned by a column and sorted by key within each file.
 
-    Rows are range-partitioned on (partition column, key) before writing, so a
-    partition value holding many rows is split over several tasks and files
-    instead of landing on one task; each file is sorted by the key.
+    Rows are range-partitioned on (partition column, key) into
+    ``num_partitions`` writers (default: the session's shuffle partitions,
+    which a cluster sizes for its data), so a partition value holding many
+    rows is split over several writers and files instead of one; each file
+    is sorted by the key.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [partition_col, *cluster_by]
     (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy(partition_col)
         .parquet(path)
     )
