@@ -12,7 +12,8 @@ from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers
 from shopworks.plans.models import RetailModels
 from shopworks.plans.quality_suite import quality_report
 from shopworks.session import new_run_dir, run_concurrently
-from shopworks.sources.sinks import write_partitioned
+from shopworks.plans.docs import MART_DOCS
+from shopworks.sources.sinks import materialize_table, write_partitioned
 
 STAGING_MODELS = ["stg_customers", "stg_locations", "stg_orders", "stg_order_items", "stg_products", "stg_supplies"]
 MARTS_DATABASE = "marts"
@@ -22,8 +23,9 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
     """Build everything from the raw tables and return the customer mart.
 
     Staging models are published as views; the customer table is written
-    partitioned by sign-up day and sorted by key; the six marts, the daily
-    time spine and the data-test results are stored as tables in ``database``.
+    partitioned by sign-up day and sorted by key; the six marts and the daily
+    time spine are stored as described tables in ``database``, followed by the
+    data-test results.
     """
     m = RetailModels(sources(spark, root))
     models = model_frames(m)
@@ -40,11 +42,11 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
         "locations": m.locations,
         "products": m.products,
         "supplies": m.supplies,
-        "metricflow_time_spine": time_spine(spark, time_bounds(m.stg_orders, "ordered_at")),
+        "time_spine": time_spine(spark, time_bounds(m.stg_orders, "ordered_at")),
     }
     # The writes are independent: submit them together so their fixed costs overlap.
     writes = {
-        name: (lambda n=name, df=df: df.write.mode("overwrite").saveAsTable(f"{database}.{n}"))
+        name: (lambda n=name, df=df: materialize_table(df, f"{database}.{n}", *MART_DOCS[n]))
         for name, df in marts.items()
     }
     writes["int_customers"] = lambda: write_partitioned(int_customers, f"{run}/int_customers", SIGNUP, [KEY])

@@ -151,3 +151,14 @@ def test_read_source_same_rows_in_any_format(spark, fmt):
             writer = writer.options(**CSV_OPTIONS)
         writer.save(os.path.join(out, f"raw_{name}.{fmt}"))
         assert rows(read_source(spark, out, name, format=fmt)) == rows(table)
+
+
+def test_build_stores_described_marts(spark):
+    from shopworks.jobs.build import build_marts
+
+    out = build_marts(spark, data_dir("sf0.001"), database="marts_test")
+    assert out.count() > 0
+    desc = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE marts_test.orders").collect()}
+    assert desc["customer_order_number"].startswith("Position")
+    results = spark.table("marts_test.data_test_results")
+    assert results.count() == 28
