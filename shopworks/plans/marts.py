@@ -146,13 +146,15 @@ def mart_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
 def customer_order_summary(stg_orders: DataFrame, cutoff: _dt.datetime | str | None = None) -> DataFrame:
     """Per customer: distinct orders, first and last order day, and spend sums.
 
-    With ``cutoff`` only orders strictly before it count (NULL times are then
-    excluded).  The distinct count is planned by Spark on (customer, order),
-    so a single busy customer is spread over many tasks.
+    With ``cutoff`` only orders placed on days before the cutoff's day count
+    (staged order times are days; NULL times are then excluded), which for a
+    midnight cutoff is every order strictly before it.  The distinct count is
+    planned by Spark on (customer, order), so a single busy customer is spread
+    over many tasks.
     """
     orders = stg_orders.where(F.col("customer_id").isNotNull())
     if cutoff is not None:
-        orders = orders.where(F.col("ordered_at") < F.lit(cutoff).cast("timestamp"))
+        orders = orders.where(F.col("ordered_at") < F.date_trunc("day", F.lit(cutoff).cast("timestamp")))
     return orders.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("count_lifetime_orders"),
         F.min("ordered_at").alias("first_ordered_at"),
