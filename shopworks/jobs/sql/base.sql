@@ -69,6 +69,28 @@ WITH stg_customers AS (
                sum(order_total) AS lifetime_spend
         FROM stg_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
     ) s ON c.customer_id = s.customer_id
+), feed_objects AS (
+    SELECT feed_seq, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS doc
+    FROM order_feed
+), feed_fields AS (
+    SELECT feed_seq, doc IS NOT NULL AS is_object,
+           doc ->> '$.id' AS id, doc ->> '$.customer' AS customer, doc ->> '$.store_id' AS store_id,
+           trim(doc ->> '$.ordered_at') AS ts_text,
+           trim(doc ->> '$.subtotal') AS subtotal_text, trim(doc ->> '$.tax_paid') AS tax_paid_text,
+           trim(doc ->> '$.order_total') AS order_total_text
+    FROM feed_objects
+), valid_feed AS (
+    SELECT feed_seq, id, customer,
+           TRY_CAST(regexp_replace(ts_text, '(Z|\+00:00)$', '') AS TIMESTAMP) AS ordered_at, store_id,
+           CAST(subtotal_text AS BIGINT) AS subtotal, CAST(tax_paid_text AS BIGINT) AS tax_paid,
+           CAST(order_total_text AS BIGINT) AS order_total
+    FROM feed_fields
+    WHERE is_object AND coalesce(id, '') <> '' AND coalesce(store_id, '') <> ''
+      AND regexp_matches(coalesce(ts_text, ''), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)?$')
+      AND TRY_CAST(regexp_replace(ts_text, '(Z|\+00:00)$', '') AS TIMESTAMP) IS NOT NULL
+      AND (subtotal_text IS NULL OR regexp_matches(subtotal_text, '^-?\d+$'))
+      AND (tax_paid_text IS NULL OR regexp_matches(tax_paid_text, '^-?\d+$'))
+      AND (order_total_text IS NULL OR regexp_matches(order_total_text, '^-?\d+$'))
 ), spine AS (
     SELECT CAST(range AS DATE) AS date_day
     FROM range((SELECT min(CAST(timezone('UTC', ordered_at) AS DATE)) FROM raw_orders),
