@@ -9,5 +9,6 @@ from shopworks.sources.read import Sources
 
 
 def sources(spark: SparkSession, root: str) -> Sources:
+    """Typed handles on the raw tables under ``root``, with the session configured."""
     configure(spark)
     return Sources(spark, root)

@@ -9,19 +9,23 @@ from shopworks.plans import landing
 
 
 def price_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Subtotal, tax and total of each order id, priced from its items, product prices and shop tax rate."""
     src = sources(spark, root)
     return landing.price_orders(src.orders, src.items, src.products, src.stores)
 
 
 def purchasing_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customer rows that placed at least one order."""
     src = sources(spark, root)
     return landing.purchasing_customers(src.customers, src.orders)
 
 
 def calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with weekday (Monday 0), weekend flag, minute of day and season."""
     return landing.calendar_attributes(sources(spark, root).orders)
 
 
 def trading_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with days since its shop opened, whether it had opened, and whether it was within hours."""
     src = sources(spark, root)
     return landing.trading_status(src.orders, src.stores)

@@ -23,110 +23,135 @@ def _spine(spark: SparkSession, m: RetailModels) -> DataFrame:
 
 
 def metric_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue: item prices summed, tax excluded, 0 when no price is known."""
     return B.revenue(_m(spark, root).order_items)
 
 
 def metric_order_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Daily supply cost of ordered items, summed over orders."""
     return B.order_cost(_m(spark, root).orders_with_items)
 
 
 def metric_median_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily median item price (an observed price)."""
     return B.median_revenue(_m(spark, root).order_items)
 
 
 def metric_food_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue from food items."""
     return B.food_revenue(_m(spark, root).order_items)
 
 
 def metric_drink_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue from drink items."""
     return B.drink_revenue(_m(spark, root).order_items)
 
 
 def metric_average_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean item price, as a double."""
     return B.average_revenue(_m(spark, root).order_items)
 
 
 def metric_food_revenue_pct(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of revenue from food, a fraction between 0 and 1."""
     return B.food_revenue_pct(_m(spark, root).order_items)
 
 
 def metric_revenue_growth_mom(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue growth in percent, on every month of the spine."""
     m = _m(spark, root)
     return B.revenue_growth_mom(m.order_items, _spine(spark, m))
 
 
 def metric_order_gross_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Daily item revenue minus order supply cost, aligned across the two facts."""
     m = _m(spark, root)
     return B.order_gross_profit(m.order_items, m.orders_with_items)
 
 
 def metric_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """All-time running revenue on every day of the spine."""
     m = _m(spark, root)
     return B.cumulative_revenue(m.order_items, _spine(spark, m))
 
 
 def cumulative_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Running revenue of each month's first spine day."""
     m = _m(spark, root)
     return B.cumulative_revenue_by_month(m.order_items, _spine(spark, m))
 
 
 def metric_order_total(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sum of order totals, tax included."""
     return B.order_total(_m(spark, root).stg_orders)
 
 
 def metric_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of order rows."""
     return B.orders_count(_m(spark, root).stg_orders)
 
 
 def metric_large_order(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of orders of 20 dollars or more."""
     return B.large_order(_m(spark, root).stg_orders)
 
 
 def metric_food_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of orders with at least one food item."""
     return B.food_orders(_m(spark, root).orders_with_items)
 
 
 def metric_orders_fill_nulls_with_zero(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of orders on every spine day, 0 where there were none."""
     m = _m(spark, root)
     return B.orders_fill_nulls_with_zero(m.stg_orders, _spine(spark, m))
 
 
 def metric_twice_orders_fill_nulls_with_0(spark: SparkSession, root: str) -> DataFrame:
+    """Two times the zero-filled daily order count."""
     m = _m(spark, root)
     return B.twice_orders_fill_nulls_with_0(m.stg_orders, _spine(spark, m))
 
 
 def metric_orders_last_7_days(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in the trailing seven days, on every spine day."""
     m = _m(spark, root)
     return B.orders_last_7_days(m.stg_orders, _spine(spark, m))
 
 
 def metric_customers_with_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of distinct ordering customers."""
     return B.customers_with_orders(_m(spark, root).stg_orders)
 
 
 def metric_new_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of distinct ordering customers whose lifetime type is new."""
     m = _m(spark, root)
     return B.new_customer(m.stg_orders, m.customers())
 
 
 def metric_tax_paid(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sum of tax paid."""
     return B.tax_paid(_m(spark, root).stg_orders)
 
 
 def metric_locations_with_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of distinct shops that took an order."""
     return B.locations_with_orders(_m(spark, root).stg_orders)
 
 
 def metric_average_tax_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted mean shop tax rate by opening day."""
     return B.average_tax_rate(_m(spark, root).stg_locations)
 
 
 def metric_customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime orders and spend of customers by the day of their first order (cohorts)."""
     return B.customer_lifetime(_m(spark, root).customers())
 
 
 def new_customer_orders_result(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of new customers by customer name and day, before export."""
     m = _m(spark, root)
     return B.new_customer_orders(m.stg_orders, m.customers())
 
@@ -165,11 +190,13 @@ def weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, totals, tax and distinct customers by shop name and day."""
     m = _m(spark, root)
     return B.store_daily_sales(m.stg_orders, m.stg_locations)
 
 
 def filtered_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, order totals and revenue by day for one shop, filtered on its name."""
     m = _m(spark, root)
     return B.filtered_daily_metrics(m.stg_orders, m.order_items_with_location, m.stg_locations, FILTER_LOCATION)
 

@@ -17,38 +17,47 @@ def _models(spark: SparkSession, root: str) -> RetailModels:
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers with derived email, country and sign-up date."""
     return _models(spark, root).stg_customers
 
 
 def stg_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Staged shops as locations, opening time truncated to the day."""
     return _models(spark, root).stg_locations
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders with cent and dollar amounts and the order day."""
     return _models(spark, root).stg_orders
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Staged units sold with their own order id."""
     return _models(spark, root).stg_order_items
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Staged products with normalized type, price in dollars and food and drink flags."""
     return _models(spark, root).stg_products
 
 
 def stg_supplies(spark: SparkSession, root: str) -> DataFrame:
+    """Staged supplies with a hashed key of supply and SKU and cost in dollars."""
     return _models(spark, root).stg_supplies
 
 
 def stg_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customer posts, text unchanged."""
     return _models(spark, root).stg_tweets
 
 
 def mart_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """The item mart: each unit with order day, product attributes and product supply cost."""
     return _models(spark, root).order_items
 
 
 def mart_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order mart: orders with item rollups, flags and the customer's order number."""
     return _models(spark, root).orders
 
 
@@ -58,6 +67,7 @@ def mart_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_details(spark: SparkSession, root: str) -> DataFrame:
+    """Order columns the order mart leaves out: item count, food and drink subtotals, shop name, first-order flag."""
     m = _models(spark, root)
     numbered = marts.number_customer_orders(marts.orders_with_items(m.stg_orders, m.order_items, subtotals=True))
     return marts.order_details(numbered, m.stg_locations)

@@ -22,23 +22,28 @@ def _m(spark: SparkSession, root: str) -> RetailModels:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged product rows without a product id."""
     return Q.check_not_null(_m(spark, root).stg_products, "product_id")
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order ids that occur in more than one row, with their counts."""
     return Q.check_unique(_m(spark, root).stg_orders, "order_id")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged product types other than jaffle and beverage, with their counts."""
     return Q.check_accepted_values(_m(spark, root).stg_products, "product_type", ACCEPTED_PRODUCT_TYPES)
 
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Staged items whose order id matches no staged order."""
     m = _m(spark, root)
     return Q.check_relationship(m.stg_order_items, "order_id", m.stg_orders, "order_id")
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders whose total minus tax is not their subtotal."""
     orders = _m(spark, root).stg_orders
     return Q.check_expression(orders, F.col("order_total") - F.col("tax_paid") == F.col("subtotal"))
 
@@ -51,6 +56,7 @@ def table_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Age of the newest order and shop opening at the start of February 2025, with a status."""
     src = sources(spark, root)
     return Q.source_freshness(
         {"orders": (src.orders, "ordered_at"), "stores": (src.stores, "opened_at")}, FRESHNESS_AS_OF
