@@ -133,11 +133,14 @@ def trailing_total(
     return dense.select(time_col, F.sum(value_col).over(w).alias(name))
 
 
-def first_in_period(series: DataFrame, time_col: str, value_col: str, grain: str) -> DataFrame:
-    """Per period of ``grain``, the value on the period's earliest day in the series."""
+def first_in_period(
+    series: DataFrame, time_col: str, value_col: str, grain: str, which: str = "first"
+) -> DataFrame:
+    """Per period of ``grain``, the value on the period's earliest (or, with ``which='last'``, latest) day."""
     period = time_column(grain)
+    pick = {"first": F.min_by, "last": F.max_by}[which]
     return series.groupBy(metric_time(F.col(time_col), grain).alias(period)).agg(
-        F.min_by(F.col(value_col), F.col(time_col)).alias(value_col)
+        pick(F.col(value_col), F.col(time_col)).alias(value_col)
     )
 
 

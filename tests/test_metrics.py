@@ -88,3 +88,12 @@ def test_query_metrics_shared_filter_and_alignment(spark):
     assert sorted(r.rev for r in filled.collect()) == [0, 0, 5]
     doubled = K.derived_metric(out, F.col("orders") * 2, "twice", ["metric_time__day"])
     assert sorted((r.twice or 0) for r in doubled.collect()) == [0, 2, 2]
+
+
+def test_period_value_first_and_last(spark):
+    series = spark.createDataFrame([(D(2024, 1, 1), 1), (D(2024, 1, 31), 5), (D(2024, 2, 1), None), (D(2024, 2, 2), 7)],
+                                   "d date, v int")
+    first = {r[0]: r[1] for r in K.first_in_period(series, "d", "v", "month").collect()}
+    last = {r[0]: r[1] for r in K.first_in_period(series, "d", "v", "month", which="last").collect()}
+    assert first == {D(2024, 1, 1): 1, D(2024, 2, 1): None}
+    assert last == {D(2024, 1, 1): 5, D(2024, 2, 1): 7}
