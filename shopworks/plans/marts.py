@@ -49,6 +49,9 @@ CUSTOMER_MART_COLUMNS = [
 ]
 
 
+# A sum of money keeps the width of one sum of decimal(19,2): decimal(29,2).
+SUM_MONEY = "decimal(29,2)"
+
 # Order ids are uuid-like; two leading characters split a customer's day into up to 256 cells.
 ORDER_ID_PREFIX = 2
 
@@ -91,7 +94,7 @@ def order_item_summary(order_items: DataFrame) -> DataFrame:
     Columns a caller does not select are pruned from the aggregate by Spark.
     """
     return order_items.groupBy("order_id").agg(
-        F.sum("supply_cost").alias("order_cost"),
+        F.sum("supply_cost").cast(SUM_MONEY).alias("order_cost"),
         F.sum("product_price").alias("order_items_subtotal"),
         F.sum("is_food_item").cast("bigint").alias("count_food_items"),
         F.sum("is_drink_item").cast("bigint").alias("count_drink_items"),

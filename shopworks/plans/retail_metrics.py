@@ -140,7 +140,7 @@ def food_orders(orders_mart: DataFrame) -> DataFrame:
 
 
 def order_cost(orders_mart: DataFrame) -> DataFrame:
-    return K.simple_metric(orders_mart, F.sum("order_cost"), "order_cost", [_day()])
+    return K.simple_metric(orders_mart, F.sum("order_cost").cast(SUM_MONEY), "order_cost", [_day()])
 
 
 def customers_with_orders(orders: DataFrame) -> DataFrame:
