@@ -29,19 +29,15 @@ def test_jobs_found():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_no_cartesian_or_nested_loop_joins(spark, name):
-    nodes = plan_nodes(JOBS[name](spark, data_dir("sf0.001")))
-    classes = [n["class"].rsplit(".", 1)[-1] for n in nodes]
-    assert not [c for c in classes if c in FORBIDDEN]
-    global_windows = [n for n in nodes if n["class"].endswith("WindowExec") and not n.get("partitionSpec")]
-    if global_windows:
-        assert name in CALENDAR_WINDOW_JOBS
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_output_columns(spark, name):
+def test_job_plan_and_output_columns(spark, name):
     from shopworks.jobs.outputs import OUTPUT_COLUMNS
 
     df = JOBS[name](spark, data_dir("sf0.001"))
     got = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
     assert got == OUTPUT_COLUMNS[name]
+    nodes = plan_nodes(df)
+    classes = [n["class"].rsplit(".", 1)[-1] for n in nodes]
+    assert not [c for c in classes if c in FORBIDDEN]
+    global_windows = [n for n in nodes if n["class"].endswith("WindowExec") and not n.get("partitionSpec")]
+    if global_windows:
+        assert name in CALENDAR_WINDOW_JOBS
