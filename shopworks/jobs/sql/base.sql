@@ -1,5 +1,5 @@
 -- Staging models and marts over the raw tables, shared by the reference queries.
-WITH stg_customers AS (
+WITH RECURSIVE stg_customers AS (
     SELECT id AS customer_id, name AS customer_name FROM raw_customers
 ), stg_locations AS (
     SELECT id AS location_id, name AS location_name, tax_rate,
@@ -91,6 +91,56 @@ WITH stg_customers AS (
       AND (subtotal_text IS NULL OR regexp_matches(subtotal_text, '^-?\d+$'))
       AND (tax_paid_text IS NULL OR regexp_matches(tax_paid_text, '^-?\d+$'))
       AND (order_total_text IS NULL OR regexp_matches(order_total_text, '^-?\d+$'))
+), profile_keys AS (
+    SELECT customer_id, customer_name, customer_email, customer_country_code, customer_signup_at,
+           md5(coalesce(customer_id, '_dbt_utils_surrogate_key_null_') || '-' ||
+               coalesce(customer_email, '_dbt_utils_surrogate_key_null_')) AS customer_surrogate_key,
+           timezone('UTC', extracted_at) AS extracted_at
+    FROM customer_profiles
+), load_runs AS (
+    SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS k
+    FROM (SELECT DISTINCT extracted_at FROM profile_keys)
+), load_fold(k, mark, nonempty) AS (
+    -- Table state after run k: its latest sign-up date and whether it has rows.
+    SELECT 0::BIGINT, NULL::DATE, false
+    UNION ALL
+    SELECT f.k + 1,
+           CASE WHEN NOT f.nonempty THEN r.res
+                WHEN r.res IS NULL OR f.mark IS NULL THEN f.mark
+                ELSE greatest(f.mark, r.res) END,
+           true
+    FROM load_fold f,
+         LATERAL (
+            SELECT max(mn) AS res FROM (
+                SELECT p.customer_surrogate_key, min(p.customer_signup_at) AS mn
+                FROM profile_keys p JOIN load_runs ON load_runs.extracted_at = p.extracted_at
+                WHERE load_runs.k = f.k + 1 AND (NOT f.nonempty OR p.customer_signup_at > f.mark)
+                GROUP BY 1)
+         ) r
+    WHERE f.k < (SELECT max(k) FROM load_runs)
+), load_changes AS (
+    -- Rows each run keeps: newer than the table before it, earliest per key.
+    SELECT customer_id, customer_name, customer_email, customer_country_code, customer_signup_at,
+           customer_surrogate_key, extracted_at
+    FROM (
+        SELECT p.*, row_number() OVER (
+                   PARTITION BY p.extracted_at, p.customer_surrogate_key
+                   ORDER BY p.customer_signup_at ASC NULLS LAST, p.customer_id ASC NULLS LAST,
+                            p.customer_name ASC NULLS LAST, p.customer_email ASC NULLS LAST,
+                            p.customer_country_code ASC NULLS LAST, p.customer_signup_at ASC NULLS LAST) AS rn
+        FROM profile_keys p
+        JOIN load_runs r ON r.extracted_at = p.extracted_at
+        JOIN load_fold f ON f.k = r.k - 1
+        WHERE NOT f.nonempty OR p.customer_signup_at > f.mark
+    ) WHERE rn = 1
+), load_history AS (
+    SELECT customer_id, customer_name, customer_email, customer_country_code, customer_signup_at,
+           customer_surrogate_key, extracted_at AS valid_from,
+           lead(extracted_at) OVER (PARTITION BY customer_surrogate_key ORDER BY extracted_at) AS valid_to
+    FROM (
+        SELECT *, lag(customer_signup_at) OVER w AS prev, row_number() OVER w AS n
+        FROM load_changes WINDOW w AS (PARTITION BY customer_surrogate_key ORDER BY extracted_at)
+    ) WHERE n = 1 OR prev IS DISTINCT FROM customer_signup_at
 ), spine AS (
     SELECT CAST(range AS DATE) AS date_day
     FROM range((SELECT min(CAST(timezone('UTC', ordered_at) AS DATE)) FROM raw_orders),
