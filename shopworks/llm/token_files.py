@@ -50,7 +50,7 @@ def _open(path: str, mode: str):
 class TokenFileWriter:
     """Appends documents to one token file."""
 
-    def __init__(self, path: str, level: int = 3):
+    def __init__(self, path: str, level: int = 1):
         import zstandard
 
         self.file, self.frames, self.documents = _open(path, "w"), [], []
@@ -148,7 +148,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     files = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per file
     placed = manifest.withColumn("start", F.sum("tokens").over(files) - F.col("tokens"))
-    return placed.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(manifest.count(), 1), "part").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_report(spark: SparkSession, root: str) -> DataFrame:

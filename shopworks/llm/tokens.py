@@ -14,6 +14,8 @@ import re
 from array import array
 from collections.abc import Sequence
 
+import numpy as np
+
 CONTRACTION = "'(?:s|t|re|ve|m|ll|d)"
 #: Pieces of byte-level vocabularies, where blanks belong to the piece that follows.
 BYTE_PIECES = re.compile(rf"{CONTRACTION}| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
@@ -28,8 +30,8 @@ BLANK_RUN = re.compile(r"\s \s")
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    #: Cached entries per worker and level; a full cache is emptied, which costs time but no results.
-    MOST_ENTRIES = 700_000
+    #: Cached pieces and words per worker; a full cache is emptied, which costs time but no results.
+    MOST_PIECES, MOST_WORDS = 700_000, 600_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -39,23 +41,35 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True  # a text cannot smuggle in control tokens
         self.words_only = self.tokenizer.normalizer is not None  # lower case, white space dropped
         self.cut = (WORD_PIECES if self.words_only else BYTE_PIECES).findall
+        # Many pieces are encoded in one go, with a mark between them that is a token of its own.
+        self.mark = " 0 " if self.words_only else "\n"
+        self.mark_ids = self._ids([self.mark])[0]
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, pieces: list[str]) -> None:
+        mark = self.mark.strip(" ")
+        alone = [x for x in pieces if mark in x or x.isspace()]
+        self.pieces.update(zip(alone, self._ids(alone)))
+        others = [x for x in pieces if not (mark in x or x.isspace())]
+        groups = [others[i : i + 256] for i in range(0, len(others), 256)]
+        for group, ids in zip(groups, self._ids([self.mark.join(x) for x in groups])):
+            ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark_ids, "<u4"))).tolist()
+            self.pieces.update(zip(group, [ids[a:z] for a, z in zip([0, *(x + 4 for x in ends)], [*ends, len(ids)])]))
+
     def _from_pieces(self, texts: Sequence[str]) -> list[bytes]:
-        if len(self.pieces) > self.MOST_ENTRIES:
+        if len(self.pieces) > self.MOST_PIECES:
             self.pieces.clear()
         cut = list(map(self.cut, texts))
-        missing = list(set().union(*cut).difference(self.pieces))
-        self.pieces.update(zip(missing, self._ids(missing)))
+        self._learn(list(set().union(*cut).difference(self.pieces)))
         return [b"".join(map(self.pieces.__getitem__, x)) for x in cut]
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text (NULL counts as empty)."""
-        if len(self.words) > self.MOST_ENTRIES:
+        if len(self.words) > self.MOST_WORDS:
             self.words.clear()
         out, split = [b""] * len(texts), {}
         for i, text in enumerate(texts):
