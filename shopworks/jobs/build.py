@@ -13,7 +13,7 @@ from shopworks.plans.models import RetailModels
 from shopworks.plans.quality_suite import quality_report
 from shopworks.session import new_run_dir, run_concurrently
 from shopworks.plans.docs import MART_DOCS
-from shopworks.sources.sinks import materialize_table, write_partitioned
+from shopworks.sources.sinks import materialize_table, replace_table, write_partitioned
 
 STAGING_MODELS = ["stg_customers", "stg_locations", "stg_orders", "stg_order_items", "stg_products", "stg_supplies"]
 MARTS_DATABASE = "marts"
@@ -54,5 +54,5 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
     stored = {name: spark.table(f"{database}.{name}") for name in marts}
     models.update({k: stored[k] for k in ("order_items", "orders", "customers")})
 
-    quality_report(models).write.mode("overwrite").saveAsTable(f"{database}.data_test_results")
+    replace_table(quality_report(models), f"{database}.data_test_results")
     return stored["customers"].select(*CUSTOMER_MART_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopworks.jobs._common import sources
 from shopworks.plans import marts
 from shopworks.plans.models import RetailModels
+from shopworks.sources.sinks import replace_table
 
 # Orders before this time make up the customer mart "as of" the start of 2024.
 CUSTOMER_CUTOFF = "2024-01-01 00:00:00"
@@ -87,8 +88,7 @@ MARTS_DATABASE = "marts"
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Store a dimension as a table (replacing it) and read it back."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {MARTS_DATABASE}")
-    df.write.mode("overwrite").saveAsTable(f"{MARTS_DATABASE}.{name}")
-    return spark.table(f"{MARTS_DATABASE}.{name}")
+    return replace_table(df, f"{MARTS_DATABASE}.{name}")
 
 
 def mart_locations(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ def stream_order_feed(spark: SparkSession, root: str) -> DataFrame:
     """Consume the order feed as a stream; return the orders table upserted by id."""
     configure(spark)
     stream = OrderFeedStream(spark, new_run_dir(spark, "order_feed_stream"))
-    stream.start(root, file_glob="order_feed.parquet").awaitTermination()
+    query = stream.start(f"{root}/order_feed.parque[t]")  # as a pattern it can be one file or a folder of files
+    query.awaitTermination()
     return stream.orders()
 
 
@@ -21,5 +22,6 @@ def stream_stage_tweets(spark: SparkSession, root: str) -> DataFrame:
     """Consume raw posts as a stream; return the staged posts table."""
     configure(spark)
     stream = TweetStream(spark, new_run_dir(spark, "tweet_stream"))
-    stream.start(root, file_glob="raw_tweets.parquet").awaitTermination()
+    query = stream.start(f"{root}/raw_tweets.parque[t]")  # as a pattern it can be one file or a folder of files
+    query.awaitTermination()
     return stream.table()

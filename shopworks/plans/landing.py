@@ -75,7 +75,7 @@ def calendar_attributes(orders: DataFrame) -> DataFrame:
 
 def trading_status(orders: DataFrame, stores: DataFrame, hours: dict | None = None) -> DataFrame:
     """Days since the shop opened, whether it had opened, and whether the order was within hours."""
-    shops = stores.select(F.col("id").alias("store_id"), "opened_at")
+    shops = stores.groupBy(F.col("id").alias("store_id")).agg(F.min("opened_at").alias("opened_at"))  # a shop may be listed twice
     joined = orders.select("id", "store_id", "ordered_at").join(shops, "store_id", "left")
     return joined.select(
         "id",

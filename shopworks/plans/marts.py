@@ -219,7 +219,7 @@ def order_details(orders_with_subtotals: DataFrame, stg_locations: DataFrame) ->
     ``orders_with_subtotals`` is the numbered order mart built with
     ``orders_with_items(..., subtotals=True)``.
     """
-    names = stg_locations.select("location_id", "location_name")
+    names = stg_locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"))  # a shop may be listed twice
     joined = orders_with_subtotals.join(names, "location_id", "left")
     return joined.select(
         "order_id",

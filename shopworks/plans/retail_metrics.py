@@ -257,7 +257,7 @@ def order_metrics(orders_mart: DataFrame, customers: DataFrame) -> DataFrame:
 
 def store_daily_sales(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Orders, totals, tax and distinct customers by shop name and day, in one aggregation."""
-    names = locations.select("location_id", "location_name")
+    names = locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"))  # a shop may be listed twice
     joined = orders.join(names, "location_id", "left")
     return joined.groupBy("location_name", _day()).agg(
         F.count(F.lit(1)).alias("orders"),

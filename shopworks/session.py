@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     local runs a default can be named with ``use_default_shared_dir``.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
+    if not path and spark.sparkContext.master.startswith("local"):
         path = _default_shared_dir
     if not path:
         raise RuntimeError(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopworks.sources.conform import REASON, conform_columns, normalize_product_type
 from shopworks.sources.schemas import SOURCE_SCHEMAS
+from shopworks.sources.sinks import replace_table
 
 # Bucket column of each source stored bucketed; both join on the order id.
 BUCKETED = {"orders": "id", "items": "order_id"}
@@ -34,16 +35,11 @@ def land_source(
     valid = checked.where(F.col(REASON).isNull()).drop(REASON)
     if name in BUCKETED:
         key = BUCKETED[name]
-        (
-            valid.repartition(buckets, key)
-            .write.mode("overwrite")
-            .bucketBy(buckets, key)
-            .sortBy(key)
-            .saveAsTable(typed)
-        )
+        dealt = valid.repartition(buckets, key)
+        replace_table(dealt, typed, dealt.write.bucketBy(buckets, key).sortBy(key))
     else:
-        valid.write.mode("overwrite").saveAsTable(typed)
-    checked.where(F.col(REASON).isNotNull()).write.mode("overwrite").saveAsTable(quarantine)
+        replace_table(valid, typed)
+    replace_table(checked.where(F.col(REASON).isNotNull()), quarantine)
     return typed, quarantine
 
 

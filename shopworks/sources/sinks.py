@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from shopworks.session import new_run_dir
+
 # Spark writer modes for the three bulk-load modes.
 LOAD_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
@@ -34,6 +36,17 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def replace_table(df: DataFrame, name: str, writer: DataFrameWriter | None = None) -> DataFrame:
+    """Store rows as a table in a fresh folder below the shared one and point the table at it.
+
+    The folder of an earlier build is neither reused nor removed: a new session whose catalog does not
+    know the table can rebuild it, and results still held from the earlier build can be read.
+    """
+    spark = df.sparkSession
+    (writer or df.write).mode("overwrite").option("path", new_run_dir(spark, name)).saveAsTable(name)
+    return spark.table(name)
+
+
 def load_table(df: DataFrame, name: str, if_exists: str = "replace") -> bool:
     """Bulk-load rows into a table in ``fail``, ``replace`` or ``append`` mode.
 
@@ -45,7 +58,11 @@ def load_table(df: DataFrame, name: str, if_exists: str = "replace") -> bool:
         raise ValueError(f"if_exists must be one of {sorted(LOAD_MODES)}")
     if df.isEmpty():
         return False
-    df.write.mode(LOAD_MODES[if_exists]).saveAsTable(name)
+    exists = df.sparkSession.catalog.tableExists(name)
+    if if_exists == "replace" or not exists:
+        replace_table(df, name)
+    else:
+        df.write.mode(LOAD_MODES[if_exists]).saveAsTable(name)
     return True
 
 
@@ -57,7 +74,7 @@ def materialize_table(
 ) -> DataFrame:
     """Rebuild a model as a stored table (replacing it) with table and column descriptions."""
     spark = df.sparkSession
-    df.write.mode("overwrite").saveAsTable(name)
+    replace_table(df, name)
     if description:
         spark.sql(f"COMMENT ON TABLE {_quote(name)} IS {_sql_text(description)}")
     for column, text in (column_descriptions or {}).items():
@@ -88,8 +105,7 @@ def export_query(
     """
     spark = df.sparkSession
     if export_as == "table":
-        df.write.mode("overwrite").saveAsTable(name)
-        published = spark.table(name)
+        published = replace_table(df, name)
     elif export_as == "view":
         df.createOrReplaceTempView(name)
         published = spark.table(name)
