@@ -102,6 +102,11 @@ def text_encoder(path: str) -> TextEncoder:
     return _encoders[path]
 
 
+def drop_encoders() -> None:
+    """Free the caches of this Python worker, which Spark reuses for stages that encode nothing."""
+    _encoders.clear()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopworks.llm.tables import read_table
+from shopworks.llm.tokens import drop_encoders
 
 #: Labelled texts that the model is fitted on at most, taken in order of a hash of their id.
 MOST_EXAMPLES = 16_000
@@ -41,7 +42,7 @@ def term_bucket(word: str) -> int:
 
 class _Buckets(dict):
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = bucket = term_bucket(word)
         return bucket
@@ -103,7 +104,7 @@ class _Columns(dict):
         self.places = {int(b): i for i, b in enumerate(buckets)}
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = column = self.places.get(term_bucket(word), len(self.places))
         return column
@@ -140,6 +141,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     import pyarrow as pa
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_encoders()
         columns = _Columns(model.buckets)
         for batch in batches:
             scores = pa.array(model.score(batch.column("text").to_pylist(), columns), pa.float64())
