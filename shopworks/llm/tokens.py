@@ -32,6 +32,8 @@ class TextEncoder:
 
     #: Cached pieces and words per worker; a full cache is emptied, which costs time but no results.
     MOST_PIECES, MOST_WORDS = 700_000, 600_000
+    #: Characters that are split into words at a time.
+    MOST_CHARACTERS = 1 << 20
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -68,7 +70,16 @@ class TextEncoder:
         return [b"".join(map(self.pieces.__getitem__, x)) for x in cut]
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text (NULL counts as empty)."""
+        """Ids of each text (NULL counts as empty), a few at a time, as their words take many times their size."""
+        out, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size > self.MOST_CHARACTERS or end == len(texts):
+                out += self._encode(texts[start:end])
+                start, size = end, 0
+        return out
+
+    def _encode(self, texts: Sequence[str | None]) -> list[bytes]:
         if len(self.words) > self.MOST_WORDS:
             self.words.clear()
         out, split = [b""] * len(texts), {}
