@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopworks.llm.tables import read_table
+from shopworks.llm.tables import in_small_batches, read_table
 from shopworks.llm.tokens import text_encoder, tokenizer_path
 from shopworks.session import materialize
 
@@ -141,7 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"])
 
     # Text ids keep all digits of a 64-bit number where pandas would turn a column with NULLs to floats.
-    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES)
+    return in_small_batches(docs).select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES)
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopworks.llm.tables import read_table
+from shopworks.llm.tables import in_small_batches, read_table
 from shopworks.llm.tokens import text_encoder, tokenizer_path
 from shopworks.session import new_run_dir
 
@@ -128,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     spark = docs.sparkSession
     spark.createDataFrame([], "path string").write.parquet(f"{folder}/created")  # makes the folder
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered = ordered.select(F.col("doc_id").cast("string"), "text")  # pandas would make a column with NULLs floats
     ordered.mapInPandas(write, "part int, path string, documents long, tokens long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopworks.llm.tables import read_table
+from shopworks.llm.tables import in_small_batches, read_table
 from shopworks.llm.tokens import drop_encoders
 
 #: Labelled texts that the model is fitted on at most, taken in order of a hash of their id.
@@ -129,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
 
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~is_held_out())
     examples = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES)
-    texts = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")  # at most MOST_EXAMPLES rows
+    texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(examples), "doc_id")  # at most MOST_EXAMPLES rows
     found = texts.mapInPandas(buckets, "doc_id long, toxic int, words binary").repartition(1).mapInPandas(fit, "bias double, buckets binary, weights binary, factors binary").first()
     if found is None:
         return FactorizationMachine.fit([], np.zeros(0))
@@ -147,7 +147,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
             scores = pa.array(model.score(batch.column("text").to_pylist(), columns), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("row"), scores], ["row", "score"])
 
-    rows = docs.select(F.struct(*[x for x in docs.columns]).alias("row"), "text")
+    rows = in_small_batches(docs).select(F.struct(*[x for x in docs.columns]).alias("row"), "text")
     schema = rows.select("row").schema.add("score", "double")
     return rows.mapInArrow(score, schema)
 
