@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from shopworks.jobs._common import sources
 from shopworks.operators.history import VALID_FROM, VALID_TO, snapshot_as_of as _as_of, snapshot_check as _check
 from shopworks.operators.ranking import first_per_key
 from shopworks.plans import customer_loads as C
-from shopworks.session import new_run_dir
+from shopworks.session import new_run_dir, shared_dir
 from shopworks.sources.schemas import PROFILE_SCHEMA
 from shopworks.sources.sinks import write_partitioned
 
@@ -36,15 +38,18 @@ def _load_all(spark: SparkSession, root: str, state_dir: str | None = None) -> D
 def merge_customer_loads(spark: SparkSession, root: str) -> DataFrame:
     """Run the customer merge once per weekly extract and return the final table.
 
-    Every run is committed to the change log; the final table is then written
-    partitioned by sign-up day and sorted by key.  The returned DataFrame is
-    the same table resolved from the committed change log.
+    The change log is kept in one folder per source location, so a later call
+    loads only what the earlier ones did not commit.  The final table is
+    written to a fresh folder, partitioned by sign-up day and sorted by key.
     """
-    state = new_run_dir(spark, "customer_loads")
-    changes = _load_all(spark, root, state)
-    final = C.table_from_changes(changes)
-    write_partitioned(final, f"{state}/customers", C.SIGNUP, [C.KEY])
-    return final
+    location = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    changes = _load_all(spark, root, f"{shared_dir(spark)}/customer_loads/{location}")
+    if changes is None:  # no extracts
+        return spark.createDataFrame([], C.CHANGES).select(*C.CUSTOMER_COLUMNS)
+    table = C.table_from_changes(changes)
+    path = new_run_dir(spark, "customers")
+    write_partitioned(table, path, C.SIGNUP, [C.KEY])
+    return spark.read.schema(table.schema).parquet(path).select(*C.CUSTOMER_COLUMNS)
 
 
 def int_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,8 @@ run by run from weekly loyalty extracts.  One run:
 4. upserts the kept rows by key; nothing is deleted.
 
 ``int_customers`` performs one run on DataFrames.  ``CustomerLoads`` replays
-many extracts at once and commits every run as its own partition of a change
-log, so a stopped job resumes at the first uncommitted extract and a replayed
-run overwrites only its own partition.  The table after any run is the latest
+many extracts at once into a change log whose manifest names every committed
+run, so a stopped job resumes at the first uncommitted extract.  The table after any run is the latest
 change per key, and the type-2 history of the table is built from the same
 log.
 
@@ -22,12 +21,14 @@ among run k's kept rows), because a kept row is always newer than every row
 it replaces.  The per-run thresholds are therefore a fold over one value per
 extract.  They are found by a fixpoint: guess the thresholds, compute every
 run's result in one Spark job, redo the fold on those few values, and repeat
-until the guess holds (each round fixes at least the first wrong run; one
-round is typical).
+from the first wrong run until the guess holds (one round is typical).
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,12 @@ CUSTOMER_COLUMNS = [
     SIGNUP,
     KEY,
 ]
+# Rows of the change log as stored, and entries of its manifest.
+CHANGES = (
+    "customer_id string, customer_name string, customer_email string, customer_country_code string, "
+    f"{SIGNUP} date, {KEY} string, {RUN_TIME} timestamp, commit string, {RUN_ID} string"
+)
+MANIFEST = f"{RUN_TIME} timestamp, number long, commit string, latest date, content string"
 
 
 def with_customer_key(df: DataFrame) -> DataFrame:
@@ -81,35 +88,44 @@ def _run_id(col: str = RUN_TIME):
 class CustomerLoads:
     """Replay weekly extracts into a change log under ``state_dir``.
 
-    Layout: ``state_dir/changes`` holds the kept rows of every committed run,
-    partitioned by ``run_id`` (the extract time).  Committing a batch of runs
-    overwrites only those runs' partitions, so replaying is harmless.
+    Each call of ``run`` writes the kept rows of all pending extracts to a new
+    folder ``changes/commit=<id>``, partitioned by ``run_id`` (the extract
+    time), and then adds one entry per extract to ``manifest``, in a single
+    file.  Only rows that the manifest names belong to the log, so a load that
+    stops midway leaves the table as it was.  The next load resumes at the
+    first extract that has no entry, or whose rows are no longer those that
+    were loaded, and repeats all later ones, which must still be at hand.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.changes_path = f"{state_dir.rstrip('/')}/changes"
+        self.manifest_path = f"{state_dir.rstrip('/')}/manifest"
 
     # -- committed state -------------------------------------------------------------------
-    def committed(self) -> DataFrame | None:
+    def entries(self) -> dict:
+        """The manifest's newest entry of each extract, by extract time (one row per extract)."""
         try:
-            return self.spark.read.parquet(self.changes_path)
-        except Exception as err:  # no run committed yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
+            rows = self.spark.read.schema(MANIFEST).parquet(self.manifest_path).collect()
+        except AnalysisException as err:  # no run committed yet
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return {}
             raise
+        return {row[RUN_TIME]: row for row in sorted(rows, key=lambda row: (row["number"], row["commit"]))}
 
-    def _committed_marks(self):
-        done = self.committed()
-        if done is None:
-            return None, None, False
-        row = done.agg(F.max(RUN_TIME).alias("t"), F.max(SIGNUP).alias("m"), F.count(F.lit(1)).alias("n")).first()
-        return row["t"], row["m"], row["n"] > 0
+    def committed(self) -> DataFrame | None:
+        """The change log: kept rows of every committed extract; None before the first."""
+        entries = self.entries()
+        if not entries:
+            return None
+        named = self.spark.createDataFrame([(t, row["commit"]) for t, row in entries.items()], f"{RUN_TIME} timestamp, commit string")
+        changes = self.spark.read.schema(CHANGES).parquet(self.changes_path)
+        return changes.join(F.broadcast(named), [RUN_TIME, "commit"]).select(*CUSTOMER_COLUMNS, RUN_TIME, RUN_ID)
 
     # -- planning ----------------------------------------------------------------------------
     @staticmethod
     def _fold(runs, results, start_mark, start_nonempty):
-        """Thresholds per run from per-run results: (keep_all, threshold) for each run."""
+        """Thresholds per run from per-run results: (run, keep_all, threshold) for each run."""
         plan, mark, nonempty = [], start_mark, start_nonempty
         for run in runs:
             keep_all = not nonempty
@@ -121,60 +137,63 @@ class CustomerLoads:
                 mark = max(mark, r)
         return plan
 
-    def _plan_frame(self, plan):
-        rows = [(run, keep_all, mark) for run, keep_all, mark in plan]
-        return self.spark.createDataFrame(rows, f"{RUN_TIME} timestamp, _keep_all boolean, _mark date")
-
     def _kept(self, hashed: DataFrame, plan) -> DataFrame:
         # The plan has one row per extract (bounded by the number of loads, not by data size).
-        thresholds = F.broadcast(self._plan_frame(plan))
-        joined = hashed.join(thresholds, RUN_TIME, "inner")
+        frame = self.spark.createDataFrame(plan, f"{RUN_TIME} timestamp, _keep_all boolean, _mark date")
+        joined = hashed.where(F.col(RUN_TIME) >= F.lit(plan[0][0])).join(F.broadcast(frame), RUN_TIME, "inner")
         passed = joined.where(F.col("_keep_all") | (F.col(SIGNUP) > F.col("_mark"))).drop("_keep_all", "_mark")
         return earliest_per_key(passed, (RUN_TIME, KEY))
 
-    def plan_runs(self, hashed: DataFrame, start_mark, start_nonempty: bool, max_rounds: int = 1000):
-        """Find each pending run's threshold (see the module notes); an empty list when nothing is pending.
+    def plan_runs(self, hashed: DataFrame, latest: dict, start_mark, start_nonempty: bool):
+        """Threshold and result of each pending run (see the module notes).
 
-        One row per pending extract reaches the driver: its time and latest
-        sign-up date, the first guess of its result.
+        ``latest`` holds each run's latest sign-up date, the first guess of its
+        result.  A pass computes the runs from the first one whose threshold
+        changed; that one is then settled, so the passes come to an end.
         """
-        per_run = hashed.groupBy(RUN_TIME).agg(F.max(SIGNUP).alias("mx")).collect()
-        runs = sorted(r[RUN_TIME] for r in per_run)
-        if not runs:
-            return []
-        guess_results = {r[RUN_TIME]: r["mx"] for r in per_run}
-        plan = self._fold(runs, guess_results, start_mark, start_nonempty)
-        for _ in range(max_rounds):
-            kept = self._kept(hashed, plan)
-            results = {r[RUN_TIME]: r["r"] for r in kept.groupBy(RUN_TIME).agg(F.max(SIGNUP).alias("r")).collect()}
+        runs, results = sorted(latest), dict(latest)
+        plan = self._fold(runs, results, start_mark, start_nonempty)
+        first = 0
+        while first < len(runs):
+            kept = self._kept(hashed, plan[first:]).groupBy(RUN_TIME).agg(F.max(SIGNUP).alias("r")).collect()
+            results.update(dict.fromkeys(runs[first:]) | {row[RUN_TIME]: row["r"] for row in kept})
             new_plan = self._fold(runs, results, start_mark, start_nonempty)
-            if new_plan == plan:
-                return plan
+            first = next((i for i, (old, new) in enumerate(zip(plan, new_plan)) if old != new), len(runs))
             plan = new_plan
-        raise RuntimeError("customer load thresholds did not converge")
+        return plan, results
 
     # -- running -----------------------------------------------------------------------------
-    def run(self, extracts: DataFrame) -> DataFrame:
-        """Commit every extract newer than the last committed run; return the change log."""
-        last_run, mark, nonempty = self._committed_marks()
-        hashed = with_customer_key(extracts).select(*CUSTOMER_COLUMNS, RUN_TIME)
-        if last_run is not None:
-            hashed = hashed.where(F.col(RUN_TIME) > F.lit(last_run))
-        plan = self.plan_runs(hashed, mark, nonempty)
-        if plan:
-            changes = self._kept(hashed, plan).withColumn(RUN_ID, _run_id())
-            # Range-partition on (run, key): the backlog run can be far larger than
-            # the weekly ones, and this spreads it over several writers.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (
-                changes.repartitionByRange(n, RUN_ID, KEY)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(RUN_ID)
-                .parquet(self.changes_path)
-            )
+    def run(self, extracts: DataFrame) -> DataFrame | None:
+        """Commit every extract from the first uncommitted one on; return the change log."""
+        hashed = with_customer_key(extracts).select(*CUSTOMER_COLUMNS, RUN_TIME).where(F.col(RUN_TIME).isNotNull())
+        content = F.sum(F.xxhash64(*CUSTOMER_COLUMNS).cast("decimal(20,0)")).cast("string")
+        found = hashed.groupBy(RUN_TIME).agg(
+            F.max(SIGNUP).alias("latest"), F.concat_ws(":", F.count(F.lit(1)), content).alias("content")
+        )
+        found = {row[RUN_TIME]: row for row in found.collect()}  # one row per extract
+        entries = self.entries()
+        changed = [t for t, row in found.items() if t not in entries or entries[t]["content"] != row["content"]]
+        if not changed:
+            return self.committed()
+        start = min(changed)
+        before = [row["latest"] for t, row in entries.items() if t < start]
+        mark = max((x for x in before if x is not None), default=None)
+        pending = {t: row["latest"] for t, row in found.items() if t >= start}
+        plan, results = self.plan_runs(hashed, pending, mark, bool(before))
+        commit = f"c-{uuid.uuid4().hex}"
+        # Range-partition on (run, key): the backlog run can be far larger than
+        # the weekly ones, and this spreads it over several writers.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        changes = self._kept(hashed, plan).withColumn(RUN_ID, _run_id())
+        changes.repartitionByRange(n, RUN_ID, KEY).write.partitionBy(RUN_ID).parquet(f"{self.changes_path}/commit={commit}")
+        number = 1 + max((row["number"] for row in entries.values()), default=0)
+        self._record([(t, number, commit, results[t], found[t]["content"]) for t in sorted(pending)])
         return self.committed()
 
+    def _record(self, entries: list[tuple]) -> None:
+        """Add entries to the manifest; from then on their rows count."""
+        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
 
 def table_from_changes(changes: DataFrame, as_of=None) -> DataFrame:
     """The customer table after the last run (or the last run at or before ``as_of``)."""

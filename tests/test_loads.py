@@ -170,3 +170,46 @@ def test_persisted_history_follows_the_loads(spark):
     final = history.update(loads.run(profiles))
     full = C.history_of_changes(loads.committed())
     assert rows(final) == rows(full.select(*final.columns))
+
+
+def _full_table(spark, profiles):
+    loads = C.CustomerLoads(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return sorted(map(str, C.table_from_changes(loads.run(profiles)).collect()))
+
+
+def test_load_stopped_before_its_manifest_entry_is_repeated(spark, monkeypatch):
+    profiles = _profiles_with_traps(spark)
+    times = sorted(row[0] for row in profiles.select(C.RUN_TIME).distinct().collect())
+    loads = C.CustomerLoads(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    loads.run(profiles.where(F.col(C.RUN_TIME) <= F.lit(times[1])))
+
+    def stop(entries):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "_record", stop)
+        with pytest.raises(RuntimeError):
+            loads.run(profiles)
+    assert sorted(loads.entries()) == times[:2]
+    assert sorted(map(str, C.table_from_changes(loads.run(profiles)).collect())) == _full_table(spark, profiles)
+
+
+def test_lost_earlier_extract_is_loaded_again(spark):
+    profiles = _profiles_with_traps(spark)
+    whole = C.CustomerLoads(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = whole.run(profiles).agg(F.min(C.RUN_TIME)).first()[0]
+    # The same state without the first extract's rows and manifest entry.
+    broken = C.CustomerLoads(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    stored = spark.read.schema(C.CHANGES).parquet(whole.changes_path).where(F.col(C.RUN_TIME) > F.lit(first))
+    stored.write.partitionBy("commit", C.RUN_ID).parquet(broken.changes_path)
+    broken._record([tuple(row) for time, row in whole.entries().items() if time > first])
+    assert sorted(map(str, C.table_from_changes(broken.run(profiles)).collect())) == _full_table(spark, profiles)
+
+
+def test_load_without_new_extracts_writes_nothing(spark):
+    profiles = _profiles_with_traps(spark)
+    loads = C.CustomerLoads(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    loads.run(profiles)
+    before = loads.entries()
+    loads.run(profiles)
+    assert loads.entries() == before
