@@ -147,8 +147,10 @@ def land_sources(spark: SparkSession, root: str, database: str = LANDING_DATABAS
 
     # The seven sources land independently; submit them together.
     frames = run_concurrently({name: (lambda n=name: land(n)) for name in SOURCE_SCHEMAS})
-    return reduce(DataFrame.unionByName, frames.values()).groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows_read"),
+    # One row without an outcome per source, so that an empty source is reported too.
+    named = spark.createDataFrame([(name, None) for name in SOURCE_SCHEMAS], "source string, ok boolean")
+    return reduce(DataFrame.unionByName, frames.values(), named).groupBy("source").agg(
+        F.count("ok").alias("rows_read"),
         F.count_if(F.col("ok")).alias("rows_loaded"),
         F.count_if(~F.col("ok")).alias("rows_rejected"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopworks.jobs import io, metrics, models, streams
 from shopworks.plans import landing
+from shopworks.sources.schemas import SOURCE_SCHEMAS
 
 ROOT = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
@@ -38,3 +39,11 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     parts = streams.stream_order_feed(spark, str(tmp_path))
     assert whole.count() == parts.count() > 0
     assert whole.agg(F.sum("order_total")).first() == parts.agg(F.sum("order_total")).first()
+
+
+def test_empty_source_is_reported(spark, tmp_path):
+    for name in SOURCE_SCHEMAS:
+        stored = spark.read.parquet(f"{ROOT}/raw_{name}.parquet")
+        stored.limit(0 if name == "tweets" else 3).write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    counts = {row["source"]: row["rows_read"] for row in io.land_sources(spark, str(tmp_path), "landing_empty").collect()}
+    assert counts == {name: 0 if name == "tweets" else 3 for name in SOURCE_SCHEMAS}
