@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
-from shopworks.session import configure
+from shopworks.session import configure, shared_dir
 from shopworks.sources.read import Sources
 
 
@@ -12,3 +14,13 @@ def sources(spark: SparkSession, root: str) -> Sources:
     """Typed handles on the raw tables under ``root``, with the session configured."""
     configure(spark)
     return Sources(spark, root)
+
+
+def location_key(root: str) -> str:
+    """A short name for a source location, for state that a job keeps between calls."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
+def state_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder below the shared one in which a job keeps its state for a source location."""
+    return f"{shared_dir(spark)}/{job}/{location_key(root)}"

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopworks.jobs._common import sources
+from shopworks.jobs._common import location_key, sources
 from shopworks.jobs.quality import model_frames
 from shopworks.operators.metrics import time_bounds, time_spine
 from shopworks.plans.customer_loads import KEY, SIGNUP
-from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers
+from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers, mart_orders
 from shopworks.plans.models import RetailModels
 from shopworks.plans.quality_suite import quality_report
-from shopworks.session import new_run_dir, run_concurrently
+from shopworks.plans.refresh import SEQUENCE, apply_deliveries, changed_customers, refresh_customers, refresh_orders
+from shopworks.plans.staging import stg_orders
 from shopworks.plans.docs import MART_DOCS
+from shopworks.session import materialize, new_run_dir, run_concurrently
+from shopworks.sources.feed import split_order_feed
 from shopworks.sources.sinks import materialize_table, replace_table, write_partitioned
 
 STAGING_MODELS = ["stg_customers", "stg_locations", "stg_orders", "stg_order_items", "stg_products", "stg_supplies"]
@@ -35,9 +39,10 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
     run = new_run_dir(spark, "build")
     int_customers = models["int_customers"]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    # The order mart and the tests read the stored items.
+    items = materialize_table(m.order_items, f"{database}.order_items", *MART_DOCS["order_items"])
     marts = {
-        "order_items": m.order_items,
-        "orders": m.orders,
+        "orders": mart_orders(m.stg_orders, items),
         "customers": mart_customers(int_customers, m.stg_orders),
         "locations": m.locations,
         "products": m.products,
@@ -52,7 +57,44 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
     writes["int_customers"] = lambda: write_partitioned(int_customers, f"{run}/int_customers", SIGNUP, [KEY])
     run_concurrently(writes)
     stored = {name: spark.table(f"{database}.{name}") for name in marts}
-    models.update({k: stored[k] for k in ("order_items", "orders", "customers")})
+    models.update(order_items=items, orders=stored["orders"], customers=stored["customers"])
+    models["int_customers"] = spark.read.schema(int_customers.schema).parquet(f"{run}/int_customers")
 
     replace_table(quality_report(models), f"{database}.data_test_results")
     return stored["customers"].select(*CUSTOMER_MART_COLUMNS)
+
+
+def refresh_marts(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Apply the order feed to the landed orders and bring the stored order and customer marts up to date.
+
+    The marts are built once in ``database`` (by default one for each source location).  Then the valid deliveries replace or add their
+    orders, invalid ones are quarantined, and the customers concerned are computed again.  Each table is
+    written to a fresh folder before it takes the place of the old one, and the orders, which record what
+    was applied, come last: a refresh that stops midway is repeated in full, and repeating a finished one
+    changes nothing.  Returns the customer mart.
+    """
+    src = sources(spark, root)
+    m = RetailModels(src)
+    database = database or f"marts_{location_key(root)}"
+    names = {name: f"{database}.{name}" for name in ("orders", "customers", "landed_orders", "rejected_deliveries")}
+    if not spark.catalog.tableExists(names["landed_orders"]):
+        build_marts(spark, root, database)
+        replace_table(src.orders.withColumn(SEQUENCE, F.lit(None).cast("bigint")), names["landed_orders"])
+
+    before = spark.table(names["landed_orders"])
+    valid, rejected = split_order_feed(src.feed())
+    replace_table(rejected, names["rejected_deliveries"])
+    after = materialize(apply_deliveries(before, valid), "landed-orders")
+    changed = materialize(changed_customers(before, after), "changed-customers")
+    orders = stg_orders(after)
+    refreshed = run_concurrently({
+        "orders": lambda: materialize(
+            refresh_orders(spark.table(names["orders"]), orders, m.stg_order_items, m.stg_products, m.stg_supplies, changed),
+            "orders",
+        ),
+        "customers": lambda: materialize(refresh_customers(spark.table(names["customers"]), orders, changed), "customers"),
+    })
+    for name, rows in refreshed.items():
+        materialize_table(rows, names[name], *MART_DOCS[name])
+    replace_table(after, names["landed_orders"])
+    return spark.table(names["customers"]).select(*CUSTOMER_MART_COLUMNS)

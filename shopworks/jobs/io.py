@@ -116,31 +116,30 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_order_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the feed, quarantine invalid deliveries and append the valid ones to a copy of the orders table."""
-    src = sources(spark, root)
+    """Parse the feed, quarantine invalid deliveries and append the valid ones to the landed orders of this run."""
     out = new_run_dir(spark, "order_feed_append")
-    orders_path = f"{out}/orders"
-    src.orders.write.parquet(orders_path)
-    return feed_io.append_order_feed(src.feed(), orders_path, f"{out}/quarantine")
+    return feed_io.append_order_feed(sources(spark, root).feed(), f"{out}/orders", f"{out}/quarantine")
 
 
-# Database of the landed typed tables, and bucket count of the order-keyed tables.
+# Database of the landed typed tables.
 LANDING_DATABASE = "landing"
-LANDING_BUCKETS = 16
 
 
 def land_sources(spark: SparkSession, root: str, database: str = LANDING_DATABASE,
-                 buckets: int = LANDING_BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Land the seven raw sources: enforce schemas, store typed and quarantine tables, report counts.
 
     Orders and items are stored bucketed by order id, so the marts built from
-    the landed tables join them without a shuffle.
+    the landed tables join them without a shuffle.  The number of ``buckets``
+    defaults to the session's shuffle partitions, which a cluster sizes for
+    its data.
     """
     src = sources(spark, root)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     def land(name: str) -> DataFrame:
-        typed, rejected = land_source(getattr(src, name), name, database, buckets)
+        typed, rejected = land_source(src.stored(name), name, database, buckets)
         return spark.table(typed).select(F.lit(name).alias("source"), F.lit(True).alias("ok")).unionByName(
             spark.table(rejected).select(F.lit(name).alias("source"), F.lit(False).alias("ok"))
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.jobs._common import sources
-from shopworks.plans import landing
+from shopworks.plans import baskets, landing
 
 
 def price_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +29,14 @@ def trading_status(spark: SparkSession, root: str) -> DataFrame:
     """Each order with days since its shop opened, whether it had opened, and whether it was within hours."""
     src = sources(spark, root)
     return landing.trading_status(src.orders, src.stores)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that contain both of two products, for menu and combo planning."""
+    return baskets.products_bought_together(sources(spark, root).items)
+
+
+def post_product_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that name each product, and those of them by customers who had bought it."""
+    src = sources(spark, root)
+    return baskets.post_product_mentions(src.tweets, src.products, src.orders, src.items)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopworks.jobs._common import sources
+from shopworks.jobs._common import sources, state_dir
 from shopworks.operators.history import VALID_FROM, VALID_TO, snapshot_as_of as _as_of, snapshot_check as _check
 from shopworks.operators.ranking import first_per_key
 from shopworks.plans import customer_loads as C
-from shopworks.session import new_run_dir, shared_dir
+from shopworks.session import new_run_dir
 from shopworks.sources.schemas import PROFILE_SCHEMA
 from shopworks.sources.sinks import write_partitioned
 
@@ -30,8 +28,8 @@ def _profiles(spark: SparkSession, root: str) -> DataFrame:
     return sources(spark, root).profiles()
 
 
-def _load_all(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    loads = C.CustomerLoads(spark, state_dir or new_run_dir(spark, "customer_loads"))
+def _load_all(spark: SparkSession, root: str, state: str) -> DataFrame:
+    loads = C.CustomerLoads(spark, state)
     return loads.run(_profiles(spark, root))
 
 
@@ -42,8 +40,7 @@ def merge_customer_loads(spark: SparkSession, root: str) -> DataFrame:
     loads only what the earlier ones did not commit.  The final table is
     written to a fresh folder, partitioned by sign-up day and sorted by key.
     """
-    location = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    changes = _load_all(spark, root, f"{shared_dir(spark)}/customer_loads/{location}")
+    changes = _load_all(spark, root, state_dir(spark, "customer_loads", root))
     if changes is None:  # no extracts
         return spark.createDataFrame([], C.CHANGES).select(*C.CUSTOMER_COLUMNS)
     table = C.table_from_changes(changes)

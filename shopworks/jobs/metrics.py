@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopworks.jobs._common import sources
-from shopworks.operators.metrics import time_bounds, time_spine
+from shopworks.operators.metrics import DAY, group_spine, time_bounds, time_spine
 from shopworks.plans import retail_metrics as B
 from shopworks.plans.models import RetailModels
+from shopworks.session import materialize
 
 # The shop that ``filtered_daily_metrics`` reports on.
 FILTER_LOCATION = "Harbor Row"
@@ -178,7 +180,7 @@ def order_metrics(spark: SparkSession, root: str) -> DataFrame:
     from shopworks.sources.sinks import export_query
 
     m = _m(spark, root)
-    result = B.order_metrics(m.orders_with_items, m.customers())
+    result = B.order_metrics(m.orders_with_items, materialize(m.customers(), "customers"))
     return export_query(result, "order_data_key_metrics", export_as="table", cache=True)
 
 
@@ -229,3 +231,36 @@ def supply_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
 
     m = _m(spark, root)
     return report(m.order_items, m.stg_supplies)
+
+
+def query_metrics(
+    spark: SparkSession,
+    root: str,
+    metrics: tuple[str, ...] = ("orders", "food_orders", "revenue", "customers_with_orders"),
+    dimensions: tuple[str, ...] = ("location_name", "customer_type"),
+    grain: str | None = "month",
+    where: Column | str | None = "is_drink_order",
+) -> DataFrame:
+    """Declared metrics by chosen dimensions, time grain and filter; by default those of drink orders by
+    shop, customer type and month.  Names and columns are those of ``plans.retail_metrics.query_metrics``."""
+    m = _m(spark, root)
+    orders = materialize(
+        B.order_facts(m.orders_with_items, m.stg_locations, materialize(m.customers(), "customers")), "order-facts"
+    )
+    facts = {"orders": orders, "items": B.item_facts(m.stg_order_items, m.stg_products, orders)}
+    predicate = F.expr(where) if isinstance(where, str) else where
+    return B.query_metrics(facts, list(metrics), list(dimensions), grain, predicate)
+
+
+def running_totals_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of the trailing seven days and all-time revenue of every shop on every day."""
+    m = _m(spark, root)
+    shops = m.stg_locations.select("location_id").union(m.stg_orders.select("location_id")).distinct()
+    spine = group_spine(shops, time_bounds(m.stg_orders, "ordered_at"), DAY)
+    orders = B.running_totals(m.stg_orders, spine, F.count("*"), "orders_last_7_days", ["location_id"], days=7)
+    revenue = B.running_totals(
+        m.order_items_with_location, spine, F.sum("product_price"), "cumulative_revenue", ["location_id"]
+    )
+    return orders.join(revenue, ["location_id", DAY]).select(
+        "location_id", DAY, "orders_last_7_days", F.col("cumulative_revenue").cast(B.SUM_MONEY).alias("cumulative_revenue")
+    )

@@ -6,6 +6,26 @@ them, and the tests check every job against this list.  Money is
 """
 
 OUTPUT_COLUMNS: dict[str, str] = {
+    "post_product_mentions": "product_id string, posts bigint, posts_by_buyers bigint",
+    "products_bought_together": (
+        "product_id_a string, product_id_b string, orders_together bigint, orders_with_a bigint, orders_with_b bigint"
+    ),
+    "publish_tested_orders": (
+        "order_id string, customer_id string, ordered_at timestamp, subtotal decimal(19,2), tax_paid "
+        "decimal(19,2), order_total decimal(19,2), order_items_subtotal decimal(29,2), failed_tests string"
+    ),
+    "query_metrics": (
+        "location_name string, customer_type string, metric_time__month date, orders bigint, food_orders "
+        "bigint, revenue decimal(29,2), customers_with_orders bigint"
+    ),
+    "refresh_marts": (
+        "customer_id string, customer_name string, count_lifetime_orders bigint, first_ordered_at timestamp, "
+        "last_ordered_at timestamp, lifetime_spend_pretax decimal(29,2), lifetime_tax_paid decimal(29,2), "
+        "lifetime_spend decimal(29,2), customer_type string"
+    ),
+    "running_totals_by_location": (
+        "location_id string, metric_time__day date, orders_last_7_days bigint, cumulative_revenue decimal(29,2)"
+    ),
     "append_order_feed": (
         "feed_seq bigint, id string, customer string, ordered_at timestamp, store_id string, subtotal bigint, "
         "tax_paid bigint, order_total bigint"

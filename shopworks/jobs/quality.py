@@ -11,6 +11,9 @@ from shopworks.plans import landing
 from shopworks.plans.models import RetailModels
 from shopworks.session import materialize, run_concurrently
 from shopworks.plans.quality_suite import quality_report as _report
+from shopworks.plans.quality_suite import tested_orders
+from shopworks.plans.marts import mart_orders, orders_with_items
+from shopworks.sources.sinks import replace_table
 
 ACCEPTED_PRODUCT_TYPES = ["jaffle", "beverage"]
 FRESHNESS_AS_OF = "2025-02-01 00:00:00"
@@ -85,9 +88,32 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Failures of all 28 declared tests, one row per test.
 
     The item and order marts feed several tests each, so they are written
-    once to the shared folder instead of being rebuilt per test.
+    once to the shared folder instead of being rebuilt per test; the order
+    mart is built from the stored items.
     """
-    models = model_frames(_m(spark, root))
-    done = run_concurrently({name: (lambda n=name: materialize(models[n], n)) for name in ("order_items", "orders")})
-    models.update(done)
+    m = _m(spark, root)
+    models = model_frames(m)
+    models["order_items"] = materialize(m.order_items, "order_items")
+    models["orders"] = materialize(mart_orders(m.stg_orders, models["order_items"]), "orders")
     return _report(models)
+
+
+PUBLISHED_ORDER_COLUMNS = [
+    "order_id", "customer_id", "ordered_at", "subtotal", "tax_paid", "order_total", "order_items_subtotal",
+]
+
+
+def publish_tested_orders(spark: SparkSession, root: str, database: str = "published") -> DataFrame:
+    """Test every row of the order mart; publish those that pass as ``orders`` and quarantine the others.
+
+    Returns both tables together: the published rows have no ``failed_tests``.
+    """
+    m = _m(spark, root)
+    orders = materialize(orders_with_items(m.stg_orders, m.order_items).select(*PUBLISHED_ORDER_COLUMNS), "orders")
+    tested = materialize(tested_orders(orders, m.stg_customers), "tested-orders")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    tables = run_concurrently({
+        "orders": lambda: replace_table(tested.where("failed_tests IS NULL").drop("failed_tests"), f"{database}.orders"),
+        "rejected": lambda: replace_table(tested.where("failed_tests IS NOT NULL"), f"{database}.orders_rejected"),
+    })
+    return tables["orders"].withColumn("failed_tests", F.lit(None).cast("string")).unionByName(tables["rejected"])

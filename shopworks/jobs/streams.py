@@ -1,10 +1,15 @@
-"""Streaming jobs, run to completion over the files present (``availableNow``)."""
+"""Streaming jobs, run to completion over the files present (``availableNow``).
+
+Each job keeps its checkpoint and its table in one folder per source location, so a later call, also in a new
+session, continues after the last committed batch.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopworks.session import configure, new_run_dir
+from shopworks.jobs._common import state_dir
+from shopworks.session import configure
 from shopworks.streaming.order_feed import OrderFeedStream
 from shopworks.streaming.tweets import TweetStream
 
@@ -12,7 +17,7 @@ from shopworks.streaming.tweets import TweetStream
 def stream_order_feed(spark: SparkSession, root: str) -> DataFrame:
     """Consume the order feed as a stream; return the orders table upserted by id."""
     configure(spark)
-    stream = OrderFeedStream(spark, new_run_dir(spark, "order_feed_stream"))
+    stream = OrderFeedStream(spark, state_dir(spark, "order_feed_stream", root))
     query = stream.start(f"{root}/order_feed.parque[t]")  # as a pattern it can be one file or a folder of files
     query.awaitTermination()
     return stream.orders()
@@ -21,7 +26,7 @@ def stream_order_feed(spark: SparkSession, root: str) -> DataFrame:
 def stream_stage_tweets(spark: SparkSession, root: str) -> DataFrame:
     """Consume raw posts as a stream; return the staged posts table."""
     configure(spark)
-    stream = TweetStream(spark, new_run_dir(spark, "tweet_stream"))
+    stream = TweetStream(spark, state_dir(spark, "tweet_stream", root))
     query = stream.start(f"{root}/raw_tweets.parque[t]")  # as a pattern it can be one file or a folder of files
     query.awaitTermination()
     return stream.table()

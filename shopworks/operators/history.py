@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopworks.operators.joins import key_salt
+
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
 
 
@@ -108,7 +110,8 @@ def join_as_of(
 
     With ``hot_keys`` (a bounded list, single key only) the facts of those
     keys are spread over ``salts`` tasks by a hash of ``spread_by``, and the
-    versions of those keys are repeated once per salt.
+    versions of those keys are repeated once per salt.  Facts without a key
+    are spread over all tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if hot_keys is not None:
@@ -117,7 +120,7 @@ def join_as_of(
         hot = F.broadcast(hot_keys.select(F.col(keys[0]).alias("_hot_key")).distinct().withColumn("_is_hot", F.lit(True)))
         facts = (
             facts.join(hot, facts[keys[0]] == hot["_hot_key"], "left")
-            .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0))
+            .withColumn("_salt", key_salt(keys[0], "_is_hot", spread_by, salts))
             .drop("_hot_key", "_is_hot")
         )
         copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

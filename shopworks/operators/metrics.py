@@ -76,19 +76,30 @@ def align_metrics(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     """
     out = frames[0]
     for other in frames[1:]:
-        cond = [out[k].eqNullSafe(other[k]) for k in keys]
-        joined = out.join(other, cond, "full_outer")
-        out = joined.select(
-            *[F.coalesce(out[k], other[k]).alias(k) for k in keys],
-            *[out[c] for c in out.columns if c not in keys],
-            *[other[c] for c in other.columns if c not in keys],
+        values = [c for c in out.columns + other.columns if c not in keys]
+        # Renamed keys keep apart frames that come from one table.
+        renamed = other.select(*[F.col(c).alias(f"_other_{c}" if c in keys else c) for c in other.columns])
+        cond = [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]
+        out = out.join(renamed, cond, "full_outer").select(
+            *[F.coalesce(F.col(k), F.col(f"_other_{k}")).alias(k) for k in keys], *values
         )
     return out
 
 
-def join_to_spine(spine: DataFrame, metrics: DataFrame, time_col: str, fill: dict | None = None) -> DataFrame:
-    """Every spine period, with the metric where there is one (NULL or ``fill`` elsewhere)."""
-    out = spine.join(metrics, time_col, "left")
+def group_spine(groups: DataFrame, bounds: DataFrame, name: str) -> DataFrame:
+    """One row per row of ``groups`` and day between the one-row ``bounds`` (see ``time_bounds``)."""
+    start, end = bounds.select("start").scalar(), bounds.select("end").scalar()
+    return groups.select("*", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias(name))
+
+
+def join_to_spine(
+    spine: DataFrame, metrics: DataFrame, time_col: str, fill: dict | None = None, group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Every spine period, with the metric where there is one (NULL or ``fill`` elsewhere).
+
+    With ``group_by`` the spine has one row per group and period.
+    """
+    out = spine.join(metrics, [*group_by, time_col], "left")
     if fill:
         out = out.select(
             *[F.coalesce(F.col(c), F.lit(fill[c])).alias(c) if c in fill else F.col(c) for c in out.columns]
@@ -116,21 +127,25 @@ def offset_join(
 
 
 def running_total(
-    daily: DataFrame, spine: DataFrame, time_col: str, value_col: str, name: str
+    daily: DataFrame, spine: DataFrame, time_col: str, value_col: str, name: str, group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """All-time running sum of a daily metric on every spine day (NULL until the first value)."""
-    dense = join_to_spine(spine, daily, time_col)
-    w = Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return dense.select(time_col, F.sum(value_col).over(w).alias(name))
+    """All-time running sum of a daily metric on every spine day (NULL until the first value).
+
+    With ``group_by`` each group has its own total; ``spine`` then holds every group's days.
+    """
+    dense = join_to_spine(spine, daily, time_col, group_by=group_by)
+    w = Window.partitionBy(*group_by).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dense.select(*group_by, time_col, F.sum(value_col).over(w).alias(name))
 
 
 def trailing_total(
-    daily: DataFrame, spine: DataFrame, time_col: str, value_col: str, name: str, days: int
+    daily: DataFrame, spine: DataFrame, time_col: str, value_col: str, name: str, days: int,
+    group_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Sum over the window (day - days, day] on every spine day; NULL when it is empty."""
-    dense = join_to_spine(spine, daily, time_col)
-    w = Window.orderBy(F.unix_date(F.col(time_col))).rangeBetween(-(days - 1), 0)
-    return dense.select(time_col, F.sum(value_col).over(w).alias(name))
+    """Sum over the window (day - days, day] on every spine day, per group; NULL when it is empty."""
+    dense = join_to_spine(spine, daily, time_col, group_by=group_by)
+    w = Window.partitionBy(*group_by).orderBy(F.unix_date(F.col(time_col))).rangeBetween(-(days - 1), 0)
+    return dense.select(*group_by, time_col, F.sum(value_col).over(w).alias(name))
 
 
 def first_in_period(

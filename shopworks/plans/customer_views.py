@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from shopworks.functions.calendar import metric_time
 from shopworks.operators.history import history_from_changes, join_as_of
-from shopworks.operators.joins import top_keys
+from shopworks.operators.joins import hot_keys
 from shopworks.operators.ranking import first_per_key
 
-HOT_CUSTOMERS = 64
-
 PROFILE_COLUMNS = ["customer_id", "customer_name", "customer_email", "customer_country_code", "customer_signup_at"]
 
 
@@ -43,8 +41,8 @@ def orders_by_customer_country(orders: DataFrame, profiles: DataFrame) -> DataFr
     """
     history = profile_history(profiles).select("customer_id", "customer_country_code", "valid_from", "valid_to")
     facts = orders.select(F.col("customer").alias("customer_id"), "ordered_at", "id")
-    # The customers with the most orders (a one-column count) are spread over several tasks.
-    busiest = top_keys(facts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), "customer_id", "n", HOT_CUSTOMERS)
+    # Customers with a large share of all orders are spread over several tasks.
+    busiest = hot_keys(facts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), "customer_id", "n")
     dated = join_as_of(facts, history, "customer_id", "ordered_at", hot_keys=busiest, spread_by=["id", "ordered_at"])
     return dated.groupBy(
         metric_time(F.col("ordered_at"), "day").alias("metric_time__day"), "customer_country_code"

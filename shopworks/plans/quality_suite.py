@@ -161,3 +161,27 @@ def quality_report(models: Mapping[str, DataFrame], tests: list[DataTest] | None
         "test_name", "model", "kind", "failures",
         F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
     )
+
+
+def tested_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order mart rows with ``failed_tests``: the names of the order tests a row fails, NULL when it passes all.
+
+    Every row of a repeated order id fails ``unique``.  A comparison with a NULL passes.  Only the ids that
+    fail are joined to the orders: repeated order ids, and customer ids that no customer has.
+    """
+    repeated = orders.groupBy("order_id").agg(F.count("*").alias("_n")).where("_n > 1 AND order_id IS NOT NULL")
+    unknown = orders.select("customer_id").where("customer_id IS NOT NULL").distinct().join(
+        customers.select("customer_id"), "customer_id", "left_anti"
+    )
+    marked = orders.join(repeated.select("order_id", F.lit(True).alias("_repeated")), "order_id", "left").join(
+        unknown.withColumn("_unknown", F.lit(True)), "customer_id", "left"
+    )
+    tests = {
+        "not_null": F.col("order_id").isNull(),
+        "unique": F.col("_repeated"),
+        "relationships": F.col("_unknown"),
+        "items_subtotal": F.col("order_items_subtotal") != F.col("subtotal"),
+        "total": F.col("order_total") != F.col("subtotal") + F.col("tax_paid"),
+    }
+    failed = F.array_join(F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in tests.items()])), ", ")
+    return marked.select(*[orders[c] for c in orders.columns], F.nullif(failed, F.lit("")).alias("failed_tests"))

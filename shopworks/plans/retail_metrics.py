@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopworks.functions.calendar import metric_time
 from shopworks.functions.money import MONEY
 from shopworks.operators import metrics as K
-from shopworks.operators.joins import salted_join, top_keys
+from shopworks.operators.joins import hot_keys, salted_join
 
 DAY = K.DAY
 
@@ -226,16 +226,11 @@ def new_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.groupBy("customer_name", DAY).agg(F.sum("n").cast("bigint").alias("orders"))
 
 
-# Customers with the most orders, whose orders are spread over several tasks when joined.
-HOT_CUSTOMERS = 64
-HOT_CUSTOMER_SALTS = 32
-
-
 def order_metrics(orders_mart: DataFrame, customers: DataFrame) -> DataFrame:
     """Order total, order count, large orders and food orders per order, day and customer.
 
-    The join of orders to customers is salted for the customers with the most
-    orders (taken from the customer mart's own order counts), so a house
+    The join of orders to customers is salted for customers with a large share
+    of all orders (taken from the customer mart's own order counts), so a house
     account does not put its orders on one task.
     """
     attrs = customers.select(
@@ -244,8 +239,8 @@ def order_metrics(orders_mart: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_type",
         metric_time(F.col("first_ordered_at"), "day").alias("first_ordered_day"),
     )
-    hot = top_keys(customers, "customer_id", "count_lifetime_orders", HOT_CUSTOMERS)
-    joined = salted_join(orders_mart, attrs, "customer_id", hot, ["order_id"], HOT_CUSTOMER_SALTS)
+    hot = hot_keys(customers, "customer_id", "count_lifetime_orders")
+    joined = salted_join(orders_mart, attrs, "customer_id", hot, ["order_id"])
     large = F.col("order_total") >= LARGE_ORDER_DOLLARS
     return joined.groupBy("order_id", _day(), "customer_name", "customer_type", "first_ordered_day").agg(
         F.sum("order_total").alias("order_total"),
@@ -285,3 +280,71 @@ def filtered_daily_metrics(
         group_by=[_day()],
         where=shop,
     ).select(DAY, "orders", "order_total", "revenue")
+
+
+# --- metrics on request -------------------------------------------------------------------
+
+#: Metrics that can be asked for by name: the fact they are measured on and their aggregate.
+METRICS = {
+    "orders": ("orders", lambda: F.count(F.lit(1))),
+    "order_total": ("orders", lambda: F.sum("order_total")),
+    "tax_paid": ("orders", lambda: F.sum("tax_paid")),
+    "order_cost": ("orders", lambda: F.sum("order_cost").cast(SUM_MONEY)),
+    "large_order": ("orders", lambda: F.nullif(F.count_if(F.col("order_total") >= LARGE_ORDER_DOLLARS), F.lit(0))),
+    "food_orders": ("orders", lambda: F.nullif(F.count_if(F.col("is_food_order")), F.lit(0))),
+    "customers_with_orders": ("orders", lambda: F.count_distinct("customer_id")),
+    "locations_with_orders": ("orders", lambda: F.count_distinct("location_id")),
+    "revenue": ("items", lambda: F.coalesce(F.sum("product_price"), _zero())),
+    "food_revenue": ("items", lambda: F.sum(F.when(F.col("is_food_item") == 1, F.col("product_price")).otherwise(_zero()))),
+    "drink_revenue": ("items", lambda: F.sum(F.when(F.col("is_drink_item") == 1, F.col("product_price")).otherwise(_zero()))),
+    "median_revenue": ("items", lambda: F.percentile_approx("product_price", 0.5, 10000).cast(MONEY)),
+}
+
+
+def order_facts(orders_mart: DataFrame, locations: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order mart rows with the dimensions to group and filter by: ``location_name`` and ``customer_type``.
+
+    Shops listed several times take their smallest name; ``customers`` has one row per customer.
+    """
+    names = locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"))
+    types = customers.select("customer_id", "customer_type")
+    named = orders_mart.join(names, "location_id", "left")
+    return salted_join(named, types, "customer_id", hot_keys(customers, "customer_id", "count_lifetime_orders"), ["order_id"])
+
+
+def item_facts(stg_order_items: DataFrame, stg_products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Items with their product's price and type and every attribute of the order they belong to."""
+    products = stg_products.select("product_id", "product_price", "is_food_item", "is_drink_item")
+    return stg_order_items.join(products, "product_id", "left").join(orders, "order_id", "left")
+
+
+def query_metrics(
+    facts: dict[str, DataFrame], metrics: list[str], dimensions: list[str], grain: str | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Any of ``METRICS`` by any columns of the facts, at a time grain, for the rows that pass a filter.
+
+    ``facts`` holds ``orders`` and ``items`` (see ``order_facts`` and ``item_facts``).  One row per
+    combination present in a fact, NULLs grouping together.
+    """
+    wanted: dict[str, dict[str, Column]] = {}
+    for name in metrics:
+        fact, aggregate = METRICS[name]
+        wanted.setdefault(fact, {})[name] = aggregate()
+    period = [metric_time(F.col("ordered_at"), grain).alias(K.time_column(grain))] if grain else []
+    found = K.query_metrics([(facts[x], a) for x, a in wanted.items()], [*map(F.col, dimensions), *period], where)
+    return found.select(*dimensions, *([K.time_column(grain)] if grain else []), *metrics)
+
+
+def running_totals(
+    facts: DataFrame, spine: DataFrame, measure: Column, name: str, group_by: list[str], days: int | None = None
+) -> DataFrame:
+    """A measure summed over the trailing ``days`` (all days so far if None), per group and spine day.
+
+    ``spine`` has one row per group and day.  Facts are first summed per group and day, so what the windows
+    order is bounded by the calendar.
+    """
+    daily = facts.where(F.col("ordered_at").isNotNull()).groupBy(*group_by, _day()).agg(measure.alias("_value"))
+    if days is None:
+        return K.running_total(daily, spine, DAY, "_value", name, group_by)
+    return K.trailing_total(daily, spine, DAY, "_value", name, days, group_by)

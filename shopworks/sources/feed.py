@@ -1,6 +1,6 @@
 """The order feed: JSON order messages, validated and typed.
 
-A delivery is valid when its payload parses as a JSON object, ``id`` and
+A delivery is valid when its payload is exactly one JSON object, ``id`` and
 ``store_id`` are present and non-empty, ``ordered_at`` is an ISO-8601 date-time
 ('T' or space separator, optionally 'Z' or '+00:00'; no offset means UTC) and
 every present amount is an integer or the text of an integer.  Missing
@@ -38,13 +38,17 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
     # The parsed message is produced by a generator, so later filters on its
     # fields stay above it and every payload is parsed exactly once (a filter
     # pushed below a projection would repeat the parse for each field it uses).
-    message = F.from_json("payload", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    message = F.from_json("payload", _TEXT_SCHEMA, options)
     parsed = feed.select("feed_seq", "payload", F.inline(F.array(F.struct(message.alias("m")))))
 
     def m(name: str):
         return F.col(f"m.{name}")
 
-    broken = F.col("m").isNull() | m(CORRUPT).isNotNull()
+    # The parser stops at the end of the first object.  As first of two array elements, a payload that
+    # goes on after its object gives a broken array or another length.
+    alone = F.json_array_length(F.concat(F.lit("["), "payload", F.lit(",0]"))) == 2
+    broken = F.col("m").isNull() | m(CORRUPT).isNotNull() | ~F.coalesce(alone, F.lit(False))
     ts_text = F.trim(m("ordered_at"))
     ts_ok = ts_text.rlike(TIMESTAMP_PATTERN)
     ordered_at = F.when(ts_ok, F.regexp_replace(ts_text, r"(Z|\+00:00)$", "").try_cast("timestamp"))

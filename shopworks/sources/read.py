@@ -56,6 +56,10 @@ class Sources:
             return read_source(self.spark, self.root, name, self.format, self.layout)
         raise AttributeError(name)
 
+    def stored(self, name: str) -> DataFrame:
+        """A source with the types its files have, for checking them against the declared ones."""
+        return self.spark.read.format(self.format).load(source_path(self.root, name, self.format, self.layout))
+
     def feed(self) -> DataFrame:
         return read_table(self.spark, self.root, "order_feed")
 
