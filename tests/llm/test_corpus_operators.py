@@ -89,6 +89,16 @@ def test_large_cluster_is_cut_into_tiles(spark, monkeypatch):
     assert found == brute_components(texts)
 
 
+def test_texts_handled_together_do_not_grow_with_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 8)
+    texts = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    one_cluster = texts.select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("root"))
+    tiles = near_dedup._tiles(texts, one_cluster)
+    assert tiles.groupBy("bin").count().agg(F.max("count")).first()[0] <= 8 * near_dedup.TILE
+    together = tiles.groupBy("tile").agg(F.countDistinct("bin").alias("bins"))
+    assert together.where("bins > 1").count() == 0 and together.count() == 125 * 124 // 2
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = tokenizer_path("byte_bpe_50k.json")
     manifest = token_files.write_token_files(docs, path, str(tmp_path))
