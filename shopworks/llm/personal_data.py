@@ -100,7 +100,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
 
 
 def find_disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Identifiers that only the undisguised text shows, at their place in ``text``."""
+    """Identifiers that only the undisguised text shows whole, at their place in ``text``."""
     plain, segments = undisguise(text)
     if plain == text:
         return []
@@ -112,7 +112,7 @@ def find_disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple[s
 
     for kind, start, end in find_identifiers(plain):
         here = source(start, False), source(end - 1, True)
-        if text[slice(*here)] != plain[start:end] and not any(k == kind and s < here[1] and here[0] < e for k, s, e in known):
+        if text[slice(*here)] != plain[start:end] and not any(k == kind and s <= here[0] and here[1] <= e for k, s, e in known):
             found.append((kind, *here))
     return found
 

@@ -172,6 +172,17 @@ def test_personal_data_plain_and_disguised(spark):
     assert [r["n_email"] for r in rows] == [1, 0, 0, 0, 0, 0, 0]
 
 
+def disguised(text):
+    return [text[start:end] for _, start, end in personal_data.find_disguised(text, personal_data.find_identifiers(text))]
+
+
+def test_disguised_identifier_longer_than_its_plain_part():
+    # Addresses and numbers are made up for the test.
+    for text in ("j\u043ehn@example.com", "+1 555 123 45 six seven"):
+        assert disguised(text) == [text]
+    assert disguised("ann@example.org or one two") == []
+
+
 def test_licence_rules():
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. The above copyright notice and this permission notice shall be included in all copies. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND."
     assert licences.match_rules(licences.licence_sentences(mit)) == ["MIT"]
