@@ -34,19 +34,25 @@ LOOKALIKES |= {chr(i + 0xFEE0): chr(i) for i in range(0x21, 0x7F)}
 LOOKALIKES |= {chr(i): str(unicodedata.decimal(chr(i))) for i in range(0x80, 0x20000) if chr(i).isdecimal()}
 TO_LATIN = str.maketrans(LOOKALIKES)
 
-#: Endings after which a bare "dot" is taken for a disguise.
-ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "eu", "de", "fr", "es", "it", "uk", "us")
+#: Words that follow "dot" in sentences and end no domain.
+NO_ENDING = "an|and|are|but|for|from|he|if|of|on|or|that|the|then|this|was|we|when|where|which|with"
+#: Words that "at" joins to the name of a site rather than to a mailbox.
+NO_MAILBOX = frozenset("available are directory found here hosted is it live located look me more online out page read see shop site sold us visit website".split())
 
-_DIGIT, _ENDING = "|".join(DIGIT_WORDS), "|".join(ENDINGS)
+_DIGIT = "|".join(DIGIT_WORDS)
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
-_BARE_DOT = rf"\s{{1,3}}dot\s{{1,3}}(?=(?:[a-z0-9-]{{1,63}}\s{{1,3}}dot\s{{1,3}}){{0,3}}(?:{_ENDING})\b)"
-_DOT = rf"(?:{_OPEN}dot{_CLOSE}(?=[a-z0-9])|{_BARE_DOT})"
+_DOT = rf"(?:{_OPEN}dot{_CLOSE}(?=[a-z0-9])|(?<=[a-z0-9])\s{{1,3}}dot\s{{1,3}}(?!(?:{NO_ENDING})\b)(?=[a-z0-9]))"
+_SITE = r"(?:[a-z0-9-]{1,63}\.){1,5}(?-i:[a-z]{2,24}|[A-Z]{2,24})\b"
 DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}{_DOT}))|(?P<dot>{_DOT})"
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?=(?:[a-z0-9-]{{1,63}}\.){{0,3}}[a-z0-9-]{{1,63}}{_DOT}(?:[a-z0-9-]{{1,63}}(?:{_DOT}|\.)){{0,3}}[a-z]{{2,63}}\b))"
+    rf"|(?P<site>[ \t]{{1,3}}at[ \t]{{1,3}}(?={_SITE}))|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|(?:{_DIGIT})\b))|(?P<digit>\b(?:{_DIGIT})\b)",
     re.IGNORECASE,
 )
-#: Signs of a disguise in lower-cased text: a bracketed word, or two digits in a row of which the first is spelled.
+#: Signs of a disguise in lower-cased text: a bare "dot", "at" before a domain, a bracketed word, or two digits in a row
+#: of which the first is spelled.
+BARE = re.compile(r"dot\s")
+AT_SITE = re.compile(r"at[ \t]{1,3}[a-z0-9-]{1,63}\.[a-z0-9]")
 BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot)\s{0,3}[\])}>]")
 SPELLED = re.compile(rf"(?:{_DIGIT})[^a-z0-9]{{1,3}}(?:{_DIGIT}|[0-9])")
 
@@ -88,10 +94,12 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
     except UnicodeEncodeError:
         plain = text.translate(TO_LATIN)  # one character for one
     lower = plain.lower()
-    disguised = " dot " in lower or BRACKETED.search(lower) or SPELLED.search(lower)
+    disguised = BARE.search(lower) or AT_SITE.search(lower) or BRACKETED.search(lower) or SPELLED.search(lower)
     parts, segments, done, length = [], [], 0, 0
     for m in DISGUISE.finditer(plain) if disguised else ():
-        new = {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or DIGIT_WORDS[m[0].lower()]
+        if m.lastgroup == "site" and lower[max(m.start() - 20, 0) : m.start()].split(" ")[-1] in NO_MAILBOX:
+            continue
+        new = {"at": "@", "site": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or DIGIT_WORDS[m[0].lower()]
         segments += [(length, done, m.start(), False), (length + m.start() - done, m.start(), m.end(), True)]
         parts += [plain[done : m.start()], new]
         length += m.start() - done + len(new)

@@ -183,6 +183,14 @@ def test_disguised_identifier_longer_than_its_plain_part():
     assert disguised("ann@example.org or one two") == []
 
 
+def test_bare_at_and_dot():
+    # Addresses are made up for the test.
+    for text in ("jane at firma dot ch", "jane at example.com", "192 dot 168 dot 1 dot 1", "john dot smith at example dot com", "jane at firma\tdot\nnl"):
+        assert disguised(f"{text}, please") == [text]
+    for text in ("visit us at example.com", "meet at 5 dot 30 pm", "stay at home.Then go", "look at this dot on it"):
+        assert disguised(text) == []
+
+
 def test_licence_rules():
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. The above copyright notice and this permission notice shall be included in all copies. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND."
     assert licences.match_rules(licences.licence_sentences(mit)) == ["MIT"]
