@@ -198,6 +198,23 @@ def test_licence_rules():
     assert licences.match_rules(["mit-notice", "mit-grant"]) == []
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("Licensed under the Apache License 2.0", "Apache-2.0"),
+    ("Released under the GNU General Public License v3", "GPL-3.0-only"),
+    ("Distributed under GPL-2.0-or-later.", "GPL-2.0-or-later"),
+    ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1-only"),
+    ("Released under the AGPLv3", "AGPL-3.0-only"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+    ("Licensed under the ISC License", "ISC"),
+    ("Released under CC0 1.0", "CC0-1.0"),
+    ("Shared under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("Available under CC BY 3.0", "CC-BY-3.0"),
+    ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+])
+def test_usual_wordings_of_licence_names(text, licence):
+    assert licences.match_rules(licences.licence_sentences(text)) == [licence]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     rows = []
