@@ -2,7 +2,7 @@
 
 A linear model adds up the weights of words.  The factorization machine also learns a short vector per
 term, and the product of two terms' vectors scores their meeting in one text, such as an insult beside a
-group's name.  The terms are those that tell toxic from other labelled texts best.
+group's name.  All terms of the labelled texts are learnt.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ from shopworks.llm.tokens import drop_encoders
 
 #: Labelled texts that the model is fitted on at most, taken in order of a hash of their id.
 MOST_EXAMPLES = 16_000
-BUCKETS, TERMS, FACTORS = 1 << 20, 256, 4
-STEPS, RATE, DECAY = 200, 0.1, 1e-5
+BUCKETS, FACTORS = 1 << 20, 4
+#: Texts that a step learns from, passes over all of them, length of a step, first size of the factors.
+BATCH, ROUNDS, RATE, SPREAD = 256, 4, 0.3, 0.01
+#: Standard errors by which a term's summed slope must differ from 0 before the term counts.
+CHANCE = 3.0
 #: From this score on a text counts as toxic.
 THRESHOLD = 0.3
 #: Rows whose hashed id leaves this remainder are never learnt from.
@@ -48,6 +51,17 @@ class _Buckets(dict):
         return bucket
 
 
+def text_buckets(text: str | None, known: dict) -> list[int]:
+    """Distinct buckets of a text's words, sorted."""
+    return sorted(set(map(known.__getitem__, set((text or "").lower().split()))))
+
+
+def _per_text(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` (a row per term) over the terms of each text; ``ends`` starts with 0."""
+    sums = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, 0, dtype=float)])
+    return sums[ends[1:]] - sums[ends[:-1]]
+
+
 class FactorizationMachine:
     """Terms, weights and factors; ``score`` gives the chance that a text is toxic."""
 
@@ -55,59 +69,58 @@ class FactorizationMachine:
         self.buckets, self.bias, self.weights, self.factors = buckets, bias, weights, factors
 
     @staticmethod
-    def _chance(x: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sums = x @ factors
-        pairs = 0.5 * ((sums**2).sum(1) - x @ (factors**2).sum(1))
-        return 1 / (1 + np.exp(-np.clip(bias + x @ weights + pairs, -30, 30))), sums
+    def _chance(terms: np.ndarray, ends: np.ndarray, bias: float, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance and summed factors of texts given as rows of ``values`` (a term's weight, then its factors)."""
+        own = values[terms]
+        sums = _per_text(np.column_stack([own, (own[:, 1:] ** 2).sum(1)]), ends)
+        pairs = 0.5 * ((sums[:, 1:-1] ** 2).sum(1) - sums[:, -1])
+        return 1 / (1 + np.exp(-np.clip(bias + sums[:, 0] + pairs, -30, 30))), sums[:, 1:-1]
 
     @classmethod
     def fit(cls, texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
-        """Fit on texts given as their distinct buckets; without both labels the score is their share."""
+        """Fit on texts given as their distinct buckets; without both labels the score is their share.
+
+        Every bucket that occurs gets a weight and factors: a term that tells nothing by itself may do so
+        beside another one.
+        """
         toxic = int(labels.sum())
         bias = float(np.log((toxic + 1e-3) / (len(labels) - toxic + 1)))
-        buckets, owner = np.concatenate([*texts, np.empty(0, np.int64)]), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-        known, term = np.unique(buckets, return_inverse=True)
         if not 0 < toxic < len(labels):
             return cls(np.empty(0, np.int64), bias, np.zeros(0), np.zeros((0, FACTORS)))
-        all_texts, of_toxic = np.bincount(term, minlength=len(known)), np.bincount(term, labels[owner], len(known))
-        share, gap = all_texts / len(labels), of_toxic / toxic - (all_texts - of_toxic) / (len(labels) - toxic)
-        strength = np.abs(gap) / np.sqrt((share + 1 / len(labels)) * (1 - share + 1 / len(labels)))
-        chosen = np.sort(np.argsort(-strength, kind="stable")[:TERMS])
-        column = np.full(len(known), -1)
-        column[chosen] = np.arange(len(chosen))
-        x = np.zeros((len(texts), len(chosen)), np.float32)
-        x[owner[column[term] >= 0], column[term][column[term] >= 0]] = 1
-        values = [np.array([bias]), np.zeros(len(chosen)), np.random.default_rng(1).normal(0, 0.05, (len(chosen), FACTORS))]
-        means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-        for step in range(1, STEPS + 1):  # Adam
-            chance, sums = cls._chance(x, *(v.astype(np.float32) for v in values))
-            error = ((chance - labels) / len(labels)).astype(np.float32)
-            slopes = [np.array([error.sum()]), x.T @ error, x.T @ (error[:, None] * sums) - values[2] * (x.T @ error)[:, None]]
-            for i, slope in enumerate(slopes):
-                slope = slope + DECAY * values[i] * (i > 0)
-                means[i] = 0.9 * means[i] + 0.1 * slope
-                squares[i] = 0.999 * squares[i] + 0.001 * slope**2
-                values[i] = values[i] - RATE * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.999**step)) + 1e-8)
-        return cls(known[chosen], float(values[0][0]), values[1], values[2])
-
-    def score(self, texts: list[str | None], columns: dict) -> np.ndarray:
-        """Scores of whole texts; ``columns`` is a cache of words kept between calls."""
-        x = np.zeros((len(texts), len(self.buckets) + 1), np.float32)
-        for i, text in enumerate(texts):
-            if text:
-                x[i, list(set(map(columns.__getitem__, set(text.lower().split()))))] = 1
-        return self._chance(x[:, :-1], self.bias, self.weights, self.factors)[0].astype(float)
-
-
-class _Columns(dict):
-    def __init__(self, buckets: np.ndarray):
-        self.places = {int(b): i for i, b in enumerate(buckets)}
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        self[word] = column = self.places.get(term_bucket(word), len(self.places))
-        return column
+        known = np.unique(np.concatenate(texts))
+        random = np.random.default_rng(1)
+        values = np.column_stack([np.zeros(len(known)), random.normal(0, SPREAD, (len(known), FACTORS))])
+        first, slopes_so_far, squares, bias_squares = values.copy(), np.zeros_like(values), np.full_like(values, 1e-12), 1e-8
+        order, batches = random.permutation(len(texts)), []
+        for start in range(0, len(order), BATCH):
+            rows = order[start : start + BATCH]
+            own, terms = np.unique(np.searchsorted(known, np.concatenate([texts[i] for i in rows])), return_inverse=True)
+            batches.append((own, terms.astype(np.int32), np.cumsum([0, *(len(texts[i]) for i in rows)]), labels[rows]))
+        for _ in range(ROUNDS):
+            for i in random.permutation(len(batches)):  # dual averaging on the terms of the batch
+                own, terms, ends, wanted = batches[i]
+                now = values[own]
+                chance, sums = cls._chance(terms, ends, bias, now)
+                error = (chance - wanted) / len(wanted)
+                slopes = np.repeat(np.column_stack([error, error[:, None] * sums]), np.diff(ends), 0)
+                slope = np.column_stack([np.bincount(terms, column, len(own)) for column in slopes.T])
+                slope[:, 1:] -= now[:, 1:] * slope[:, :1]
+                slopes_so_far[own] += slope
+                squares[own] += slope**2
+                clear = slopes_so_far[own] / np.sqrt(squares[own])  # in standard errors
+                values[own] = first[own] - RATE * np.sign(clear) * np.maximum(np.abs(clear) - CHANCE, 0)
+                bias_squares += error.sum() ** 2
+                bias -= RATE * error.sum() / np.sqrt(bias_squares)
+        return cls(known, float(bias), values[:, 0].copy(), values[:, 1:].copy())
+
+    def score(self, texts: list[str | None], known: dict) -> np.ndarray:
+        """Scores of whole texts; ``known`` is a cache of words kept between calls."""
+        found = [np.array(text_buckets(text, known), np.int64) for text in texts]
+        ends, terms = np.cumsum([0, *map(len, found)]), np.concatenate([*found, np.empty(0, np.int64)])
+        values = np.vstack([np.column_stack([self.weights, self.factors]), np.zeros(1 + FACTORS)])  # last: never learnt
+        at = np.searchsorted(self.buckets, terms)
+        learnt = np.append(self.buckets, -1)[at] == terms
+        return self._chance(np.where(learnt, at, len(self.buckets)), ends, self.bias, values)[0]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
@@ -119,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     def buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Buckets()
         for frame in frames:
-            words = [np.unique([known[w] for w in set((text or "").lower().split())]).astype("<i8").tobytes() for text in frame["text"]]
+            words = [np.array(text_buckets(text, known), "<i8").tobytes() for text in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "words": words})
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,11 +153,13 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``docs`` as a struct ``row`` beside ``score`` (0 to 1); NULL and empty texts get the score of no words."""
     import pyarrow as pa
 
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drop_encoders()
-        columns = _Columns(model.buckets)
+        known, fitted = _Buckets(), sent.value
         for batch in batches:
-            scores = pa.array(model.score(batch.column("text").to_pylist(), columns), pa.float64())
+            scores = pa.array(fitted.score(batch.column("text").to_pylist(), known), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("row"), scores], ["row", "score"])
 
     rows = in_small_batches(docs).select(F.struct(*[x for x in docs.columns]).alias("row"), "text")

@@ -230,6 +230,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(table.limit(0), empty).count() == 0
 
 
+def test_toxicity_learns_pairs_of_terms_that_tell_nothing_alone():
+    rng = random.Random(2)
+    texts, labels = [], []
+    for _ in range(4000):  # which of two words stands beside which of two others decides
+        a, b = rng.randrange(2), rng.randrange(2)
+        texts.append(" ".join([*(f"w{rng.randrange(1500)}" for _ in range(12)), f"left{a}", f"right{b}"]))
+        labels.append(float(a == b))
+    known = toxicity._Buckets()
+    model = toxicity.FactorizationMachine.fit([np.array(toxicity.text_buckets(t, known)) for t in texts[:3000]], np.array(labels[:3000]))
+    assert np.mean((model.score(texts[3000:], known) >= 0.5) == np.array(labels[3000:])) > 0.95
+
+
 def test_quality_shrinks_small_sites(docs):
     labels = docs.select("doc_id", (F.length("text") > 100).cast("int").alias("quality"))
     rows = quality.rate_quality(docs, labels).collect()
