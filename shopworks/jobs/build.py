@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopworks.jobs._common import location_key, sources
+from shopworks.jobs._common import file_stamps, location_key, sources
 from shopworks.jobs.quality import model_frames
 from shopworks.operators.metrics import time_bounds, time_spine
 from shopworks.plans.customer_loads import KEY, SIGNUP
@@ -17,6 +17,7 @@ from shopworks.plans.staging import stg_orders
 from shopworks.plans.docs import MART_DOCS
 from shopworks.session import materialize, new_run_dir, run_concurrently
 from shopworks.sources.feed import split_order_feed
+from shopworks.sources.read import source_path
 from shopworks.sources.sinks import materialize_table, replace_table, write_partitioned
 
 STAGING_MODELS = ["stg_customers", "stg_locations", "stg_orders", "stg_order_items", "stg_products", "stg_supplies"]
@@ -54,7 +55,7 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
         name: (lambda n=name, df=df: materialize_table(df, f"{database}.{n}", *MART_DOCS[n]))
         for name, df in marts.items()
     }
-    writes["int_customers"] = lambda: write_partitioned(int_customers, f"{run}/int_customers", SIGNUP, [KEY])
+    writes["int_customers"] = lambda: write_partitioned(int_customers, f"{run}/int_customers", SIGNUP, [KEY], grain="day")
     run_concurrently(writes)
     stored = {name: spark.table(f"{database}.{name}") for name in marts}
     models.update(order_items=items, orders=stored["orders"], customers=stored["customers"])
@@ -67,15 +68,16 @@ def build_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE)
 def refresh_marts(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Apply the order feed to the landed orders and bring the stored order and customer marts up to date.
 
-    The marts are built once in ``database`` (by default one for each source location).  Then the valid deliveries replace or add their
-    orders, invalid ones are quarantined, and the customers concerned are computed again.  Each table is
+    The marts are built once in ``database``, by default one for each state of the raw tables, so that a change
+    of customers, items, products, supplies or orders leads to a new build.  Then the valid deliveries replace or add their orders, invalid ones are quarantined, and the customers concerned are computed again.  Each table is
     written to a fresh folder before it takes the place of the old one, and the orders, which record what
     was applied, come last: a refresh that stops midway is repeated in full, and repeating a finished one
     changes nothing.  Returns the customer mart.
     """
     src = sources(spark, root)
     m = RetailModels(src)
-    database = database or f"marts_{location_key(root)}"
+    raw = (source_path(src.root, name) for name in ("customers", "orders", "items", "products", "supplies"))
+    database = database or f"marts_{location_key(f'{root} {sorted(file_stamps(spark, *raw).items())}')}"
     names = {name: f"{database}.{name}" for name in ("orders", "customers", "landed_orders", "rejected_deliveries")}
     if not spark.catalog.tableExists(names["landed_orders"]):
         build_marts(spark, root, database)

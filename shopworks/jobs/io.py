@@ -7,18 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopworks.jobs._common import sources
+from shopworks.jobs._common import location_key, sources
 from shopworks.operators.incremental import high_water_marks as _marks
 from shopworks.operators.incremental import incremental_filter as _newer
 from shopworks.operators.incremental import merge_upsert as _upsert
+from shopworks.operators.ranking import first_per_key
 from shopworks.plans import staging
-from shopworks.session import new_run_dir, run_concurrently
+from shopworks.session import materialize, new_run_dir, run_concurrently
 from shopworks.sources import feed as feed_io
-from shopworks.sources.landing import land_source
+from shopworks.sources.landing import append_landed, land_source
+from shopworks.sources.periods import PeriodTable
 from shopworks.sources.read import source_path
 from shopworks.sources.schemas import PROFILE_SCHEMA, SOURCE_SCHEMAS
 from shopworks.sources.sinks import (
     export_csv,
+    load_table,
     materialize_table as _table,
     materialize_view as _view,
     partition_report,
@@ -115,16 +118,52 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     return _upsert(src.orders, batch, "id")
 
 
-def append_order_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the feed, quarantine invalid deliveries and append the valid ones to the landed orders of this run."""
-    out = new_run_dir(spark, "order_feed_append")
-    return feed_io.append_order_feed(sources(spark, root).feed(), f"{out}/orders", f"{out}/quarantine")
-
-
 # Database of the landed typed tables.
 LANDING_DATABASE = "landing"
 
 
+def append_order_feed(spark: SparkSession, root: str, database: str = LANDING_DATABASE) -> DataFrame:
+    """Parse the feed, append its valid orders to the landed orders table and quarantine the other deliveries.
+
+    The table is the one that ``land_sources`` stores; where there is none yet, the raw orders are landed first.
+    """
+    src = sources(spark, root)
+    if not spark.catalog.tableExists(f"{database}.orders"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        land_source(src.stored("orders"), "orders", database, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    valid, rejected = feed_io.split_order_feed(src.feed())
+    append_landed(valid.select(*feed_io.ORDER_FIELDS), "orders", database)
+    load_table(rejected, f"{database}.orders_rejected_deliveries", "append")
+    return valid
+
+
+def merge_orders_by_month(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """Merge the order feed into the orders stored by month (or day) and report what changed in each month.
+
+    The stored table begins with all raw orders.  Only the periods that a new order enters or leaves are
+    written again; invalid deliveries are quarantined.
+    """
+    src = sources(spark, root)
+    database = f"orders_{location_key(root)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = PeriodTable(spark, f"{database}.orders_by_{grain}", "id", "ordered_at", grain)
+    table.replace(src.orders)
+    valid, rejected = feed_io.split_order_feed(src.feed())
+    load_table(rejected, f"{database}.rejected_deliveries", "replace")
+    new = materialize(first_per_key(valid, ["id"], [("feed_seq", "desc")]).drop("feed_seq"), "new-orders")
+    month = F.trunc("ordered_at", "month").alias("ordered_month")
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(month).agg(F.count(F.lit(1)).alias("n")).select("ordered_month", F.lit(name).alias("name"), "n")
+
+    replaced = src.orders.join(new.select("id"), "id", "left_semi")
+    counts = [rows(src.orders, "rows_before"), rows(replaced, "rows_replaced"), rows(new, "rows_added")]
+    table.merge(new)
+    counts = reduce(DataFrame.union, [*counts, rows(table.read(), "rows_after")])
+    names = ["rows_before", "rows_replaced", "rows_added", "rows_after"]
+    return counts.groupBy("ordered_month").agg(*[F.coalesce(F.sum(F.when(F.col("name") == x, F.col("n"))), F.lit(0)).alias(x) for x in names])
+
+
 def land_sources(spark: SparkSession, root: str, database: str = LANDING_DATABASE,
                  buckets: int | None = None) -> DataFrame:
     """Land the seven raw sources: enforce schemas, store typed and quarantine tables, report counts.

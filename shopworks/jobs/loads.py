@@ -45,7 +45,7 @@ def merge_customer_loads(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], C.CHANGES).select(*C.CUSTOMER_COLUMNS)
     table = C.table_from_changes(changes)
     path = new_run_dir(spark, "customers")
-    write_partitioned(table, path, C.SIGNUP, [C.KEY])
+    write_partitioned(table, path, C.SIGNUP, [C.KEY], grain="day")
     return spark.read.schema(table.schema).parquet(path).select(*C.CUSTOMER_COLUMNS)
 
 

@@ -132,6 +132,17 @@ def metric_new_customer(spark: SparkSession, root: str) -> DataFrame:
     return B.new_customer(m.stg_orders, m.customers())
 
 
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Different customers who ordered in the last 7 and 30 days, for every day from the first order on."""
+    m = _m(spark, root)
+    return B.active_customers(m.stg_orders, _spine(spark, m))
+
+
+def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of order value, per shop and for the whole chain."""
+    return B.order_value_percentiles(_m(spark, root).stg_orders)
+
+
 def metric_tax_paid(spark: SparkSession, root: str) -> DataFrame:
     """Daily sum of tax paid."""
     return B.tax_paid(_m(spark, root).stg_orders)

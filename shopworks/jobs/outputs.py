@@ -6,6 +6,14 @@ them, and the tests check every job against this list.  Money is
 """
 
 OUTPUT_COLUMNS: dict[str, str] = {
+    "active_customers": "metric_time__day date, customers_last_7_days bigint, customers_last_30_days bigint",
+    "merge_orders_by_month": (
+        "ordered_month date, rows_before bigint, rows_replaced bigint, rows_added bigint, rows_after bigint"
+    ),
+    "order_value_percentiles": (
+        "location_id string, orders bigint, median_order_total decimal(19,2), p90_order_total decimal(19,2)"
+    ),
+    "stream_country_history": "customer_id string, customer_country_code string, valid_from timestamp, valid_to timestamp",
     "post_product_mentions": "product_id string, posts bigint, posts_by_buyers bigint",
     "products_bought_together": (
         "product_id_a string, product_id_b string, orders_together bigint, orders_with_a bigint, orders_with_b bigint"

@@ -24,8 +24,10 @@ from shopworks.operators.metrics import (
     simple_metric,
     time_bounds,
     time_spine,
+    trailing_distinct,
     trailing_total,
 )
+from shopworks.operators.percentiles import exact_percentiles
 from shopworks.operators.quality import (
     check_accepted_values,
     check_expression,
@@ -39,9 +41,9 @@ from shopworks.operators.ranking import first_per_key, sequence_number
 
 __all__ = [
     "align_metrics", "check_accepted_values", "check_expression", "check_not_null", "check_relationship",
-    "check_unique", "derived_metric", "fill_nulls", "filtered_metric", "first_in_period", "first_per_key",
+    "check_unique", "derived_metric", "exact_percentiles", "fill_nulls", "filtered_metric", "first_in_period", "first_per_key",
     "high_water_marks", "history_from_changes", "incremental_filter", "join_as_of", "join_dimensions",
     "join_to_spine", "merge_upsert", "offset_join", "query_metrics", "ratio", "running_total", "salted_join",
     "sequence_number", "simple_metric", "snapshot_as_of", "snapshot_check", "source_freshness", "table_diff",
-    "time_bounds", "time_spine", "top_keys", "trailing_total", "update_history",
+    "time_bounds", "time_spine", "top_keys", "trailing_distinct", "trailing_total", "update_history",
 ]

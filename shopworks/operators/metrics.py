@@ -208,3 +208,29 @@ def query_metrics(
         frames.append(rows.groupBy(*group_by).agg(*[agg.alias(name) for name, agg in aggregates.items()]))
     keys = [c for c in frames[0].columns if c not in {n for _, a in facts for n in a}]
     return align_metrics(frames, keys) if len(frames) > 1 else frames[0]
+
+
+def trailing_distinct(
+    facts: DataFrame, spine: DataFrame, time_col: str, entity: str, windows: dict[str, int]
+) -> DataFrame:
+    """Different entities seen in the trailing days of every spine day, one column per window length.
+
+    A distinct count cannot be added up over days, but presence can: a day on which an entity is seen keeps it
+    present until the window has passed or it is seen again, whichever comes first.  Each such day thus adds 1
+    on its date and takes it back at the end, and the running total of these changes over the calendar is the
+    exact count.  Facts without an entity or a time count nowhere.
+    """
+    days = facts.select(entity, time_col).dropna().distinct()
+    again = F.lead(time_col).over(Window.partitionBy(entity).orderBy(time_col))  # at most one row per day
+    days = days.withColumn("_again", again)
+    changes = F.array(
+        F.struct(F.col(time_col).alias("day"), *[F.lit(1).alias(name) for name in windows]),
+        *[
+            F.struct(F.least(F.date_add(time_col, length), "_again").alias("day"), *[F.lit(-int(name == x)).alias(x) for x in windows])
+            for name, length in windows.items()
+        ],
+    )
+    daily = days.select(F.inline(changes)).groupBy("day").agg(*[F.sum(name).alias(name) for name in windows])
+    so_far = Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)  # over the calendar
+    dense = join_to_spine(spine, daily.withColumnRenamed("day", time_col), time_col)
+    return dense.select(time_col, *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in windows])

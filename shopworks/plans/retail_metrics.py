@@ -20,6 +20,7 @@ from shopworks.functions.calendar import metric_time
 from shopworks.functions.money import MONEY
 from shopworks.operators import metrics as K
 from shopworks.operators.joins import hot_keys, salted_join
+from shopworks.operators.percentiles import exact_percentiles
 
 DAY = K.DAY
 
@@ -62,12 +63,15 @@ def average_revenue(items: DataFrame) -> DataFrame:
     return K.simple_metric(items, K.ratio(F.sum("product_price"), F.count("product_price")), "average_revenue", [_day()])
 
 
-def median_revenue(items: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median item price: an observed price within 1/accuracy of rank n/2.
+def median_revenue(items: DataFrame, accuracy: int = 10000, exact: bool = False) -> DataFrame:
+    """Median item price: an observed price within 1/accuracy of rank n/2, or exactly at rank ceil(n/2).
 
-    ``percentile_approx`` keeps a fixed-size sketch per group, so a busy day
-    never needs all of its prices in memory.
+    ``percentile_approx`` keeps a fixed-size sketch per group, and the exact median is selected over counts
+    of prices, so a busy day never needs all of its prices in one task.
     """
+    if exact:
+        priced = items.select(_day(), "product_price")
+        return exact_percentiles(priced, "product_price", {"median_revenue": 0.5}, [DAY]).select(DAY, "median_revenue")
     return K.simple_metric(
         items, F.percentile_approx("product_price", 0.5, accuracy).cast(MONEY), "median_revenue", [_day()]
     )
@@ -147,6 +151,19 @@ def customers_with_orders(orders: DataFrame) -> DataFrame:
     return K.simple_metric(orders, F.count_distinct("customer_id"), "customers_with_orders", [_day()])
 
 
+def active_customers(orders: DataFrame, spine: DataFrame) -> DataFrame:
+    """Different customers who ordered in the trailing 7 and 30 days, on every spine day."""
+    days = spine.select(F.col("date_day").alias(DAY))
+    windows = {"customers_last_7_days": 7, "customers_last_30_days": 30}
+    return K.trailing_distinct(orders.select("customer_id", _day()), days, DAY, "customer_id", windows)
+
+
+def order_value_percentiles(orders: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the order total of every shop and, with NULL as shop, of the whole chain."""
+    wanted = {"median_order_total": 0.5, "p90_order_total": 0.9}
+    return exact_percentiles(orders, "order_total", wanted, ["location_id"], count="orders", with_total=True)
+
+
 def locations_with_orders(orders: DataFrame) -> DataFrame:
     return K.simple_metric(orders, F.count_distinct("location_id"), "locations_with_orders", [_day()])
 

@@ -80,19 +80,6 @@ def split_order_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def append_order_feed(feed: DataFrame, orders_path: str, quarantine_path: str) -> DataFrame:
-    """Append the valid orders of a feed to the orders landing folder; quarantine the rest.
-
-    Nothing is written to the orders folder when no delivery is valid.
-    Returns the valid deliveries with their feed sequence numbers.
-    """
-    valid, rejected = split_order_feed(feed)
-    if not valid.isEmpty():
-        valid.select(*ORDER_FIELDS).write.mode("append").parquet(orders_path)
-    rejected.write.mode("append").parquet(quarantine_path)
-    return valid
-
-
 def append_json_records(
     spark, path: str, schema: T.StructType, target_path: str, quarantine_path: str
 ) -> DataFrame:

@@ -43,6 +43,19 @@ def land_source(
     return typed, quarantine
 
 
+def append_landed(rows: DataFrame, name: str, database: str) -> None:
+    """Append typed rows to a landed table, in the buckets that it has; nothing is written when there are none."""
+    spark, table = rows.sparkSession, f"{database}.{name}"
+    if rows.isEmpty():
+        return
+    stored = {x["col_name"]: x["data_type"] for x in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    writer = rows.write
+    if name in BUCKETED and stored.get("Num Buckets", "").isdigit():
+        buckets, key = int(stored["Num Buckets"]), BUCKETED[name]
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.mode("append").saveAsTable(table)
+
+
 class CatalogSources:
     """Typed handles on landed catalog tables, with the same attributes as ``Sources``."""
 

@@ -38,7 +38,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "tweets": _schema(("id", S, False), ("user_id", S, False), ("tweeted_at", TS, True), ("content", S, True)),
 }
 
-# Other inputs: the order feed (JSON messages) and weekly loyalty extracts.
+# Other inputs: the order feed (JSON messages), weekly loyalty extracts and saved countries.
 FEED_SCHEMA = _schema(("feed_seq", L, False), ("received_at", TS, False), ("payload", S, False))
 
 PROFILE_SCHEMA = _schema(
@@ -50,6 +50,11 @@ PROFILE_SCHEMA = _schema(
     ("extracted_at", TS, False),
 )
 
+# Log of saved customer countries, in the order in which they were recorded.
+CHANGE_SCHEMA = _schema(
+    ("change_seq", L, False), ("customer_id", S, False), ("customer_country_code", S, True), ("changed_at", TS, False)
+)
+
 
 def required_fields(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if not f.nullable]

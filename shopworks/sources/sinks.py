@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopworks.session import new_run_dir
+from shopworks.functions.calendar import metric_time
+from shopworks.session import materialize, new_run_dir
 
 # Spark writer modes for the three bulk-load modes.
 LOAD_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
@@ -159,6 +160,23 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
+#: Rows per file that partitioned writes aim at when they choose folders by size.
+ROWS_PER_FILE = 1_000_000
+
+
+def plan_periods(df: DataFrame, date_col: str, grain: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """The ``folder`` and number of ``rows`` of each ``period`` of a grain, both named by their first day.
+
+    Neighbouring periods share a folder, named by the first of them, until it holds ``rows_per_file`` rows; a
+    larger period has a folder to itself.  Rows without a date have a folder of their own (NULL).
+    """
+    sizes = df.groupBy(metric_time(F.col(date_col), grain).alias("period")).agg(F.count(F.lit(1)).alias("rows"))
+    earlier = F.sum("rows").over(Window.orderBy("period")) - F.col("rows")  # over the calendar's periods only
+    pooled = sizes.withColumn("pool", F.floor(earlier / rows_per_file))
+    first = F.min("period").over(Window.partitionBy("pool"))
+    return pooled.select("period", "rows", F.when(F.col("period").isNotNull(), first).alias("folder"))
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -166,24 +184,30 @@ def write_partitioned(
     cluster_by: Sequence[str],
     num_partitions: int | None = None,
     mode: str = "errorifexists",
+    grain: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Write rows partitioned by a column and sorted by key within each file.
 
-    Rows are range-partitioned on (partition column, key) into
-    ``num_partitions`` writers (default: the session's shuffle partitions,
-    which a cluster sizes for its data), so a partition value holding many
-    rows is split over several writers and files instead of one; each file
-    is sorted by the key.
+    Without ``grain`` each value of the column has a folder.  With one (``day``, ``week`` or ``month``; the
+    column is a date or a time) folders hold whole periods and follow the size of the data (see
+    ``plan_periods``): they are named ``<column>_from`` and the column itself stays in the files.
+
+    Rows are range-partitioned on (folder, key) into ``num_partitions`` writers, so a folder with many rows is
+    split over several writers and files.  By default there are as many writers as the session has shuffle
+    partitions, or with ``grain`` one for every ``rows_per_file`` rows.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [partition_col, *cluster_by]
-    (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode(mode)
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    n, folder = num_partitions, partition_col
+    if grain:
+        folder = f"{partition_col}_from"
+        plan = materialize(plan_periods(df, partition_col, grain, rows_per_file), "periods")
+        n = n or -(-(plan.agg(F.sum("rows")).first()[0] or 1) // rows_per_file)
+        # One row per period of the calendar, so its size does not follow the data.
+        places = F.broadcast(plan.select(F.col("period").alias("_period"), F.col("folder").alias(folder)))
+        df = df.join(places, metric_time(F.col(partition_col), grain) == F.col("_period"), "left").drop("_period")
+    n = n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [folder, *cluster_by]
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode(mode).partitionBy(folder).parquet(path)
 
 
 def partition_report(spark: SparkSession, path: str, partition_col: str, schema) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "raw_customers", "raw_items", "raw_orders", "raw_products", "raw_stores", "raw_supplies", "raw_tweets",
-    "order_feed", "customer_profiles",
+    "order_feed", "customer_profiles", "profile_changes",
 ]
 
 
