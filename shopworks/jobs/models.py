@@ -70,8 +70,7 @@ def mart_customers(spark: SparkSession, root: str) -> DataFrame:
 def order_details(spark: SparkSession, root: str) -> DataFrame:
     """Order columns the order mart leaves out: item count, food and drink subtotals, shop name, first-order flag."""
     m = _models(spark, root)
-    numbered = marts.number_customer_orders(marts.orders_with_items(m.stg_orders, m.order_items, subtotals=True))
-    return marts.order_details(numbered, m.stg_locations)
+    return marts.order_details(marts.orders_with_items(m.stg_orders, m.order_items, subtotals=True), m.stg_locations)
 
 
 def time_spine(spark: SparkSession, root: str) -> DataFrame:

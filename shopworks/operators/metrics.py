@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopworks.functions.calendar import metric_time
+from shopworks.operators.ranking import first_per_key
 
 DAY = "metric_time__day"
 
@@ -166,13 +167,13 @@ def join_dimensions(
 
     Each entry is ``(dimension, fact key column, dimension key column,
     entity name, dimension columns)``.  Only the listed dimensions are joined,
-    each as a left join on one key, so a fact row is never duplicated when
-    the dimension has one row per key.  Entries may use columns added by
-    earlier entries, which allows two hops (item -> order -> customer).
+    each as a left join on one key.  Entries may use columns added by
+    earlier entries, which allows two hops (item -> order -> customer).  A key that a dimension lists more than
+    once counts once, with its smallest values, so facts are never multiplied.
     """
     out = facts
     for dim, fact_key, dim_key, entity, columns in dimensions:
-        renamed = dim.select(
+        renamed = first_per_key(dim.select(dim_key, *[c for c in columns if c != dim_key]), [dim_key], []).select(
             F.col(dim_key).alias(f"_{entity}_key"), *[F.col(c).alias(f"{entity}__{c}") for c in columns]
         )
         out = out.join(renamed, out[fact_key] == renamed[f"_{entity}_key"], "left").drop(f"_{entity}_key")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopworks.functions.money import MONEY
@@ -212,15 +212,30 @@ def mart_supplies(stg_supplies: DataFrame) -> DataFrame:
     return stg_supplies
 
 
+def first_order_flag(orders: DataFrame) -> DataFrame:
+    """Add ``is_first_order``: whether ``number_customer_orders`` would give the row number 1.
+
+    The id of each customer's first order is an aggregate, so no customer's orders are sorted.  It is matched
+    on the order id, by which the orders are dealt already; of repeated rows of one order the first counts.
+    """
+    day = F.struct(F.col("ordered_at").isNull().alias("undated"), "ordered_at", "order_id")
+    first = orders.groupBy("customer_id").agg(F.min(day).alias("first")).select(
+        F.col("first.order_id").alias("_first_id"), F.col("customer_id").alias("_customer"), F.lit(True).alias("_first")
+    )
+    match = F.col("order_id").eqNullSafe(F.col("_first_id")) & F.col("customer_id").eqNullSafe(F.col("_customer"))
+    repeats = Window.partitionBy("order_id", "customer_id").orderBy(F.col("ordered_at").asc_nulls_last(), "order_total_cents")
+    flag = F.col("_first").isNotNull() & (F.row_number().over(repeats) == 1)
+    return orders.join(first, match, "left").select(*[orders[c] for c in orders.columns], flag.alias("is_first_order"))
+
+
 def order_details(orders_with_subtotals: DataFrame, stg_locations: DataFrame) -> DataFrame:
     """Order columns the order mart leaves out: item count, food and drink
     subtotals, location name and whether it is the customer's first order.
 
-    ``orders_with_subtotals`` is the numbered order mart built with
-    ``orders_with_items(..., subtotals=True)``.
+    ``orders_with_subtotals`` comes from ``orders_with_items(..., subtotals=True)``.
     """
     names = stg_locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"))  # a shop may be listed twice
-    joined = orders_with_subtotals.join(names, "location_id", "left")
+    joined = first_order_flag(orders_with_subtotals).join(names, "location_id", "left")
     return joined.select(
         "order_id",
         "customer_id",
@@ -228,5 +243,5 @@ def order_details(orders_with_subtotals: DataFrame, stg_locations: DataFrame) ->
         "subtotal_food_items",
         "subtotal_drink_items",
         "location_name",
-        (F.col("customer_order_number") == 1).alias("is_first_order"),
+        "is_first_order",
     )

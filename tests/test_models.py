@@ -14,12 +14,10 @@ STORES = "id string, name string, opened_at timestamp, tax_rate double"
 
 
 def test_location_opening_truncated_to_day(spark):
-    stores = spark.createDataFrame(
-        [("1", "Vice City", dt.datetime(2016, 9, 1), 0.2),
-         ("2", "San Andreas", dt.datetime(2079, 10, 27, 23, 59, 59, 999900), 0.1)], STORES)
-    got = staging.stg_locations(stores).collect()
-    assert [r.opened_at for r in got] == [dt.datetime(2016, 9, 1), dt.datetime(2079, 10, 27)]
-    assert [r.location_name for r in got] == ["Vice City", "San Andreas"]
+    midnight, last = dt.datetime(2021, 3, 14), dt.datetime(2024, 2, 29, 23, 59, 59, 999999)
+    stores = spark.createDataFrame([("a", "Quay", midnight, 0.05), ("b", "Mill Lane ", last, 0.07), ("c", None, None, None)], STORES)
+    got = {r.location_id: (r.location_name, r.opened_at) for r in staging.stg_locations(stores).collect()}
+    assert got == {"a": ("Quay", midnight), "b": ("Mill Lane ", dt.datetime(2024, 2, 29)), "c": (None, None)}
 
 
 def test_supply_costs_summed_without_fan_out(spark):

@@ -48,6 +48,13 @@ def test_join_dimensions_two_hops(spark):
     assert rows(out.select("item", "customer__name")) == [("i1", "Ann"), ("i2", None), ("i3", None)]
 
 
+def test_join_dimensions_never_multiplies_facts(spark):
+    orders = spark.createDataFrame([("o1", "s1"), ("o2", "s2"), ("o3", None)], "order_id string, store string")
+    stores = spark.createDataFrame([("s1", "B"), ("s1", "A"), ("s1", None), (None, "none")], "id string, name string")
+    out = join_dimensions(orders, [(stores, "store", "id", "store", ["name"])])
+    assert rows(out.select("order_id", "store__name")) == [("o1", "A"), ("o2", None), ("o3", None)]
+
+
 def test_append_json_records_quarantines_bad_values(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(work, "in.json")
