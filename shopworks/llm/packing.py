@@ -1,4 +1,4 @@
-"""Packing token sequences: dominance reduction, then best fit.
+"""Packing token sequences: dominance reduction, then best fit or, where that is better, fullest fit.
 
 Lengths are whole numbers up to the capacity, so however many documents there are, the packing problem
 is a table of at most ``capacity`` lengths with their counts.  That small table is solved first; then
@@ -29,45 +29,55 @@ PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long, par
 
 
 def dominant_sets(counts: Counter, capacity: int) -> list[tuple[list[int], int]]:
-    """Fix sets of lengths that some best packing must contain, and take them out of ``counts``.
+    """Fix sets of lengths that some best packing contains, and take them out of ``counts``.
 
-    For the longest length left, a single partner is provably the best company if it fills the rest
-    exactly, if no two others fit beside the longest one, or if it is at least as long as any two that
-    fit.  Returns (lengths, number of sequences) pairs; it stops where none of this holds.
+    A set may be fixed if it is no worse than any other set with the same first length: whatever another one
+    holds beside it could be exchanged, part by part, for something at least as long.  Every length is tried,
+    from the longest on; those without such a set stay.  Returns (lengths, number of sequences) pairs.
     """
     fixed = []
-    lengths = sorted(counts)
-    while lengths:
-        longest = lengths[-1]
-        room = capacity - longest
-        others = lengths if counts[longest] > 1 else lengths[:-1]
-        fitting = others[: bisect_left(others, room + 1)]
-        if not fitting:
-            members, times = [longest], counts[longest]
-        else:
-            partner = fitting[-1]
-            if partner != room and partner < _longest_pair(fitting, counts, room):
-                break
-            members = [longest, partner]
-            times = counts[longest] // 2 if partner == longest else min(counts[longest], counts[partner])
-        fixed.append((members, times))
-        for length in members:
-            counts[length] -= times
-        lengths = [x for x in lengths if counts[x] > 0] if min(counts[x] for x in members) <= 0 else lengths
+    lengths = sorted(x for x in counts if counts[x] > 0)
+    for length in reversed(lengths.copy()):
+        while counts[length] > 0 and (partners := _dominant_partners(length, lengths, counts, capacity)) is not None:
+            members = Counter([length, *partners])
+            times = min(counts[x] // n for x, n in members.items())
+            fixed.append((list(members.elements()), times))
+            for x, n in members.items():
+                counts[x] -= times * n
+                if not counts[x]:
+                    lengths.pop(bisect_left(lengths, x))
     return fixed
 
 
-def _longest_pair(fitting: list[int], counts: Counter, room: int) -> int:
-    """Largest sum within ``room`` of two documents of the given lengths; 0 if no two fit."""
-    best, low, high = 0, 0, len(fitting) - 1
+def _dominant_partners(length: int, lengths: list[int], counts: Counter, capacity: int) -> list[int] | None:
+    """What to put beside ``length`` so that no other company could be better; None if that is not proven."""
+    room = capacity - length
+    available = {**counts, length: counts[length] - 1}
+    if not available[length]:
+        lengths = [x for x in lengths if x != length]
+    if room and lengths[bisect_left(lengths, room) :][:1] == [room]:
+        return [room]  # fills the rest exactly
+    fitting = lengths[: bisect_left(lengths, room + 1)]
+    if not fitting:
+        return []
+    few = [x for x in fitting[:3] for _ in range(min(available[x], 3))][:3]
+    if len(few) == 3 and sum(few) <= room:
+        return None  # three may fit; too many companies to compare
+    # Of the pairs that fit: the longest sum, and the longest that the shorter one can be.
+    pair, shorter, low, high = 0, 0, 0, len(fitting) - 1
     while low <= high:
-        total = fitting[low] + fitting[high]
-        if total > room or (low == high and counts[fitting[low]] < 2):
+        if fitting[low] + fitting[high] > room or (low == high and available[fitting[low]] < 2):
             high -= 1
         else:
-            best = max(best, total)
+            pair, shorter = max(pair, fitting[low] + fitting[high]), max(shorter, fitting[low])
             low += 1
-    return best
+    single = fitting[-1]
+    if single >= pair:
+        return [single]
+    beside = fitting[: bisect_left(fitting, room - single + 1)]
+    if beside and beside[-1] == single and available[single] < 2:
+        beside.pop()
+    return [single, beside[-1]] if beside and beside[-1] >= shorter else None
 
 
 def best_fit(counts: Counter, capacity: int) -> list[tuple[list[int], int]]:
@@ -104,6 +114,36 @@ def best_fit(counts: Counter, capacity: int) -> list[tuple[list[int], int]]:
     return [x for x in groups if x[1]]
 
 
+def fullest_fit(counts: Counter, capacity: int) -> list[tuple[list[int], int]]:
+    """Sequences one after the other, each with the longest document left and what fills the rest best."""
+    counts, lengths, groups = Counter(counts), sorted(counts), []
+    while lengths:
+        longest = lengths[-1]
+        room, sums, steps = capacity - longest, 1, []  # bit i of ``sums``: i ids can be filled
+        for i in range(bisect_left(lengths, room + 1) - 1, -1, -1):
+            length, many = lengths[i], 1
+            left = min(counts[length] - (length == longest), room // length)
+            while left > 0 and not sums >> room & 1:
+                many = min(many, left)
+                steps.append((length, many, sums))
+                sums |= (sums << many * length) & ((2 << room) - 1)
+                left, many = left - many, 2 * many
+            if sums >> room & 1:
+                break
+        filled, members = sums.bit_length() - 1, Counter([longest])
+        for length, many, before in reversed(steps):
+            if not before >> filled & 1:
+                members[length] += many
+                filled -= many * length
+        times = min(counts[x] // n for x, n in members.items())
+        groups.append((list(members.elements()), times))
+        for x, n in members.items():
+            counts[x] -= times * n
+            if not counts[x]:
+                lengths.pop(bisect_left(lengths, x))
+    return groups
+
+
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:
     """Where the documents of each length go.
 
@@ -111,7 +151,11 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataF
     sequence from ``sequence`` on, starting at ``offset``.  The table's size depends on the capacity only.
     """
     left = Counter({k: v for k, v in counts.items() if v > 0})
-    groups = dominant_sets(left, capacity) + best_fit(+left, capacity)
+    fixed = dominant_sets(left, capacity)
+    groups, least = best_fit(+left, capacity), -(-sum(k * v for k, v in left.items()) // capacity)
+    if sum(times for _, times in groups) > least:
+        groups = min(groups, fullest_fit(+left, capacity), key=lambda x: sum(times for _, times in x))
+    groups = fixed + groups
     used, sequence, rows = Counter(), 0, []
     for members, times in groups:
         offset = 0

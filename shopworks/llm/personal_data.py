@@ -27,11 +27,16 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-#: Cyrillic and Greek letters that look like Latin ones.
-LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХІЈЅοΟ", "aeopcyxijsABEKMHOPCTXIJSoO"))
-#: Full-width forms of ASCII, and digits of other scripts.
-LOOKALIKES |= {chr(i + 0xFEE0): chr(i) for i in range(0x21, 0x7F)}
-LOOKALIKES |= {chr(i): str(unicodedata.decimal(chr(i))) for i in range(0x80, 0x20000) if chr(i).isdecimal()}
+#: Characters whose compatibility form is one ASCII character: full-width, mathematical, circled and so on.
+LOOKALIKES = {
+    chr(i): form for i in range(0x100, 0x20000) if len(form := unicodedata.normalize("NFKC", chr(i))) == 1 and "!" <= form <= "~"
+}
+LOOKALIKES |= {chr(i): str(unicodedata.decimal(chr(i))) for i in range(0x100, 0x20000) if chr(i).isdecimal()}
+#: Cyrillic, Greek and Armenian letters that look like Latin ones.
+LOOKALIKES |= dict(zip("аеорсухіјѕһԁԛԝӏАВЕКМНОРСТУХІЈЅԚԜ", "aeopcyxijshdqwlABEKMHOPCTYXIJSQW"))
+LOOKALIKES |= dict(zip("αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧհոսօ", "aiknopuABEZHIKMNOPTYXhnuo"))
+#: Invisible characters that may stand within a word.
+HIDDEN = "[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]"
 TO_LATIN = str.maketrans(LOOKALIKES)
 
 #: Words that follow "dot" in sentences and end no domain.
@@ -40,23 +45,31 @@ NO_ENDING = "an|and|are|but|for|from|he|if|of|on|or|that|the|then|this|was|we|wh
 NO_MAILBOX = frozenset("available are directory found here hosted is it live located look me more online out page read see shop site sold us visit website".split())
 
 _DIGIT = "|".join(DIGIT_WORDS)
-_OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
-_DOT = rf"(?:{_OPEN}dot{_CLOSE}(?=[a-z0-9])|(?<=[a-z0-9])\s{{1,3}}dot\s{{1,3}}(?!(?:{NO_ENDING})\b)(?=[a-z0-9]))"
+# White space is taken from the beginning of a run, whatever its length, so no run is read twice.
+_OPEN, _CLOSE = r"(?<!\s)\s*+[\[({<]\s*+", r"\s*+[\])}>]\s*+"
+_DOT = rf"(?:{_OPEN}dot{_CLOSE}(?=[a-z0-9])|(?<=[a-z0-9])\s++dot\s++(?!(?:{NO_ENDING})\b)(?=[a-z0-9]))"
 _SITE = r"(?:[a-z0-9-]{1,63}\.){1,5}(?-i:[a-z]{2,24}|[A-Z]{2,24})\b"
 DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?=(?:[a-z0-9-]{{1,63}}\.){{0,3}}[a-z0-9-]{{1,63}}{_DOT}(?:[a-z0-9-]{{1,63}}(?:{_DOT}|\.)){{0,3}}[a-z]{{2,63}}\b))"
-    rf"|(?P<site>[ \t]{{1,3}}at[ \t]{{1,3}}(?={_SITE}))|(?P<dot>{_DOT})"
-    rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|(?:{_DIGIT})\b))|(?P<digit>\b(?:{_DIGIT})\b)",
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<!\s)\s++at\s++(?=(?:[a-z0-9-]{{1,63}}\.){{0,3}}[a-z0-9-]{{1,63}}{_DOT}(?:[a-z0-9-]{{1,63}}(?:{_DOT}|\.)){{0,3}}[a-z]{{2,63}}\b))"
+    rf"|(?P<site>(?<![ \t])[ \t]++at[ \t]++(?={_SITE}))|(?P<dot>{_DOT})"
+    rf"|(?P<plus>\bplus\s++(?=[0-9]|(?:{_DIGIT})\b))|(?P<digit>\b(?:{_DIGIT})\b)|(?P<hidden>{HIDDEN}+)",
     re.IGNORECASE,
 )
 #: Signs of a disguise in lower-cased text: a bare "dot", "at" before a domain, a bracketed word, or two digits in a row
 #: of which the first is spelled.
 BARE = re.compile(r"dot\s")
-AT_SITE = re.compile(r"at[ \t]{1,3}[a-z0-9-]{1,63}\.[a-z0-9]")
-BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot)\s{0,3}[\])}>]")
+AT_SITE = re.compile(r"at[ \t]+[a-z0-9-]{1,63}\.[a-z0-9]")
+BRACKETED = re.compile(r"[\[({<]\s*+(?:at|@|dot)\s*+[\])}>]")
+INVISIBLE = re.compile(HIDDEN)
 SPELLED = re.compile(rf"(?:{_DIGIT})[^a-z0-9]{{1,3}}(?:{_DIGIT}|[0-9])")
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a run of digits, with any number of leading zeros, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def _passes_luhn(digits: str) -> bool:
     values = [int(x) for x in reversed(digits)]
     return (sum(values[::2]) + sum(sum(divmod(2 * x, 10)) for x in values[1::2])) % 10 == 0
@@ -78,7 +91,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def find_identifiers(text: str) -> list[tuple[str, int, int]]:
     """Identifiers as written: (kind, start, end) by kind and start."""
     found = [("email", *x) for x in _emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(_is_byte(x) for x in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and _passes_luhn(digits):
@@ -94,12 +107,12 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
     except UnicodeEncodeError:
         plain = text.translate(TO_LATIN)  # one character for one
     lower = plain.lower()
-    disguised = BARE.search(lower) or AT_SITE.search(lower) or BRACKETED.search(lower) or SPELLED.search(lower)
+    disguised = BARE.search(lower) or AT_SITE.search(lower) or BRACKETED.search(lower) or SPELLED.search(lower) or INVISIBLE.search(lower)
     parts, segments, done, length = [], [], 0, 0
     for m in DISGUISE.finditer(plain) if disguised else ():
         if m.lastgroup == "site" and lower[max(m.start() - 20, 0) : m.start()].split(" ")[-1] in NO_MAILBOX:
             continue
-        new = {"at": "@", "site": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or DIGIT_WORDS[m[0].lower()]
+        new = DIGIT_WORDS[m[0].lower()] if m.lastgroup == "digit" else {"dot": ".", "plus": "+", "hidden": ""}.get(m.lastgroup, "@")
         segments += [(length, done, m.start(), False), (length + m.start() - done, m.start(), m.end(), True)]
         parts += [plain[done : m.start()], new]
         length += m.start() - done + len(new)
@@ -134,7 +147,8 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, the number of plain identifiers of each kind, ``base_sha256`` (digest of the plain
     spans) and ``spans`` (plain and disguised ones as ``kind:start:end``, in characters, end exclusive).
-    NULL texts count as empty and have no spans; repeated rows and NULL ids stay as they are.
+    NULL texts count as empty and have no spans; repeated rows and NULL ids stay as they are; texts of any
+    length are read to their end; an empty table gives an empty result.
     """
     import pyarrow as pa
 

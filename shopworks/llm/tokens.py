@@ -9,6 +9,7 @@ ASCII controls); any other text is encoded whole.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -40,7 +41,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a text cannot smuggle in control tokens
+        #: Names of control tokens; the tokenizer finds them anywhere in a text, so such a text is encoded whole.
+        self.controls = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words_only = self.tokenizer.normalizer is not None  # lower case, white space dropped
         self.cut = (WORD_PIECES if self.words_only else BYTE_PIECES).findall
         # Many pieces are encoded in one go, with a mark between them that is a token of its own.
@@ -71,36 +73,44 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text (NULL counts as empty), a few at a time, as their words take many times their size."""
-        out, start, size = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size > self.MOST_CHARACTERS or end == len(texts):
-                out += self._encode(texts[start:end])
-                start, size = end, 0
+        out, start, size, collecting = [], 0, 0, gc.isenabled()
+        gc.disable()  # the many short lists made here hold no cycles, and looking for some takes a fifth of the time
+        try:
+            for end, text in enumerate(texts, 1):
+                size += len(text or "")
+                if size > self.MOST_CHARACTERS or end == len(texts):
+                    out += self._encode(texts[start:end])
+                    start, size = end, 0
+        finally:
+            if collecting:
+                gc.enable()
         return out
 
     def _encode(self, texts: Sequence[str | None]) -> list[bytes]:
         if len(self.words) > self.MOST_WORDS:
             self.words.clear()
-        out, split = [b""] * len(texts), {}
+        whole, pieces, split = {}, {}, {}
         for i, text in enumerate(texts):
             if not text:
                 continue
-            if OTHER_SCRIPT.search(text):
-                out[i] = self._ids([text])[0]
+            plain = text.lower() if self.words_only else text
+            if OTHER_SCRIPT.search(text) or any(x in text or x in plain for x in self.controls):
+                whole[i] = text
             elif self.words_only:
-                split[i] = text.lower().split()
+                split[i] = plain.split()
             elif BLANK_RUN.search(text):  # such a run is cut inside, so its parts cannot be looked up alone
-                out[i] = self._from_pieces([text])[0]
+                pieces[i] = text
             else:
-                first, *split[i] = text.split(" ")
-                out[i] = self._from_pieces([first])[0]
+                pieces[i], *split[i] = text.split(" ")
+        out = dict.fromkeys(range(len(texts)), b"")
+        out.update(zip(whole, self._ids(list(whole.values()))))
+        out.update(zip(pieces, self._from_pieces(list(pieces.values()))))
         missing = list(set().union(*split.values()).difference(self.words))
         blank = "" if self.words_only else " "
         self.words.update(zip(missing, self._from_pieces([blank + x for x in missing])))
         for i, words in split.items():
             out[i] += b"".join(map(self.words.__getitem__, words))
-        return out
+        return list(out.values())
 
 
 _encoders: dict[str, TextEncoder] = {}

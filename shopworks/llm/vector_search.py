@@ -64,7 +64,8 @@ def _scan(q_ids, queries, floors, v_ids, vectors, turn, top):
         if not len(active):
             break  # all later vectors are shorter
         bound = turned_q[active, :head] @ turned_v[part, :head].T + np.outer(rest_q[active], rest_v[part])
-        q, v = np.nonzero((bound * (1 + 1e-9) + 1e-6 >= floors[active, None]) & (q_ids[active, None] != v_ids[None, part]))
+        bound += 1e-9 * np.abs(bound) + 1e-6  # rounding must not lower a bound, be it negative
+        q, v = np.nonzero((bound >= floors[active, None]) & (q_ids[active, None] != v_ids[None, part]))
         q, v = active[q], v + at
         score = np.concatenate([np.einsum("ij,ij->i", queries[q[i : i + 65536]], vectors[v[i : i + 65536]]) for i in range(0, len(q), 65536)] or [np.empty(0)])
         keep = score >= floors[q]
@@ -115,11 +116,16 @@ def top_products(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> Data
 
     def first_floors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            floors = []
+            floors, needed = [], []
             for ids, vectors_ in zip(frame["ids"], frame["vectors"]):
                 ids, own = np.frombuffer(ids, "<i8"), np.frombuffer(vectors_).reshape(-1, width)
-                floors.append(_scan(ids, own, np.full(len(ids), -np.inf), lead_ids, lead_vectors, turn, top)[3].tobytes())
-            yield frame.assign(floors=floors)
+                floor = _scan(ids, own, np.full(len(ids), -np.inf), lead_ids, lead_vectors, turn, top)[3]
+                own_length = np.sqrt((own**2).sum(1))
+                # No vector shorter than this can reach the floor of any query in the block.
+                least = np.divide(floor, own_length, out=np.where(floor > 0, np.inf, -np.inf), where=own_length > 0)
+                floors.append(floor.tobytes())
+                needed.append(float(least.min()))
+            yield frame.assign(floors=floors, needed=needed)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -129,9 +135,11 @@ def top_products(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> Data
                 query, vector, score, _ = _scan(q_ids, own, np.frombuffer(row.floors), v_ids, others, turn, top)
                 yield pd.DataFrame({"query_id": query, "vec_id": vector, "score": score.astype(np.int64)})
 
-    asked = materialize(_blocks(queries, QUERY_BLOCK, width).mapInPandas(first_floors, f"{BLOCK}, floors binary"), "search-queries")
-    blocks = [x["block"] for x in packed.select("block").collect()]  # one number per VECTOR_BLOCK vectors
-    pairs = asked.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "floors", F.explode(F.lit(blocks)).alias("block")).join(packed, "block")
+    asked = materialize(_blocks(queries, QUERY_BLOCK, width).mapInPandas(first_floors, f"{BLOCK}, floors binary, needed double"), "search-queries")
+    # A query block meets only the vector blocks whose longest vector can matter; neither is shipped to the others.
+    blocks = packed.agg(F.collect_list(F.struct("longest", "block"))).scalar()  # two numbers per VECTOR_BLOCK vectors
+    pairs = asked.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "floors", "needed", F.inline(blocks).alias("reach", "block"))
+    pairs = pairs.where(F.col("reach") * (1 + 1e-9) + 1e-6 >= F.col("needed")).join(packed, "block")
     best = pairs.select("q_ids", "q_vectors", "floors", "ids", "vectors").mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

@@ -1,17 +1,20 @@
 """Corpus operators against brute force, round trips and held-out labels, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shopworks.llm import exact_dedup, licences, mixing, near_dedup, packing, personal_data, quality, token_files, toxicity, vector_search
-from shopworks.llm.tokens import text_encoder, tokenizer_path
+from shopworks.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, keep_id string, row long"
 WORDS = "ale bay cod dew elk fig gum hay ivy jam kin log mud nut oak pea rye sap tea urn vat wax yam zip".split()
@@ -24,7 +27,7 @@ def made_up_texts(n=120, seed=3):
         words = texts[rng.randrange(n)].split()
         words[rng.randrange(len(words))] = "new"
         texts[i] = " ".join(words)
-    return [*texts, None, "", " \t\n", texts[0], texts[0].replace(" ", "  "), texts[1].upper(), "one two", "long " * 30_000, "é ß 漢字 " * 9]
+    return [*texts, None, "", " \t\n", texts[0], texts[0].replace(" ", "  "), texts[1].upper(), "one two", "long " * 30_000, "é ß 漢字 " * 9, "a <|endoftext|> b", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,21 @@ def test_exact_duplicates(docs):
     assert exact_dedup.mark_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 60])
+def test_content_sort_of_many_texts(spark, copies):
+    """With 60 copies some texts exceed a thousandth of all rows; without, only the sort finds equal ones."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(WORDS, k=2)) + f" {i // 3}" for i in range(6000)] + ["often  seen"] * copies + ["often seen", None, ""]
+    rng.shuffle(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    found = exact_dedup.mark_duplicates(table).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256").collect()
+    same = {}
+    for i, text in enumerate(texts):
+        same.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(i)
+    expected = [(i, ids[0], len(ids), i == ids[0], hashlib.sha256(text.encode()).hexdigest()) for text, ids in same.items() for i in ids]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def brute_components(texts):
     sets = {}
     for i, t in texts.items():
@@ -105,7 +123,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     found = token_files.read_token_files(manifest).orderBy("start").collect()
     texts, start = texts_of(docs), 0
     assert [r["doc_id"] for r in found] == sorted(r["doc_id"] for r in docs.collect())
-    encoder = text_encoder(path).tokenizer
+    encoder = Tokenizer.from_file(path)
     for r in found:
         ids = np.array([*encoder.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 2], "<u4")
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids), zlib.crc32(ids.tobytes()))
@@ -118,7 +136,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
 def test_packing_covers_every_token_once(docs):
     path = tokenizer_path("word_bpe_49k.json")
     rows = packing.pack_sequences(docs, path, capacity=64).collect()
-    tokens = sum(len(text_encoder(path).tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
+    tokens = sum(len(Tokenizer.from_file(path).encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
     sequences = {}
     for r in rows:
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
@@ -133,6 +151,39 @@ def test_packing_covers_every_token_once(docs):
     assert packing.pack_sequences(docs.limit(0), path).count() == 0
 
 
+def fewest_sequences(lengths, capacity):
+    """Smallest number of sequences for a few documents, by trying every way."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for j in range(len(rooms)):
+            if rooms[j] >= lengths[i]:
+                place(i + 1, [*rooms[:j], rooms[j] - lengths[i], *rooms[j + 1 :]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_fixed_sets_are_part_of_a_best_packing():
+    rng = random.Random(1)
+    for _ in range(400):
+        capacity = rng.choice([10, 20, 30])
+        lengths = sorted((rng.randint(1, capacity) for _ in range(rng.randint(1, 8))), reverse=True)
+        left = Counter(lengths)
+        fixed = packing.dominant_sets(left, capacity)
+        rest = sorted(left.elements(), reverse=True)
+        assert all(sum(members) <= capacity for members, _ in fixed)
+        assert sum(times for _, times in fixed) + fewest_sequences(rest, capacity) == fewest_sequences(lengths, capacity)
+    assert packing.plan_sequences(Counter([10, 8, 4, 4, 4, 3, 3, 3]), 20)["sequence"].max() == 1  # two sequences
+
+
 def test_mix_meets_targets_and_repeats(docs):
     size = mixing.word_count(F.col("text"))
     rows = mixing.plan_copies(docs.where("doc_id < 120"), size).select("row.*", "size", "source_size", "target", "copies").collect()
@@ -164,6 +215,54 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.top_products(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_vector_search_with_negative_scores_only(spark, sign):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(1, 4000, (900, 5)).astype(float)
+    vectors[::2] *= -1  # every query meets vectors of the other sign
+    queries = vectors[::2][:30] * sign
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[1::2])], "vec_id long, vector array<double>")
+    asked = spark.createDataFrame([(1000 + i, v.tolist()) for i, v in enumerate(queries)], "vec_id long, vector array<double>")
+    found = vector_search.top_products(asked, table).collect()
+    scores = queries @ vectors[1::2].T
+    expected = {(1000 + q, rank, i, int(scores[q, i])) for q in range(30) for rank, i in enumerate(sorted(range(450), key=lambda i: (-scores[q, i], i))[:20], 1)}
+    assert set(map(tuple, found)) == expected
+
+
+def plain_identifiers(text):
+    """The identifiers as written, by one pattern per kind."""
+    found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        if all((x.lstrip("0") or "0").isdigit() and len(x.lstrip("0")) < 4 and int(x.lstrip("0") or 0) <= 255 for x in m[0].split(".")):
+            found.append(("ip", *m.span()))
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(x) for x in m[0] if x.isdigit()]
+        doubled = sum(x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(reversed(digits)))
+        if 16 <= len(digits) <= 19 and doubled % 10 == 0:
+            found.append(("card", *m.span()))
+    for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+        if 8 <= sum(x.isdigit() for x in m[0]) <= 15:
+            found.append(("phone", *m.span()))
+    return found
+
+
+def test_personal_data_as_written_equals_patterns(spark):
+    # All texts are made up of random pieces for the test.
+    rng = random.Random(9)
+    parts = ["a", "b.c", "@", ".", "-", " ", "+1", "12", "0", "255", "256", "4111 1111 1111 1111", "(555)", "x.org", "%", "10.0.0.1", "\n", "é"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)]
+    texts += ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1", "1" * 9000, " " * 9000 + "at", "a " * 50_000, "a@" * 20_000, None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in personal_data.mark_personal_data(table).collect()}
+    for i, text in enumerate(texts):
+        found = plain_identifiers(text or "")
+        joined = ",".join(f"{k}:{s}:{e}" for k, s, e in found)
+        assert rows[i]["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest(), text
+        assert [rows[i][f"n_{k}"] for k in personal_data.KINDS] == [sum(x[0] == k for x in found) for k in personal_data.KINDS]
+        assert not joined or set(joined.split(",")) <= set(rows[i]["spans"].split(","))
+    assert personal_data.mark_personal_data(table.limit(0)).count() == 0
+
+
 def test_personal_data_plain_and_disguised(spark):
     # Addresses and numbers are made up for the test.
     texts = ["a.b@c.example.org, 10.0.0.1 and 999.1.1.1", "ann [at] mail [dot] example.org", "call plus one two three four 555 6 7 8", "4111 1111 1111 1111", None, "", "look at this dot on it"]
@@ -178,7 +277,7 @@ def disguised(text):
 
 def test_disguised_identifier_longer_than_its_plain_part():
     # Addresses and numbers are made up for the test.
-    for text in ("j\u043ehn@example.com", "+1 555 123 45 six seven"):
+    for text in ("j\u043ehn@example.com", "+1 555 123 45 six seven", "jo\u200bhn@exam\u00adple.com", "\U0001d423ohn@example.com", "ann     [ at ]      example.org"):
         assert disguised(text) == [text]
     assert disguised("ann@example.org or one two") == []
 
