@@ -32,7 +32,7 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
     #: Cached pieces and words per worker; a full cache is emptied, which costs time but no results.
-    MOST_PIECES, MOST_WORDS = 500_000, 250_000
+    MOST_PIECES, MOST_WORDS = 400_000, 200_000
     #: Characters that are split into words at a time.
     MOST_CHARACTERS = 1 << 20
 

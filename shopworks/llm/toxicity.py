@@ -130,6 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """
 
     def buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drop_encoders()
         known = _Buckets()
         for frame in frames:
             words = [np.array(text_buckets(text, known), "<i8").tobytes() for text in frame["text"]]
