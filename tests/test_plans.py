@@ -16,7 +16,7 @@ JOBS = {
     and getattr(module, name).__code__.co_varnames[:2] == ("spark", "root")
 }
 # Windows without partition keys are allowed only over the daily spine (bounded by the calendar).
-CALENDAR_WINDOW_JOBS = {"metric_cumulative_revenue", "cumulative_revenue_by_month", "metric_orders_last_7_days"}
+CALENDAR_WINDOW_JOBS = {"active_customers", "metric_cumulative_revenue", "cumulative_revenue_by_month", "metric_orders_last_7_days"}
 FORBIDDEN = ("CartesianProductExec", "BroadcastNestedLoopJoinExec")
 
 
