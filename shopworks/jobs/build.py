@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopworks.jobs._common import file_stamps, location_key, sources
+from shopworks.jobs._common import file_stamps, location_key, sources, state_dir
 from shopworks.jobs.quality import model_frames
 from shopworks.operators.metrics import time_bounds, time_spine
 from shopworks.plans.customer_loads import KEY, SIGNUP
@@ -13,12 +13,13 @@ from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers, mart_or
 from shopworks.plans.models import RetailModels
 from shopworks.plans.quality_suite import quality_report
 from shopworks.plans.refresh import SEQUENCE, apply_deliveries, changed_customers, refresh_customers, refresh_orders
+from shopworks.plans.saved_queries import SavedQueryResults
 from shopworks.plans.staging import stg_orders
 from shopworks.plans.docs import MART_DOCS
 from shopworks.session import materialize, new_run_dir, run_concurrently
 from shopworks.sources.feed import split_order_feed
 from shopworks.sources.read import source_path
-from shopworks.sources.sinks import materialize_table, replace_table, write_partitioned
+from shopworks.sources.sinks import export_query, materialize_table, replace_table, write_partitioned
 
 STAGING_MODELS = ["stg_customers", "stg_locations", "stg_orders", "stg_order_items", "stg_products", "stg_supplies"]
 MARTS_DATABASE = "marts"
@@ -100,3 +101,21 @@ def refresh_marts(spark: SparkSession, root: str, database: str | None = None) -
         materialize_table(rows, names[name], *MART_DOCS[name])
     replace_table(after, names["landed_orders"])
     return spark.table(names["customers"]).select(*CUSTOMER_MART_COLUMNS)
+
+
+def refresh_saved_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the order feed to the stored results of the saved queries and return the orders of new customers.
+
+    The results are built once for each state of the raw tables and then kept by signed changes, so a refresh
+    reads the orders that the new deliveries concern and repeating it changes nothing.  All three are published
+    as views: ``current_new_customer_orders``, ``current_order_metrics`` and ``current_weekly_revenue``.
+    """
+    src = sources(spark, root)
+    raw = (source_path(src.root, name) for name in ("customers", "orders", "items", "products", "supplies"))
+    state = state_dir(spark, "saved_queries", f"{root} {sorted(file_stamps(spark, *raw).items())}")
+    results = SavedQueryResults(spark, state, RetailModels(src))
+    valid, _ = split_order_feed(src.feed())
+    results.refresh(valid)
+    export_query(results.order_metrics(), "current_order_metrics", export_as="view")
+    export_query(results.weekly_revenue(), "current_weekly_revenue", export_as="view")
+    return export_query(results.new_customer_orders(), "current_new_customer_orders", export_as="view")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from shopworks.jobs._common import sources
 from shopworks.operators.metrics import DAY, group_spine, time_bounds, time_spine
 from shopworks.plans import retail_metrics as B
+from shopworks.plans import returning_customers
 from shopworks.plans.models import RetailModels
 from shopworks.session import materialize
 
 # The shop that ``filtered_daily_metrics`` reports on.
 FILTER_LOCATION = "Harbor Row"
+# The day from which ``predict_returning_customers`` looks ahead.
+PREDICTION_START = "2025-01-04 00:00:00"
 
 
 def _m(spark: SparkSession, root: str) -> RetailModels:
@@ -143,6 +146,12 @@ def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return B.order_value_percentiles(_m(spark, root).stg_orders)
 
 
+def predict_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's chance to order in the four weeks from ``PREDICTION_START``, and whether they did."""
+    src = sources(spark, root)
+    return returning_customers.returning_customers(src.customers, src.orders, PREDICTION_START)
+
+
 def metric_tax_paid(spark: SparkSession, root: str) -> DataFrame:
     """Daily sum of tax paid."""
     return B.tax_paid(_m(spark, root).stg_orders)

@@ -31,6 +31,8 @@ OUTPUT_COLUMNS: dict[str, str] = {
         "last_ordered_at timestamp, lifetime_spend_pretax decimal(29,2), lifetime_tax_paid decimal(29,2), "
         "lifetime_spend decimal(29,2), customer_type string"
     ),
+    "refresh_saved_queries": "customer_name string, metric_time__day date, orders bigint",
+    "predict_returning_customers": "customer_id string, order_probability double, has_ordered boolean",
     "running_totals_by_location": (
         "location_id string, metric_time__day date, orders_last_7_days bigint, cumulative_revenue decimal(29,2)"
     ),
