@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from shopworks import session
 
 
@@ -22,3 +24,16 @@ def test_configure_sets_utc_and_adaptive_execution(spark):
 def test_run_concurrently_returns_every_result(spark):
     results = session.run_concurrently({str(i): (lambda i=i: spark.range(i).count()) for i in range(4)})
     assert results == {"0": 0, "1": 1, "2": 2, "3": 3}
+
+
+def test_materialize_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle")}
+
+    before = shuffle_files()
+    stored = session.materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert stored.count() == 7
+    assert not {x for x in shuffle_files() - before if x.endswith(".data")}
