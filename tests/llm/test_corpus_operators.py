@@ -107,6 +107,24 @@ def test_large_cluster_is_cut_into_tiles(spark, monkeypatch):
     assert found == brute_components(texts)
 
 
+def test_clustered_texts_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MOST_SENT", 40)
+    shipped = []
+    tiles = near_dedup._tiles
+
+    def counted(*args):
+        part = tiles(*args)
+        shipped.append(part.count())
+        return part
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted)
+    texts = {3 * i + k: " ".join(f"w{i}x{j}" for j in range(40 + k)) for i in range(60) for k in range(3)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 3 for i in texts}
+    assert len(shipped) == 5 and sum(shipped) == len(texts) and max(shipped) < len(texts) / 2
+
+
 def test_texts_handled_together_do_not_grow_with_the_cluster(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "TILE", 8)
     texts = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
