@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopworks.jobs import build, streams
-from shopworks.streaming.country_history import CountryHistoryStream
+from shopworks.streaming.country_history import CountryHistoryStream, country_versions
 from tests.conftest import data_dir, rows
 from tests.test_streaming import _chunks, _drop_last_commit
 
@@ -16,7 +16,7 @@ from tests.test_streaming import _chunks, _drop_last_commit
 @pytest.fixture()
 def root():
     folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "root")
-    shutil.copytree(data_dir("sf0.001"), folder)
+    shutil.copytree(data_dir("sf0.001"), folder, copy_function=shutil.copyfile)  # the copies can be written
     return folder
 
 
@@ -55,6 +55,16 @@ def test_country_history_in_any_batches(spark):
     assert history.where("valid_to IS NULL").groupBy("customer_id").count().where("count <> 1").count() == 0
 
 
+def test_country_versions_need_no_python_per_customer(spark):
+    saves = spark.sql("""SELECT 'c' AS customer_id, timestamp_seconds(t) AS changed_at, n AS change_seq, code AS customer_country_code
+        FROM VALUES (10L, 1L, 'NL'), (30L, 2L, 'NL'), (20L, 3L, 'BR'), (20L, 4L, NULL) AS saves(t, n, code)""")
+    versions = country_versions(saves)
+    assert rows(versions.selectExpr("customer_country_code", "unix_seconds(valid_from)", "unix_seconds(valid_to)")) == rows(
+        [("NL", 10, 20), (None, 20, 30), ("NL", 30, None)]
+    )
+    assert "Pandas" not in versions._jdf.queryExecution().toString()
+
+
 def test_marts_are_rebuilt_for_a_new_customer(spark, root):
     customers = spark.read.parquet(os.path.join(root, "raw_customers.parquet"))
     before = build.refresh_marts(spark, root).count()
