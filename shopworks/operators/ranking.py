@@ -5,8 +5,8 @@ holding a third of the data would be sorted by a single task.  The operators
 here avoid that:
 
 * ``sequence_number`` numbers rows within a group in a given order.  It cuts
-  each group into ordered cells along the leading order keys (for orders: the
-  day and a prefix of the order id), numbers rows within each cell, and adds
+  each large group into ordered cells along the leading order keys (for orders:
+  the day and a prefix of the order id), numbers rows within each cell, and adds
   the row count of the group's earlier cells.  The cell count table has one
   row per cell, and its running sum is ordered per group over cells only.
 * ``first_per_key`` keeps one row per key with an aggregate (``min`` over a
@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: ``sequence_number`` cuts groups with more rows than this into cells, but only so many, the largest.
+LARGE_GROUP, MOST_LARGE_GROUPS = 1_000, 1_000
+
+
 def _orderable(dt: T.DataType) -> bool:
     return not isinstance(dt, T.MapType)
 
@@ -63,6 +67,7 @@ def sequence_number(
     order_by: Sequence[tuple[str, str]],
     name: str = "row_number",
     buckets: Sequence[tuple[str, int | None]] | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 in the given order (NULL keys form one group).
 
@@ -72,13 +77,16 @@ def sequence_number(
     are only ever swapped between identical rows and a recomputed partition
     gives the same answer.
 
-    ``buckets`` cuts each group into ordered cells along the leading order
-    keys: ``(column, None)`` uses the value, ``(column, k)`` the first ``k``
-    characters of a text key, which keeps the order.  Rows are numbered
+    ``buckets`` cuts the largest groups into ordered cells along the leading
+    order keys: ``(column, None)`` uses the value, ``(column, k)`` the first
+    ``k`` characters of a text key, which keeps the order.  Rows are numbered
     within their cell (a shuffle on group and cell, so a huge group is spread
     over many tasks), and each cell adds the row count of the group's earlier
-    cells, taken from a count table with one row per cell.  The default cell
-    is the first order key.
+    cells, taken from a count table with one row per cell.  Any other group is
+    one cell and needs no counts.  The default cell is the first order key.
+
+    The counts are taken from ``counted`` if given: a table that is cheaper to
+    read than ``df`` and has the same rows of each of its groups.
     """
     buckets = list(buckets or [(order_by[0][0], None)])
     directions = dict(order_by)
@@ -87,22 +95,30 @@ def sequence_number(
             raise ValueError("buckets must follow the leading order keys")
     types = {f.name: f.dataType for f in df.schema.fields}
     group_cols, cell_cols, cell_order = [], [], []
+    is_large = F.col("_seq_large")  # NULL in the other groups
     for i, c in enumerate(partition_by):
         group_cols += _null_safe(F.col(c), f"_sg{i}", types[c])
     for i, (c, width) in enumerate(buckets):
-        value = F.substring(F.col(c), 1, width) if width else F.col(c)
+        value = F.when(is_large, F.substring(F.col(c), 1, width) if width else F.col(c))
         cell_cols += _null_safe(value, f"_sb{i}", T.StringType() if width else types[c])
         cell_order.append((value, f"_sb{i}", directions[c]))
     g_names = [f"_sg{i}_{s}" for i in range(len(partition_by)) for s in ("n", "v")]
     c_names = [f"_sb{i}_{s}" for i in range(len(buckets)) for s in ("n", "v")]
-    keyed = df.select("*", *group_cols, *cell_cols, *[v.alias(n) for v, n, _ in cell_order])
+    counted = df if counted is None else counted
+    sizes = counted.select(*group_cols).groupBy(*g_names).agg(F.count(F.lit(1)).alias("_seq_n"))
+    large = sizes.where(F.col("_seq_n") > LARGE_GROUP).orderBy(F.desc("_seq_n")).limit(MOST_LARGE_GROUPS)
+    large = F.broadcast(large.select(*g_names, F.lit(True).alias("_seq_large")))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        grouped = rows.select("*", *group_cols).join(large, g_names, "left")
+        return grouped.select("*", *cell_cols, *[v.alias(n) for v, n, _ in cell_order])
 
     used = set(partition_by) | {c for c, _ in order_by}
     ties = [(f.name, "asc") for f in df.schema.fields if f.name not in used and _orderable(f.dataType)]
     local = Window.partitionBy(*g_names, *c_names).orderBy(*_sort_spec(list(order_by) + ties))
-    numbered = keyed.withColumn("_seq_local", F.row_number().over(local))
+    numbered = keyed(df).withColumn("_seq_local", F.row_number().over(local))
 
-    cells = keyed.groupBy(*g_names, *c_names, *[n for _, n, _ in cell_order]).agg(F.count(F.lit(1)).alias("_seq_n"))
+    cells = keyed(counted).where(is_large).groupBy(*g_names, *c_names, *[n for _, n, _ in cell_order]).agg(F.count(F.lit(1)).alias("_seq_n"))
     earlier = (
         Window.partitionBy(*g_names)
         .orderBy(*_sort_spec([(n, how) for _, n, how in cell_order]))
@@ -111,8 +127,8 @@ def sequence_number(
     offsets = cells.select(
         *g_names, *c_names, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_offset")
     )
-    joined = numbered.join(offsets, [*g_names, *c_names], "inner")
-    number = (F.col("_seq_local") + F.col("_seq_offset")).cast("bigint")
+    joined = numbered.join(offsets, [*g_names, *c_names], "left")
+    number = (F.col("_seq_local") + F.coalesce("_seq_offset", F.lit(0))).cast("bigint")
     return joined.select(*df.columns, number.alias(name))
 
 

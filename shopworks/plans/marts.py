@@ -54,6 +54,7 @@ SUM_MONEY = "decimal(29,2)"
 
 # Order ids are uuid-like; two leading characters split a customer's day into up to 256 cells.
 ORDER_ID_PREFIX = 2
+ORDER_NUMBER = "customer_order_number"
 
 
 def supply_cost_per_product(stg_supplies: DataFrame) -> DataFrame:
@@ -70,9 +71,11 @@ def order_items_with_location(
     )
     costs = supply_cost_per_product(stg_supplies)
     orders = stg_orders.select("order_id", "ordered_at", "location_id")
-    # Small dimensions first (broadcast when small), the large order join last.
-    items = stg_order_items.join(products, "product_id", "left").join(costs, "product_id", "left")
-    return items.join(orders, "order_id", "left").select(*ITEM_MART_COLUMNS, "location_id")
+    # The large order join first, so that only keys are shuffled; the dimensions are broadcast when small.
+    items = stg_order_items.join(orders, "order_id", "left")
+    return items.join(products, "product_id", "left").join(costs, "product_id", "left").select(
+        *ITEM_MART_COLUMNS, "location_id"
+    )
 
 
 def mart_order_items(
@@ -124,26 +127,32 @@ def orders_with_items(stg_orders: DataFrame, order_items: DataFrame, subtotals:
     )
 
 
-def number_customer_orders(orders: DataFrame) -> DataFrame:
+def number_customer_orders(orders: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Add ``customer_order_number``: a customer's orders counted from 1 by order day
     (NULL last), then order id, then total (NULL customers form one group).
 
     It is computed with the skew-safe ``sequence_number``, cut into cells by
     day and order-id prefix, so that a house account holding a large share of
-    orders does not land on one task.
+    orders does not land on one task.  ``counted`` may hold the same orders of
+    these customers in a form that is cheaper to read.
     """
     return sequence_number(
         orders,
         ["customer_id"],
         [("ordered_at", "asc_nulls_last"), ("order_id", "asc"), ("order_total_cents", "asc")],
-        name="customer_order_number",
+        name=ORDER_NUMBER,
         buckets=[("ordered_at", None), ("order_id", ORDER_ID_PREFIX)],
+        counted=counted,
     )
 
 
 def mart_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Orders with item rollups, food/drink flags and the customer's order number."""
-    return number_customer_orders(orders_with_items(stg_orders, order_items))
+    """Orders with item rollups, food/drink flags and the customer's order number.
+
+    The orders are numbered before the rollups make them wider.
+    """
+    numbered = orders_with_items(number_customer_orders(stg_orders), order_items)
+    return numbered.select(*[c for c in numbered.columns if c != ORDER_NUMBER], ORDER_NUMBER)
 
 
 def customer_order_summary(stg_orders: DataFrame, cutoff: _dt.datetime | str | None = None) -> DataFrame:

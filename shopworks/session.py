@@ -13,12 +13,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on.  Time zone: all source times are UTC.
+# Settings every job relies on.  Time zone: all source times are UTC.  Zstandard: the ids that fill most tables
+# are hexadecimal text, which Snappy hardly shortens.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -62,12 +64,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame once to a fresh folder under the shared folder and read it back.
+def store(df: DataFrame, name: str) -> str:
+    """Write a DataFrame to a fresh folder under the shared folder and return the folder.
 
-    Used where one intermediate result feeds several later steps: the plan is
-    computed a single time (``checkpoint()`` would compute it twice unless
-    cached) and the lineage is cut, so a lost executor only re-reads files.
     Shuffle files are dropped when the write has ended, as nothing reads them
     again; otherwise those of all steps would pile up until the job is over.
     """
@@ -75,7 +74,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame once to a fresh folder under the shared folder and read it back.
+
+    Used where one intermediate result feeds several later steps: the plan is
+    computed a single time (``checkpoint()`` would compute it twice unless
+    cached) and the lineage is cut, so a lost executor only re-reads files.
+    """
+    return df.sparkSession.read.parquet(store(df, name))
 
 
 def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:

@@ -59,3 +59,11 @@ def test_sequence_number_on_date_cells(spark):
     got = sequence_number(df, ["cust"], [("d", "asc_nulls_last"), ("oid", "asc")], name="n")
     w = Window.partitionBy("cust").orderBy(F.col("d").asc_nulls_last(), "oid", "day", "v")
     assert rows(got) == rows(df.withColumn("n", F.row_number().over(w)))
+
+
+def test_sequence_number_with_counts_of_another_table(spark):
+    df = _skewed(spark)
+    some = df.where("cust IN ('hot', 'c1', 'c2') OR cust IS NULL")
+    got = sequence_number(some, ["cust"], [("day", "asc_nulls_last"), ("oid", "asc")], name="n", counted=df.drop("v"))
+    w = Window.partitionBy("cust").orderBy(F.col("day").asc_nulls_last(), "oid", "v")
+    assert rows(got) == rows(some.withColumn("n", F.row_number().over(w)))
