@@ -12,14 +12,14 @@ from shopworks.plans.customer_loads import KEY, SIGNUP
 from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers, mart_orders
 from shopworks.plans.models import RetailModels
 from shopworks.plans.quality_suite import quality_report
-from shopworks.plans.refresh import SEQUENCE, apply_deliveries, changed_customers, refresh_customers, refresh_orders
+from shopworks.plans.refresh import SEQUENCE, apply_deliveries, changed_customers, delivered_orders, refresh_customers, refresh_orders
 from shopworks.plans.saved_queries import SavedQueryResults
 from shopworks.plans.staging import stg_orders
 from shopworks.plans.docs import MART_DOCS
-from shopworks.session import materialize, new_run_dir, run_concurrently
+from shopworks.session import materialize, new_run_dir, run_concurrently, store
 from shopworks.sources.feed import split_order_feed
 from shopworks.sources.read import source_path
-from shopworks.sources.sinks import export_query, materialize_table, replace_table, write_partitioned
+from shopworks.sources.sinks import export_query, materialize_table, point_table, replace_table, write_partitioned
 
 STAGING_MODELS = ["stg_customers", "stg_locations", "stg_orders", "stg_order_items", "stg_products", "stg_supplies"]
 MARTS_DATABASE = "marts"
@@ -80,26 +80,28 @@ def refresh_marts(spark: SparkSession, root: str, database: str | None = None) -
     raw = (source_path(src.root, name) for name in ("customers", "orders", "items", "products", "supplies"))
     database = database or f"marts_{location_key(f'{root} {sorted(file_stamps(spark, *raw).items())}')}"
     names = {name: f"{database}.{name}" for name in ("orders", "customers", "landed_orders", "rejected_deliveries")}
-    if not spark.catalog.tableExists(names["landed_orders"]):
+    if spark.catalog.tableExists(names["landed_orders"]):
+        before = spark.table(names["landed_orders"])
+    else:
         build_marts(spark, root, database)
-        replace_table(src.orders.withColumn(SEQUENCE, F.lit(None).cast("bigint")), names["landed_orders"])
+        before = src.orders.withColumn(SEQUENCE, F.lit(None).cast("bigint"))
 
-    before = spark.table(names["landed_orders"])
     valid, rejected = split_order_feed(src.feed())
     replace_table(rejected, names["rejected_deliveries"])
-    after = materialize(apply_deliveries(before, valid), "landed-orders")
-    changed = materialize(changed_customers(before, after), "changed-customers")
-    orders = stg_orders(after)
+    folders = {"landed_orders": store(apply_deliveries(before, valid), "landed-orders")}
+    after = spark.read.parquet(folders["landed_orders"])
+    delivered = materialize(delivered_orders(before, after), "delivered-orders")
+    changed = materialize(changed_customers(before, delivered), "changed-customers")
+    orders, customers = (spark.table(names[name]) for name in ("orders", "customers"))
+    now, new = stg_orders(after), stg_orders(delivered)
     refreshed = run_concurrently({
-        "orders": lambda: materialize(
-            refresh_orders(spark.table(names["orders"]), orders, m.stg_order_items, m.stg_products, m.stg_supplies, changed),
-            "orders",
+        "orders": lambda: store(
+            refresh_orders(orders, now, new, m.stg_order_items, m.stg_products, m.stg_supplies, changed), "orders"
         ),
-        "customers": lambda: materialize(refresh_customers(spark.table(names["customers"]), orders, changed), "customers"),
+        "customers": lambda: store(refresh_customers(customers, now, changed), "customers"),
     })
-    for name, rows in refreshed.items():
-        materialize_table(rows, names[name], *MART_DOCS[name])
-    replace_table(after, names["landed_orders"])
+    for name, folder in (refreshed | folders).items():  # the landed orders last
+        point_table(spark, names[name], folder)
     return spark.table(names["customers"]).select(*CUSTOMER_MART_COLUMNS)
 
 

@@ -26,12 +26,16 @@ def apply_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     return orders.join(latest.select("id"), "id", "left_anti").unionByName(latest)
 
 
-def changed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Customers (NULL included) with an order that was delivered between two states of the orders."""
+def delivered_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The orders that were delivered between two states of the orders."""
     seen = before.where(F.col(SEQUENCE).isNotNull()).select("id", SEQUENCE)
-    new = after.where(F.col(SEQUENCE).isNotNull()).join(seen, ["id", SEQUENCE], "left_anti")
-    replaced = before.join(new.select("id"), "id", "left_semi")
-    return new.select("customer").union(replaced.select("customer")).distinct()
+    return after.where(F.col(SEQUENCE).isNotNull()).join(seen, ["id", SEQUENCE], "left_anti").select(*after.columns)
+
+
+def changed_customers(before: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Customers (NULL included) who gain an order by the delivered ones or had one that they replace."""
+    replaced = before.select("id", "customer").join(delivered.select("id"), "id", "left_semi")
+    return delivered.select("customer").union(replaced.select("customer")).distinct()
 
 
 def _of(df: DataFrame, column: str, customers: DataFrame, how: str) -> DataFrame:
@@ -40,20 +44,25 @@ def _of(df: DataFrame, column: str, customers: DataFrame, how: str) -> DataFrame
 
 
 def refresh_orders(
-    stored: DataFrame, stg_orders: DataFrame, stg_order_items: DataFrame, stg_products: DataFrame,
-    stg_supplies: DataFrame, customers: DataFrame,
+    stored: DataFrame, stg_orders: DataFrame, delivered: DataFrame, stg_order_items: DataFrame,
+    stg_products: DataFrame, stg_supplies: DataFrame, customers: DataFrame,
 ) -> DataFrame:
-    """The order mart with the orders of the given customers built again."""
-    own = _of(stg_orders, "customer_id", customers, "left_semi")
-    ids = own.select("order_id").distinct()
-    # An id may also occur in rows of other customers, which count in its item totals.
+    """The order mart with the staged ``delivered`` orders in place and the orders of the given customers numbered again.
+
+    Only delivered orders get their item totals anew; those of all others are taken over.  ``stg_orders`` are all
+    orders as they are now.
+    """
+    ids = delivered.select("order_id")
     items = marts.mart_order_items(
-        stg_order_items.join(ids, "order_id", "left_semi"), stg_orders.join(ids, "order_id", "left_semi"),
-        stg_products, stg_supplies,
+        stg_order_items.join(ids, "order_id", "left_semi"), delivered, stg_products, stg_supplies
     )
-    rebuilt = marts.mart_orders(own, items)
-    ids_changed = _of(stored, "customer_id", customers, "left_anti")
-    return ids_changed.unionByName(rebuilt.select(*stored.columns))
+    # The old number stays in the rows until the end, so that both parts of the mart read the same shuffle.
+    old = stored.withColumnRenamed(marts.ORDER_NUMBER, "_old_number")
+    own = _of(old, "customer_id", customers, "left_semi").join(ids, "order_id", "left_anti")
+    new = marts.orders_with_items(delivered, items).withColumn("_old_number", F.lit(None).cast("bigint"))
+    numbered = marts.number_customer_orders(own.unionByName(new), stg_orders)
+    others = _of(stored, "customer_id", customers, "left_anti")
+    return others.unionByName(numbered.select(*stored.columns))
 
 
 def refresh_customers(stored: DataFrame, stg_orders: DataFrame, customers: DataFrame) -> DataFrame:

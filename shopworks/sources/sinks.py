@@ -48,6 +48,19 @@ def replace_table(df: DataFrame, name: str, writer: DataFrameWriter | None = Non
     return spark.table(name)
 
 
+def point_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Make the Parquet files of a folder the rows of a table without copying them.
+
+    A table that exists keeps its columns and descriptions, and its old folder stays as it is, so the new rows
+    may come from the table itself.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_sql_text(folder)}")
+    else:
+        spark.catalog.createTable(name, folder, "parquet", spark.read.parquet(folder).schema)
+    return spark.table(name)
+
+
 def load_table(df: DataFrame, name: str, if_exists: str = "replace") -> bool:
     """Bulk-load rows into a table in ``fail``, ``replace`` or ``append`` mode.
 

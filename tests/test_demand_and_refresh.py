@@ -13,6 +13,7 @@ from shopworks.plans import baskets
 from shopworks.plans.refresh import apply_deliveries
 from shopworks.sources.feed import split_order_feed
 from shopworks.sources.schemas import SOURCE_SCHEMAS
+from shopworks.sources.sinks import point_table
 from tests.conftest import rows
 
 ROOT = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -43,6 +44,15 @@ def test_refreshed_order_mart_equals_a_full_rebuild(spark, tmp_path):
     assert rows(build.refresh_marts(spark, ROOT, database)) == rows(refreshed)
 
 
+def test_a_table_takes_stored_rows_without_a_copy(spark, tmp_path):
+    name = "pointed_rows"
+    for n in (3, 5):
+        folder = f"{tmp_path}/rows{n}"
+        (spark.range(n) if n == 3 else spark.table(name).unionByName(spark.range(2))).write.parquet(folder)
+        table = point_table(spark, name, folder)
+        assert table.count() == n and all(folder in f for f in table.inputFiles())
+
+
 def test_landing_a_basket_again_adds_nothing(spark, tmp_path):
     path = f"{tmp_path}/items"
     first = spark.createDataFrame([("o1", ["s", "s", None]), ("o2", [])], "order_id string, items array<string>")
