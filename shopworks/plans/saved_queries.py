@@ -57,14 +57,16 @@ def signed_change(before: DataFrame, after: DataFrame, result: str) -> DataFrame
 
 
 def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Staged orders as facts of ``order_metrics``; ``items`` are the item mart's rows of these orders.
+    """Staged orders as facts of ``order_metrics``; ``items`` are these orders' items with ``is_food_item``.
 
     ``customers`` has one row per customer with ``customer_name``, ``customer_type``, ``first_ordered_day`` and
     ``count_lifetime_orders``, by which the orders of very busy customers are spread over many tasks.
     """
     attributes = customers.select("customer_id", "customer_name", "customer_type", "first_ordered_day")
     hot = hot_keys(customers, "customer_id", "count_lifetime_orders")
-    joined = salted_join(marts.orders_with_items(orders, items), attributes, "customer_id", hot, ["order_id"])
+    food = items.where("is_food_item = 1").select("order_id").distinct().withColumn("is_food_order", F.lit(True))
+    # The join by order comes last, as the sums per order then need no further shuffle.
+    joined = salted_join(orders, attributes, "customer_id", hot, ["order_id"]).join(food, "order_id", "left")
 
     def flag(condition):
         return F.coalesce(condition, F.lit(False)).cast("bigint")
@@ -137,12 +139,13 @@ class SavedQueryResults:
             "count_lifetime_orders",
         )
 
-    def _items(self, orders: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-        """The item mart's rows, all or those of the order ids in ``ids``."""
-        m, items = self.models, self.models.stg_order_items
-        if ids is not None:
-            items = items.join(ids, "order_id", "left_semi")
-        return marts.mart_order_items(items, orders, m.stg_products, m.stg_supplies)
+    def _sold(self, items: DataFrame, orders: DataFrame) -> DataFrame:
+        """The item mart's rows of staged items, with the days of the staged ``orders``."""
+        return marts.mart_order_items(items, orders, self.models.stg_products, self.models.stg_supplies)
+
+    def _typed(self, items: DataFrame) -> DataFrame:
+        """Staged items with ``is_food_item``."""
+        return items.join(self.models.stg_products.select("product_id", "is_food_item"), "product_id", "left")
 
     def _store(self, entries: list, deliveries: DataFrame, changes: dict[str, DataFrame]) -> None:
         """Write one refresh and enter it; from then on it counts."""
@@ -174,10 +177,10 @@ class SavedQueryResults:
         """Store the results over the raw tables, before any delivery."""
         raw = self._raw_orders()
         orders = stg_orders(raw)
-        items = self._items(orders)
-        facts = order_facts(orders, items, materialize(self._customers(raw), "customers"))
+        items = self.models.stg_order_items
+        facts = order_facts(orders, self._typed(items), materialize(self._customers(raw), "customers"))
         self._store([], raw.limit(0), {
-            "order_metrics": summed(facts, "order_metrics"), "weekly_revenue": summed(item_facts(items), "weekly_revenue"),
+            "order_metrics": summed(facts, "order_metrics"), "weekly_revenue": summed(item_facts(self._sold(items, orders)), "weekly_revenue"),
         })
 
     def refresh(self, deliveries: DataFrame) -> bool:
@@ -192,38 +195,42 @@ class SavedQueryResults:
         new = materialize(new.select(*applied.columns), "new-orders")
         if new.isEmpty():
             return False
-        before = apply_deliveries(self._raw_orders(), applied)
-        after = apply_deliveries(self._raw_orders(), applied.unionByName(new))
-
-        # Customers who gain or lose an order, as they were and as they are now.
+        orders = self._raw_orders()
+        if not applied.isEmpty():
+            orders = apply_deliveries(orders, applied)
+        # No result reads these columns; without them less is shuffled.
+        orders = orders.withColumns({c: F.lit(None).cast(orders.schema[c].dataType) for c in ("store_id", "subtotal", "tax_paid")})
+
+        # All orders are read twice: for those that are replaced, and for the others of the customers who gain or
+        # lose an order.  Everything below is worked out from these few.
         ids = new.select("id")
-        owners = before.join(ids, "id", "left_semi").select("customer").union(new.select("customer"))
-        owners = materialize(owners.dropna().distinct().withColumnRenamed("customer", "customer_id"), "owners")
+        replaced = materialize(orders.join(ids, "id", "left_semi"), "orders-replaced")
+        owners = materialize(replaced.select("customer").union(new.select("customer")).dropna().distinct(), "owners")
+        kept = materialize(orders.join(owners, "customer", "left_semi").join(ids, "id", "left_anti"), "orders-kept")
+        owners = owners.withColumnRenamed("customer", "customer_id")
         was, now = run_concurrently({
-            "before": lambda: materialize(self._customers(before, owners), "customers-before"),
-            "after": lambda: materialize(self._customers(after, owners), "customers-after"),
+            "before": lambda: materialize(self._customers(kept.unionByName(replaced), owners), "customers-before"),
+            "after": lambda: materialize(self._customers(kept.unionByName(new), owners), "customers-after"),
         }).values()
         seen = ["customer_id", "customer_type", "first_ordered_day"]
         old = was.select(F.col("customer_id"), F.struct(*seen).alias("_was"))
         differ = now.join(old, "customer_id").where(~F.struct(*seen).eqNullSafe(F.col("_was")))
         moved = differ.select(F.col("customer_id").alias("customer"))
+        others = materialize(kept.join(moved, "customer", "left_semi"), "orders-moved")
+        concerned = ids.union(others.select("id")).withColumnRenamed("id", "order_id")
+        items = self.models.stg_order_items.withColumn("order_item_id", F.lit(None).cast("string"))  # not read either
+        items = materialize(items.join(concerned, "order_id", "left_semi"), "items-concerned")
+        own_items = items.join(ids.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
 
-        def facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-            others = orders.join(ids, "id", "left_anti").join(moved, "customer", "left_semi")
-            concerned = stg_orders(orders.join(ids, "id", "left_semi").unionByName(others))
-            own = materialize(concerned, "orders-concerned")
-            return order_facts(own, self._items(own, own.select("order_id").distinct()), customers)
+        def facts(changed: DataFrame, customers: DataFrame) -> DataFrame:
+            return order_facts(stg_orders(others.unionByName(changed)), self._typed(items), customers)
 
-        def sold(orders: DataFrame) -> DataFrame:
-            own = stg_orders(orders.join(ids, "id", "left_semi"))
-            return item_facts(self._items(own, ids.withColumnRenamed("id", "order_id")))
+        def sold(changed: DataFrame) -> DataFrame:
+            return item_facts(self._sold(own_items, stg_orders(changed)))
 
-        old_facts, new_facts = run_concurrently({
-            "before": lambda: facts(before, was), "after": lambda: facts(after, now)
-        }).values()
         self._store(entries, new, {
-            "order_metrics": signed_change(old_facts, new_facts, "order_metrics"),
-            "weekly_revenue": signed_change(sold(before), sold(after), "weekly_revenue"),
+            "order_metrics": signed_change(facts(replaced, was), facts(new, now), "order_metrics"),
+            "weekly_revenue": signed_change(sold(replaced), sold(new), "weekly_revenue"),
         })
         return True
 

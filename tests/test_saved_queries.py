@@ -89,3 +89,23 @@ def test_an_unfinished_refresh_is_done_again(spark, tmp_path, monkeypatch):
     assert stored(results) == before
     assert results.refresh(feed) and not results.refresh(feed)
     assert stored(results) == rebuilt(spark, data_dir("odd"), results.orders())
+
+
+def test_sums_per_order_reuse_the_shuffle_by_order(spark):
+    orders = spark.createDataFrame(
+        [("o1", "c1", 5)], "order_id string, customer_id string, order_total int"
+    ).withColumn("ordered_at", F.lit("2024-01-01").cast("timestamp"))
+    items = spark.createDataFrame([("o1", 1), ("o1", 1)], "order_id string, is_food_item int")
+    customers = spark.createDataFrame(
+        [("c1", "Ann", "new", 1)], "customer_id string, customer_name string, customer_type string, count_lifetime_orders long"
+    ).withColumn("first_ordered_day", F.lit("2024-01-01").cast("date"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sums = saved_queries.summed(saved_queries.order_facts(orders, items, customers), "order_metrics")
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert [(r["order_id"], r["_rows"], r["food_orders"]) for r in sums.collect()] == [("o1", 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    dealt = [x for x in plan.splitlines() if "Exchange hashpartitioning(order_id" in x]
+    assert dealt and not any("customer_name" in x for x in dealt)
