@@ -12,7 +12,15 @@ from shopworks.plans.customer_loads import KEY, SIGNUP
 from shopworks.plans.marts import CUSTOMER_MART_COLUMNS, mart_customers, mart_orders
 from shopworks.plans.models import RetailModels
 from shopworks.plans.quality_suite import quality_report
-from shopworks.plans.refresh import SEQUENCE, apply_deliveries, changed_customers, delivered_orders, refresh_customers, refresh_orders
+from shopworks.plans.refresh import (
+    SEQUENCE,
+    apply_deliveries,
+    changed_customers,
+    delivered_orders,
+    orders_of_customers,
+    refresh_customers,
+    refresh_orders,
+)
 from shopworks.plans.saved_queries import SavedQueryResults
 from shopworks.plans.staging import stg_orders
 from shopworks.plans.docs import MART_DOCS
@@ -70,17 +78,19 @@ def refresh_marts(spark: SparkSession, root: str, database: str | None = None) -
     """Apply the order feed to the landed orders and bring the stored order and customer marts up to date.
 
     The marts are built once in ``database``, by default one for each state of the raw tables, so that a change
-    of customers, items, products, supplies or orders leads to a new build.  Then the valid deliveries replace or add their orders, invalid ones are quarantined, and the customers concerned are computed again.  Each table is
+    of customers, items, products, supplies or orders leads to a new build.  Then the valid deliveries replace or add
+    their orders, invalid ones are quarantined, and the customers concerned are computed again.  Each table is
     written to a fresh folder before it takes the place of the old one, and the orders, which record what
     was applied, come last: a refresh that stops midway is repeated in full, and repeating a finished one
-    changes nothing.  Returns the customer mart.
+    leaves orders and marts as they are.  Returns the customer mart.
     """
     src = sources(spark, root)
     m = RetailModels(src)
     raw = (source_path(src.root, name) for name in ("customers", "orders", "items", "products", "supplies"))
     database = database or f"marts_{location_key(f'{root} {sorted(file_stamps(spark, *raw).items())}')}"
     names = {name: f"{database}.{name}" for name in ("orders", "customers", "landed_orders", "rejected_deliveries")}
-    if spark.catalog.tableExists(names["landed_orders"]):
+    refreshed_before = spark.catalog.tableExists(names["landed_orders"])
+    if refreshed_before:
         before = spark.table(names["landed_orders"])
     else:
         build_marts(spark, root, database)
@@ -88,12 +98,16 @@ def refresh_marts(spark: SparkSession, root: str, database: str | None = None) -
 
     valid, rejected = split_order_feed(src.feed())
     replace_table(rejected, names["rejected_deliveries"])
-    folders = {"landed_orders": store(apply_deliveries(before, valid), "landed-orders")}
+    valid = materialize(valid, "valid-deliveries")  # read twice below; parsing costs more than reading
+    delivered = materialize(delivered_orders(before, apply_deliveries(before, valid)), "delivered-orders")
+    if refreshed_before and delivered.isEmpty():
+        return spark.table(names["customers"]).select(*CUSTOMER_MART_COLUMNS)
+    folders = {"landed_orders": store(apply_deliveries(before, delivered), "landed-orders")}
     after = spark.read.parquet(folders["landed_orders"])
-    delivered = materialize(delivered_orders(before, after), "delivered-orders")
     changed = materialize(changed_customers(before, delivered), "changed-customers")
     orders, customers = (spark.table(names[name]) for name in ("orders", "customers"))
-    now, new = stg_orders(after), stg_orders(delivered)
+    now = materialize(orders_of_customers(stg_orders(after), changed), "orders-of-changed-customers")
+    new = stg_orders(delivered)
     refreshed = run_concurrently({
         "orders": lambda: store(
             refresh_orders(orders, now, new, m.stg_order_items, m.stg_products, m.stg_supplies, changed), "orders"

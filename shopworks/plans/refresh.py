@@ -43,6 +43,12 @@ def _of(df: DataFrame, column: str, customers: DataFrame, how: str) -> DataFrame
     return df.join(customers, df[column].eqNullSafe(customers["customer"]), how)
 
 
+def orders_of_customers(stg_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """What ``refresh_orders`` and ``refresh_customers`` read of the staged orders: those of the given customers."""
+    columns = ["order_id", "customer_id", "ordered_at", "subtotal", "tax_paid", "order_total"]
+    return _of(stg_orders.select(*columns), "customer_id", customers, "left_semi")
+
+
 def refresh_orders(
     stored: DataFrame, stg_orders: DataFrame, delivered: DataFrame, stg_order_items: DataFrame,
     stg_products: DataFrame, stg_supplies: DataFrame, customers: DataFrame,
@@ -50,12 +56,12 @@ def refresh_orders(
     """The order mart with the staged ``delivered`` orders in place and the orders of the given customers numbered again.
 
     Only delivered orders get their item totals anew; those of all others are taken over.  ``stg_orders`` are all
-    orders as they are now.
+    orders of these customers as they are now.
     """
     ids = delivered.select("order_id")
-    items = marts.mart_order_items(
-        stg_order_items.join(ids, "order_id", "left_semi"), delivered, stg_products, stg_supplies
-    )
+    # Items are only counted, so their long ids stay out of the shuffle.
+    counted = stg_order_items.withColumn("order_item_id", F.when(F.col("order_item_id").isNotNull(), F.lit("")))
+    items = marts.mart_order_items(counted.join(ids, "order_id", "left_semi"), delivered, stg_products, stg_supplies)
     # The old number stays in the rows until the end, so that both parts of the mart read the same shuffle.
     old = stored.withColumnRenamed(marts.ORDER_NUMBER, "_old_number")
     own = _of(old, "customer_id", customers, "left_semi").join(ids, "order_id", "left_anti")
@@ -66,8 +72,8 @@ def refresh_orders(
 
 
 def refresh_customers(stored: DataFrame, stg_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The customer mart with the totals of the given customers computed again."""
+    """The customer mart with the totals of the given customers computed again from all of their staged orders."""
     totals = [c for c in marts.CUSTOMER_MART_COLUMNS if c not in ("customer_id", "customer_name")]
     own = _of(stored, "customer_id", customers, "left_semi").drop(*totals)
-    rebuilt = marts.mart_customers(own, _of(stg_orders, "customer_id", customers, "left_semi"))
+    rebuilt = marts.mart_customers(own, stg_orders)
     return _of(stored, "customer_id", customers, "left_anti").unionByName(rebuilt)

@@ -44,6 +44,24 @@ def test_refreshed_order_mart_equals_a_full_rebuild(spark, tmp_path):
     assert rows(build.refresh_marts(spark, ROOT, database)) == rows(refreshed)
 
 
+def test_refresh_without_new_deliveries_rewrites_nothing(spark, tmp_path):
+    for name in ("customers", "orders", "items", "products", "supplies", "stores"):
+        spark.read.parquet(f"{ROOT}/raw_{name}.parquet").write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    feed = spark.read.parquet(f"{ROOT}/order_feed.parquet")
+    feed.where("feed_seq % 2 = 0").write.parquet(f"{tmp_path}/order_feed.parquet")
+    database = "quiet_refresh"
+
+    def refresh():
+        result = rows(build.refresh_marts(spark, str(tmp_path), database))
+        return result, [sorted(spark.table(f"{database}.{name}").inputFiles()) for name in ("orders", "customers", "landed_orders")]
+
+    first = refresh()
+    assert refresh() == first
+    feed.where("feed_seq % 2 = 1").write.mode("append").parquet(f"{tmp_path}/order_feed.parquet")
+    whole, _ = refresh()
+    assert whole != first[0] and whole == rows(build.refresh_marts(spark, ROOT, "whole_refresh"))
+
+
 def test_a_table_takes_stored_rows_without_a_copy(spark, tmp_path):
     name = "pointed_rows"
     for n in (3, 5):
