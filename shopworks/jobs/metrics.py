@@ -264,12 +264,17 @@ def query_metrics(
     """Declared metrics by chosen dimensions, time grain and filter; by default those of drink orders by
     shop, customer type and month.  Names and columns are those of ``plans.retail_metrics.query_metrics``."""
     m = _m(spark, root)
-    orders = materialize(
-        B.order_facts(m.orders_with_items, m.stg_locations, materialize(m.customers(), "customers")), "order-facts"
-    )
-    facts = {"orders": orders, "items": B.item_facts(m.stg_order_items, m.stg_products, orders)}
-    predicate = F.expr(where) if isinstance(where, str) else where
-    return B.query_metrics(facts, list(metrics), list(dimensions), grain, predicate)
+    request = list(metrics), list(dimensions), grain, F.expr(where) if isinstance(where, str) else where
+    customers = m.customers().select("customer_id", "customer_type", "count_lifetime_orders")
+    orders = B.order_facts(m.orders_with_items, m.stg_locations, materialize(customers, "customers"))
+
+    def facts(orders: DataFrame) -> dict[str, DataFrame]:
+        return {"orders": orders, "items": B.item_facts(m.stg_order_items, m.stg_products, orders)}
+
+    # Both facts read the stored orders, which hold what the request needs: columns left out are never shuffled.
+    asked = B.columns_asked(facts(orders), *request) | {"order_id"}
+    stored = materialize(orders.select(*[c for c in orders.columns if c.lower() in asked]), "order-facts")
+    return B.query_metrics(facts(stored), *request)
 
 
 def running_totals_by_location(spark: SparkSession, root: str) -> DataFrame:

@@ -335,6 +335,39 @@ def item_facts(stg_order_items: DataFrame, stg_products: DataFrame, orders: Data
     return stg_order_items.join(products, "product_id", "left").join(orders, "order_id", "left")
 
 
+def _asked(metrics: list[str]) -> dict[str, dict[str, Column]]:
+    """The aggregates of the named metrics, by the fact they are measured on."""
+    wanted: dict[str, dict[str, Column]] = {}
+    for name in metrics:
+        fact, aggregate = METRICS[name]
+        wanted.setdefault(fact, {})[name] = aggregate()
+    return wanted
+
+
+def _grouping(dimensions: list[str], grain: str | None) -> list[Column]:
+    period = [metric_time(F.col("ordered_at"), grain).alias(K.time_column(grain))] if grain else []
+    return [*map(F.col, dimensions), *period]
+
+
+def columns_asked(
+    facts: dict[str, DataFrame], metrics: list[str], dimensions: list[str], grain: str | None = None,
+    where: Column | None = None,
+) -> set[str]:
+    """Names, in lower case, of the fact columns that ``query_metrics`` reads for the same request.
+
+    Spark's analyzer resolves them, so a filter may be any expression.
+    """
+    names: set[str] = set()
+    for fact, aggregates in _asked(metrics).items():
+        steps = [facts[fact].groupBy(*_grouping(dimensions, grain)).agg(*aggregates.values())]
+        if where is not None:
+            steps.append(facts[fact].where(where))
+        for step in steps:
+            read = step._jdf.queryExecution().analyzed().references().toSeq()
+            names |= {read.apply(i).name().lower() for i in range(read.size())}
+    return names
+
+
 def query_metrics(
     facts: dict[str, DataFrame], metrics: list[str], dimensions: list[str], grain: str | None = None,
     where: Column | None = None,
@@ -344,12 +377,8 @@ def query_metrics(
     ``facts`` holds ``orders`` and ``items`` (see ``order_facts`` and ``item_facts``).  One row per
     combination present in a fact, NULLs grouping together.
     """
-    wanted: dict[str, dict[str, Column]] = {}
-    for name in metrics:
-        fact, aggregate = METRICS[name]
-        wanted.setdefault(fact, {})[name] = aggregate()
-    period = [metric_time(F.col("ordered_at"), grain).alias(K.time_column(grain))] if grain else []
-    found = K.query_metrics([(facts[x], a) for x, a in wanted.items()], [*map(F.col, dimensions), *period], where)
+    wanted = _asked(metrics)
+    found = K.query_metrics([(facts[x], a) for x, a in wanted.items()], _grouping(dimensions, grain), where)
     return found.select(*dimensions, *([K.time_column(grain)] if grain else []), *metrics)
 
 

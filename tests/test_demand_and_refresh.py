@@ -11,6 +11,7 @@ from shopworks.jobs import build, io, metrics, streams
 from shopworks.operators.joins import hot_keys, salted_join
 from shopworks.plans import baskets
 from shopworks.plans.refresh import apply_deliveries
+from shopworks.session import materialize
 from shopworks.sources.feed import split_order_feed
 from shopworks.sources.schemas import SOURCE_SCHEMAS
 from shopworks.sources.sinks import point_table
@@ -131,3 +132,39 @@ def test_metrics_take_any_dimension_and_filter(spark):
     assert rows(daily) == rows(metrics.metric_orders(spark, ROOT))
     by_type = metrics.query_metrics(spark, ROOT, ("revenue", "order_total"), ("customer_type",), None, "location_name IS NOT NULL")
     assert by_type.columns == ["customer_type", "revenue", "order_total"] and by_type.count() <= 3
+
+
+@pytest.mark.parametrize("where, more", [
+    (None, set()),
+    ("IS_DRINK_ORDER AND order_total > 5", {"is_drink_order", "order_total"}),
+    ("xxhash64(*) % 2 = 0", None),
+])
+def test_metrics_store_only_the_columns_asked_for(spark, monkeypatch, where, more):
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = df.columns
+        return materialize(df, name)
+
+    monkeypatch.setattr(metrics, "materialize", keep)
+    metrics.query_metrics(spark, ROOT, ("food_orders",), ("location_name",), "month", where).collect()
+    if more is None:  # a filter over all columns
+        assert {"order_cost", "customer_type", "tax_paid_cents"} < set(stored["order-facts"])
+    else:
+        assert set(stored["order-facts"]) == {"order_id", "ordered_at", "is_food_order", "location_name"} | more
+
+
+def test_metrics_filter_rows_without_an_order_or_key(spark, tmp_path):
+    """Made-up rows: an item without an order, an order without items or customer, and a repeated order."""
+    for name in ("customers", "orders", "items", "products", "supplies", "stores"):
+        spark.read.parquet(f"{ROOT}/raw_{name}.parquet").limit(0 if name in ("orders", "items") else 3).write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    sku = spark.read.parquet(f"{tmp_path}/raw_products.parquet").first()["sku"]
+    day = dt.datetime(2025, 1, 2)
+    orders = [("a", None, day, "s", 1, 0, 1), ("b", "c", None, "s", 1, 0, 1), ("b", "c", None, "s", 1, 0, 1)]
+    spark.createDataFrame(orders, SOURCE_SCHEMAS["orders"]).write.mode("append").parquet(f"{tmp_path}/raw_orders.parquet")
+    items = [("1", "b", sku), ("2", "none", sku), ("3", "none", None)]
+    spark.createDataFrame(items, SOURCE_SCHEMAS["items"]).write.mode("append").parquet(f"{tmp_path}/raw_items.parquet")
+    price = spark.read.parquet(f"{tmp_path}/raw_products.parquet").where(F.col("sku") == sku).first()["price"]
+    found = metrics.query_metrics(spark, str(tmp_path), ("orders", "revenue"), ("customer_id",), None, "order_cost IS NULL OR order_total > 0")
+    got = {r["customer_id"]: (r["orders"], None if r["revenue"] is None else int(r["revenue"] * 100)) for r in found.collect()}
+    assert got == {None: (1, price), "c": (2, 2 * price)}
