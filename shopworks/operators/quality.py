@@ -42,13 +42,15 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataF
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent value.
 
-    Parent keys are made distinct first, so a parent key repeated many times
-    adds one row to the shuffle.
+    Parent rows are counted per key first, so a parent key repeated many times
+    adds one row to the shuffle.  ``check_unique`` counts the same way: in one
+    query with a uniqueness test of the parent, Spark shuffles its keys once.
     """
-    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_parent_key")).distinct()
-    return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_parent_key"), "left_anti"
+    keys = parent.where(F.col(field).isNotNull()).groupBy(F.col(field).alias("_parent_key")).agg(
+        F.count(F.lit(1)).alias("_parent_rows")
     )
+    matched = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left")
+    return matched.where(F.col("_parent_rows").isNull()).drop("_parent_key", "_parent_rows")
 
 
 def check_expression(df: DataFrame, predicate: Column, null_fails: bool = False) -> DataFrame:

@@ -5,7 +5,8 @@ returns a test's failing rows for inspection.  ``quality_report`` counts the
 failures of every test with as few passes as possible: a model's uniqueness
 test and all of its row-level tests (not NULL, expression) share one grouped
 aggregate over the model; accepted values are one aggregate; each
-relationship test is one anti join against the distinct parent keys.
+relationship test is one join to the parent's keys, which are counted once for
+this and for the parent's uniqueness test.
 """
 
 from __future__ import annotations
@@ -136,10 +137,11 @@ def _model_counts(df: DataFrame, unique: DataTest | None, row_tests: list[DataTe
 def quality_report(models: Mapping[str, DataFrame], tests: list[DataTest] | None = None) -> DataFrame:
     """One row per test: test_name, model, kind, failures and 'pass' or 'fail'."""
     tests = tests or declared_tests()
+    parent_keys = {(t.args["parent"], t.args["field"]) for t in tests if t.kind == "relationships"}
     counts: list[DataFrame] = []
     per_model: dict[str, tuple[list[DataTest], list[DataTest]]] = {}
     for t in tests:
-        if t.kind in ROW_KINDS or t.kind == "unique":
+        if t.kind in ROW_KINDS or (t.kind == "unique" and (t.model, t.column) not in parent_keys):
             rows_, uniques = per_model.setdefault(t.model, ([], []))
             (uniques if t.kind == "unique" else rows_).append(t)
         else:

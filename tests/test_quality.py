@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shopworks.jobs.quality import model_frames
 from shopworks.operators import quality as Q
 from shopworks.plans.models import RetailModels
-from shopworks.plans.quality_suite import declared_tests, quality_report, violations
+from shopworks.plans.quality_suite import DataTest, declared_tests, quality_report, violations
 from shopworks.sources.read import Sources
 from tests.conftest import data_dir, rows
 
@@ -45,6 +45,21 @@ def test_table_diff_counts_duplicates(spark):
     assert got == [("missing", "d", 4), ("missing", "d", 4), ("unexpected", "a", 1), ("unexpected", "c", 3)]
 
 
+def test_parent_keys_are_shuffled_once_for_both_of_their_tests(spark, tmp_path):
+    """Made-up keys: one orphan held by two rows, a repeated parent key and NULL keys on both sides."""
+    tables = {"items": ["a", "b", "b", "x", "x", None], "orders": ["a", "a", "b", None, None]}
+    for name, keys in tables.items():
+        spark.createDataFrame([(k,) for k in keys], "order_id string").write.parquet(f"{tmp_path}/{name}")
+    tests = [
+        DataTest("unique", "orders", "unique", "order_id"),
+        DataTest("filled", "orders", "not_null", "order_id"),
+        DataTest("related", "items", "relationships", "order_id", {"parent": "orders", "field": "order_id"}),
+    ]
+    report = quality_report({name: spark.read.parquet(f"{tmp_path}/{name}") for name in tables}, tests)
+    assert {r.test_name: r.failures for r in report.collect()} == {"unique": 1, "filled": 2, "related": 2}
+    assert "ReusedExchange" in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_report_catches_planted_faults(spark):
     m = RetailModels(Sources(spark, data_dir("sf0.001")))
     models = model_frames(m)
